@@ -12,6 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilwise.plans import customers as _customers
+from coilwise.plans import segments as _segments
 from coilwise.plans import service, staging
 from coilwise.session import warehouse_dir
 from coilwise.sources import sinks
@@ -92,3 +94,129 @@ def daily_technician_workload(spark: SparkSession, data_dir: str,
     """Calls per technician on a day, idle ones at zero."""
     t = Tables(spark, data_dir)
     return service.daily_technician_workload(t.technicians, t.service_calls, day)
+
+
+# ---------------------------------------------------------------- customers
+
+
+def _features(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return _customers.build_customer_features(t.customers, t.service_calls, t.invoices,
+                                              t.payments, t.customer_feedback, as_of)
+
+
+def customer_service_metrics(spark: SparkSession, data_dir: str,
+                             as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Per-customer recency, frequency, spend, mix and seasonality."""
+    staged = staging.stage_service_calls(Tables(spark, data_dir).service_calls)
+    return _customers.customer_service_metrics(staged, as_of)
+
+
+def customer_payment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer payment counts, amounts and delays."""
+    t = Tables(spark, data_dir)
+    return _customers.customer_payment_metrics(staging.stage_service_calls(t.service_calls),
+                                               t.invoices, t.payments)
+
+
+def customer_satisfaction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer ratings and promoter counts."""
+    t = Tables(spark, data_dir)
+    return _customers.customer_satisfaction_metrics(
+        staging.stage_service_calls(t.service_calls), t.customer_feedback)
+
+
+def customer_features(spark: SparkSession, data_dir: str,
+                      as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                      validate: bool = True) -> DataFrame:
+    """One feature row per customer; fails when the features are inconsistent."""
+    features = _features(spark, data_dir, as_of)
+    if validate:
+        _customers.validate_features(features)
+    return features
+
+
+def customer_personas(spark: SparkSession, data_dir: str,
+                      as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Marketing persona and churn risk per customer."""
+    return _customers.customer_personas(_features(spark, data_dir, as_of))
+
+
+def customer_rfm_flat(spark: SparkSession, data_dir: str,
+                      as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Compact customer features over all current calls."""
+    t = Tables(spark, data_dir)
+    return _customers.customer_rfm_flat(t.customers, t.service_calls, t.invoices, t.payments,
+                                        t.customer_feedback, as_of)
+
+
+def business_segments(spark: SparkSession, data_dir: str,
+                      as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Simple business segment per customer."""
+    return _customers.business_segments(customer_rfm_flat(spark, data_dir, as_of))
+
+
+def anomaly_scores(spark: SparkSession, data_dir: str,
+                   as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Anomaly score per customer from spend and calls."""
+    return _customers.anomaly_scores(_features(spark, data_dir, as_of))
+
+
+def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 100,
+                           as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """The k customers with the highest lifetime value."""
+    return _customers.top_customers_by_spend(_features(spark, data_dir, as_of), k)
+
+
+def feature_consistency_violations(spark: SparkSession, data_dir: str,
+                                   as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Customers whose features contradict each other."""
+    return _customers.feature_violations(_features(spark, data_dir, as_of))
+
+
+def _segments_frame(spark, data_dir, as_of, run_ts) -> DataFrame:
+    return _segments.customer_segments(_features(spark, data_dir, as_of), run_ts)
+
+
+def customer_segments(spark: SparkSession, data_dir: str,
+                      as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                      run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS,
+                      warehouse: str | None = None) -> DataFrame:
+    """Segment every customer, replace the segments table and check it."""
+    stored = sinks.publish_table(_segments_frame(spark, data_dir, as_of, run_ts),
+                                 _out(spark, warehouse, "customer_segments"))
+    bad = _segments.segment_violations(stored).limit(1).count()
+    if bad:
+        raise ValueError("customer segments failed the integrity checks")
+    return stored
+
+
+def segment_rule_violations(spark: SparkSession, data_dir: str,
+                            as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                            run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS) -> DataFrame:
+    """Customers segmented twice and champions breaking the champion rules."""
+    return _segments.segment_violations(_segments_frame(spark, data_dir, as_of, run_ts))
+
+
+def segment_analysis(spark: SparkSession, data_dir: str,
+                     as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                     run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS,
+                     warehouse: str | None = None) -> DataFrame:
+    """Per-combination KPIs, ranks, health and advice; replaces its table."""
+    analysis = _segments.segment_analysis(_segments_frame(spark, data_dir, as_of, run_ts), run_ts)
+    return sinks.publish_table(analysis, _out(spark, warehouse, "segment_analysis"))
+
+
+def segment_advice(spark: SparkSession, data_dir: str,
+                   as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                   run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS) -> DataFrame:
+    """Advice codes per segment combination."""
+    return _segments.segment_advice(
+        _segments.segment_analysis(_segments_frame(spark, data_dir, as_of, run_ts), run_ts))
+
+
+def segment_median_approx(spark: SparkSession, data_dir: str,
+                          as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                          run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS) -> DataFrame:
+    """Approximate median lifetime value per segment."""
+    return _segments.segment_median_approx(_segments_frame(spark, data_dir, as_of, run_ts))

@@ -81,26 +81,32 @@ def global_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str
             .drop("_rn", "_total"))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str,
+                 bounds: bool = False) -> DataFrame:
     """Exact, interpolated median of ``value`` per group, safe for huge groups.
 
     Values are numbered in one global (keys, value) order; each group's first
     number and size give the one or two middle positions, which are joined back
     on the row number. No group is ever gathered into one task, so a key holding
     a third of all rows costs the same as any other. NULL values are ignored;
-    groups with no value give no row.
+    groups with no value give no row. With ``bounds`` the two middle values are
+    returned as ``{name}_low`` and ``{name}_high`` (equal for odd counts) in the
+    value's own type, for callers that round the mean of the two exactly.
     """
     vals = df.select(*keys, value).filter(F.col(value).isNotNull())
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
     numbered = global_row_number(vals, order, "_rn")
-    bounds = numbered.groupBy(*keys).agg(F.min("_rn").alias("_first"),
+    groups = numbered.groupBy(*keys).agg(F.min("_rn").alias("_first"),
                                          F.count(F.lit(1)).alias("_n"))
-    middle = bounds.select(
+    middle = groups.select(
         *keys,
         F.explode(F.array_distinct(F.array(
-            F.col("_first") + F.floor((F.col("_n") - 1) / 2),
-            F.col("_first") + F.floor(F.col("_n") / 2)))).cast("long").alias("_rn"))
+            (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).cast("long"),
+            (F.col("_first") + F.floor(F.col("_n") / 2)).cast("long")))).alias("_rn"))
     picked = numbered.select("_rn", F.col(value).alias("_v")).join(middle, "_rn")
+    if bounds:
+        return picked.groupBy(*keys).agg(F.min("_v").alias(f"{name}_low"),
+                                         F.max("_v").alias(f"{name}_high"))
     return picked.groupBy(*keys).agg(F.avg(F.col("_v").cast("double")).alias(name))
 
 
