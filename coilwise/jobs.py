@@ -11,13 +11,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coilwise.operators import checks
 from coilwise.plans import customers as _customers
+from coilwise.plans import feeds as _feeds
+from coilwise.plans import quality as _quality
 from coilwise.plans import segments as _segments
 from coilwise.plans import service, staging
 from coilwise.session import warehouse_dir
 from coilwise.sources import sinks
-from coilwise.sources.tables import Tables
+from coilwise.sources.schemas import RAW_TABLES
+from coilwise.sources.tables import Tables, count_rows, read_table
+from coilwise.sources.tables import table_row_counts as _table_row_counts
 
 
 def _out(spark: SparkSession, warehouse: str | None, name: str) -> str:
@@ -220,3 +226,197 @@ def segment_median_approx(spark: SparkSession, data_dir: str,
                           run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS) -> DataFrame:
     """Approximate median lifetime value per segment."""
     return _segments.segment_median_approx(_segments_frame(spark, data_dir, as_of, run_ts))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def duplicate_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice ids used by more than one invoice row."""
+    return _quality.duplicate_invoice_ids(Tables(spark, data_dir).invoices)
+
+
+def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose invoice id matches no invoice."""
+    t = Tables(spark, data_dir)
+    return _quality.orphan_payments(t.payments, t.invoices)
+
+
+def rating_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey ratings outside 1 to 10."""
+    return _quality.rating_range_violations(Tables(spark, data_dir).customer_feedback)
+
+
+def overlapping_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions that are empty, unbounded or overlap the next one."""
+    return _quality.overlapping_subscriptions(Tables(spark, data_dir).subscriptions)
+
+
+def weather_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing or repeated days in the weather feed."""
+    return _quality.weather_day_gaps(Tables(spark, data_dir).weather_daily)
+
+
+def stale_technician_pings(spark: SparkSession, data_dir: str,
+                           as_of: dt.datetime | str = dt.datetime(2025, 1, 1),
+                           days: int = 7) -> DataFrame:
+    """Technicians whose latest ping is older than a week."""
+    return _quality.stale_technician_pings(Tables(spark, data_dir).technician_locations,
+                                           as_of, days)
+
+
+def invoice_call_rowcount_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged calls and invoices per service month."""
+    t = Tables(spark, data_dir)
+    return _quality.invoice_call_rowcount_by_month(staging.stage_service_calls(t.service_calls),
+                                                   t.invoices)
+
+
+def rating_completeness_by_source(spark: SparkSession, data_dir: str, at_least: float = 0.9,
+                                  at_most: float = 1.0) -> DataFrame:
+    """Sources whose share of rated responses is too low."""
+    return _quality.rating_completeness_by_source(Tables(spark, data_dir).customer_feedback,
+                                                  at_least, at_most)
+
+
+def unaccepted_service_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored service types outside the five exact labels."""
+    return _quality.unaccepted_service_types(Tables(spark, data_dir).service_calls)
+
+
+def repeated_call_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(call id, change time) pairs delivered more than once."""
+    return _quality.repeated_call_versions(Tables(spark, data_dir).service_calls)
+
+
+def validate_raw_tables(spark: SparkSession, data_dir: str,
+                        warehouse: str | None = None) -> DataFrame:
+    """Count violations per raw-table check, writing each check's rows to quarantine."""
+    t = Tables(spark, data_dir)
+    rows = []
+    for name, (table, offending) in _quality.raw_validation_checks(t).items():
+        stored = sinks.publish_table(offending, _out(spark, warehouse, f"quarantine/{name}"))
+        rows.append((name, table, stored.count()))
+    df = spark.createDataFrame(rows, "check_name string, table_name string, failures bigint")
+    return df.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+def ingest_raw_tables(spark: SparkSession, data_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
+    """Load every raw table with its declared schema and store it as a typed table."""
+    frames = {}
+    for name in RAW_TABLES:
+        frames[name] = sinks.publish_table(read_table(spark, data_dir, name),
+                                           _out(spark, warehouse, f"raw/{name}"))
+    return count_rows(frames)
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled row count of each raw table present."""
+    return _table_row_counts(spark, data_dir)
+
+
+# ---------------------------------------------------------------- marts and feeds
+
+
+def build_marts(spark: SparkSession, data_dir: str,
+                as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS,
+                warehouse: str | None = None) -> dict[str, DataFrame]:
+    """Rebuild the feature table and the three marts, each replacing its table."""
+    t = Tables(spark, data_dir)
+    card = service.build_scorecard(t.technicians, t.service_calls, t.customer_feedback, as_of)
+    stored = {"technician_scorecard": sinks.publish_table(
+        card, _out(spark, warehouse, "technician_scorecard"))}
+    features = sinks.publish_table(_features(spark, data_dir, as_of),
+                                   _out(spark, warehouse, "customer_features"))
+    stored["customer_features"] = features
+    segs = sinks.publish_table(_segments.customer_segments(features, run_ts),
+                               _out(spark, warehouse, "customer_segments"))
+    stored["customer_segments"] = segs
+    stored["segment_analysis"] = sinks.publish_table(
+        _segments.segment_analysis(segs, run_ts), _out(spark, warehouse, "segment_analysis"))
+    return stored
+
+
+def _suite_for(stored: dict[str, DataFrame]) -> list:
+    # The two size-dependent limits grow with the data they check.
+    features = stored["customer_features"]
+    sizes = features.agg(F.count(F.lit(1)).alias("customers"),
+                         F.max("total_service_calls").alias("top_calls")).first()
+    return _quality.declared_suite(
+        max_calls_per_customer=max(1000, int(sizes["top_calls"] or 0)),
+        max_customers_per_segment=max(10000, int(sizes["customers"])))
+
+
+def _report(stored: dict[str, DataFrame], scale_limits: bool) -> DataFrame:
+    tables = {k: stored[k] for k in ("customer_features", "customer_segments", "segment_analysis")}
+    tests = _suite_for(stored) if scale_limits else None
+    return _quality.quality_report(tables, tests)
+
+
+def quality_report(spark: SparkSession, data_dir: str,
+                   as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                   run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS,
+                   warehouse: str | None = None, scale_limits: bool = False) -> DataFrame:
+    """Build the marts and run the declared tests on them."""
+    stored = build_marts(spark, data_dir, as_of, run_ts, warehouse)
+    return _report(stored, scale_limits)
+
+
+def refresh_marts(spark: SparkSession, data_dir: str,
+                  as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                  run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS,
+                  warehouse: str | None = None) -> DataFrame:
+    """Nightly rebuild of the marts, then the data tests; fails on error-level tests."""
+    stored = build_marts(spark, data_dir, as_of, run_ts, warehouse)
+    report = _report(stored, scale_limits=True)
+    errors = report.filter(F.col("status") == "error").collect()
+    if errors:
+        raise ValueError("data tests failed: " + ", ".join(r["test_name"] for r in errors))
+    rows = [(name, stored[name].count()) for name in
+            ("technician_scorecard", "customer_segments", "segment_analysis")]
+    return spark.createDataFrame(rows, "mart_name string, row_count bigint")
+
+
+def merge_call_changes(spark: SparkSession, data_dir: str,
+                       cutoff: dt.datetime | str = _feeds.DEFAULT_CUTOFF,
+                       warehouse: str | None = None, snapshot: str | None = None) -> DataFrame:
+    """Upsert the changes after ``cutoff`` into the earlier snapshot; write a new snapshot."""
+    merged = _feeds.merge_call_changes(Tables(spark, data_dir).service_calls, cutoff)
+    path = sinks.new_snapshot_path(_out(spark, warehouse, "call_snapshots"), snapshot)
+    return sinks.publish_table(merged, path)
+
+
+def verify_merged_snapshot(spark: SparkSession, data_dir: str,
+                           cutoff: dt.datetime | str = _feeds.DEFAULT_CUTOFF) -> DataFrame:
+    """Differences between the upserted snapshot and the resolved current calls."""
+    calls = Tables(spark, data_dir).service_calls
+    return checks.check_table_equality(_feeds.merge_call_changes(calls, cutoff),
+                                       staging.current_service_calls(calls))
+
+
+def append_call_batch(spark: SparkSession, data_dir: str,
+                      batch_start: dt.date | str = _feeds.DEFAULT_BATCH_START,
+                      target: str | None = None) -> DataFrame:
+    """Renumber the calls from ``batch_start`` on and append them to a calls dataset."""
+    batch = _feeds.renumber_call_batch(Tables(spark, data_dir).service_calls, batch_start)
+    batch = batch.checkpoint(eager=True)
+    sinks.append_batch(batch, target or _out(spark, None, "appended_calls"))
+    return batch
+
+
+def export_scorecard_csv(spark: SparkSession, data_dir: str, path: str | None = None,
+                         as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Write the technician scorecard as one headed CSV dataset and count its rows."""
+    t = Tables(spark, data_dir)
+    card = service.build_scorecard(t.technicians, t.service_calls, t.customer_feedback, as_of)
+    target = path or _out(spark, None, "exports/technician_scorecard_csv")
+    sinks.export_csv(card, target)
+    written = sinks.read_csv(spark, target, card.schema).count()
+    return spark.createDataFrame([(target, written)], "path string, row_count bigint")
+
+
+def sample_calls(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Fixed-size repeatable sample of current calls."""
+    return _feeds.sample_calls(Tables(spark, data_dir).service_calls, n, seed)

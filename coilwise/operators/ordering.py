@@ -44,19 +44,19 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, *order)
               .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("__grn_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    ranged = (ranged.withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    ranged = (ranged.withColumn("__grn_part", F.shiftright("__grn_mid", _POSITION_BITS))
+              .withColumn("__grn_pos", F.col("__grn_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
+    sizes = ranged.groupBy("__grn_part").agg(F.count(F.lit(1)).alias("__grn_size"))
     # One row per partition: a window over it is tiny by construction.
     offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(1))
-            .drop("_mid", "_part", "_pos", "_offset"))
+        "__grn_part",
+        F.coalesce(F.sum("__grn_size").over(Window.orderBy("__grn_part").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("__grn_offset"))
+    return (ranged.join(F.broadcast(offsets), "__grn_part")
+            .withColumn(name, F.col("__grn_offset") + F.col("__grn_pos") + F.lit(1))
+            .drop("__grn_mid", "__grn_part", "__grn_pos", "__grn_offset"))
 
 
 def ntile_of(row_number: Column, total: Column, buckets: int) -> Column:
