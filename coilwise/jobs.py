@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from coilwise.operators import checks
 from coilwise.plans import customers as _customers
+from coilwise.plans import demand as _demand
+from coilwise.plans import field as _field
+from coilwise.plans import notes as _notes_plan
+from coilwise.plans import records as _records
+from coilwise.plans import reliability as _reliability
 from coilwise.plans import feeds as _feeds
 from coilwise.plans import quality as _quality
 from coilwise.plans import segments as _segments
@@ -420,3 +425,255 @@ def export_scorecard_csv(spark: SparkSession, data_dir: str, path: str | None =
 def sample_calls(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Fixed-size repeatable sample of current calls."""
     return _feeds.sample_calls(Tables(spark, data_dir).service_calls, n, seed)
+
+
+# ---------------------------------------------------------------- demand
+
+
+def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand with weather, economy and calendar features."""
+    t = Tables(spark, data_dir)
+    return _demand.daily_demand(t.service_calls, t.weather_daily, t.economic_monthly)
+
+
+def daily_call_calendar(spark: SparkSession, data_dir: str,
+                        start: dt.date | str = _demand.SERIES_START,
+                        end: dt.date | str = _demand.SERIES_END) -> DataFrame:
+    """Gap-free daily call counts."""
+    return _demand.daily_call_calendar(Tables(spark, data_dir).service_calls, start, end)
+
+
+def rolling_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing one-year mean and maximum of daily calls per service type."""
+    return _demand.rolling_demand_stats(Tables(spark, data_dir).service_calls)
+
+
+def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, weekly seasonal and residual per service type and day."""
+    return _demand.seasonal_decompose(Tables(spark, data_dir).service_calls)
+
+
+def forecast_demand(spark: SparkSession, data_dir: str,
+                    as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Fitted daily demand per service type over the training year."""
+    t = Tables(spark, data_dir)
+    return _demand.forecast_demand(t.service_calls, t.weather_daily, as_of)
+
+
+def forecast_horizon(spark: SparkSession, data_dir: str,
+                     as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """30-day demand forecast per service type."""
+    t = Tables(spark, data_dir)
+    return _demand.forecast_horizon(t.service_calls, t.weather_daily, as_of).select(
+        "series", "day", "actual", "forecast")
+
+
+def adjust_forecast(spark: SparkSession, data_dir: str,
+                    as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Weather- and weekend-adjusted 30-day forecast."""
+    t = Tables(spark, data_dir)
+    return _demand.adjust_forecast(_demand.forecast_horizon(t.service_calls, t.weather_daily,
+                                                            as_of))
+
+
+# ---------------------------------------------------------------- field operations
+
+
+def service_territories(spark: SparkSession, data_dir: str,
+                        radius_miles: float = 20.0) -> DataFrame:
+    """Technician coverage of each located customer."""
+    t = Tables(spark, data_dir)
+    return _field.service_territories(t.technicians, t.customers, radius_miles)
+
+
+def assign_technicians(spark: SparkSession, data_dir: str,
+                       day: dt.date | str = service.DEFAULT_DAY) -> DataFrame:
+    """Suggested technician per job of a day."""
+    t = Tables(spark, data_dir)
+    return _field.assign_technicians(t.service_calls, t.customers, t.technicians, day)
+
+
+def route_summary(spark: SparkSession, data_dir: str,
+                  day: dt.date | str = service.DEFAULT_DAY) -> DataFrame:
+    """Per-technician route of a day with miles and hours."""
+    t = Tables(spark, data_dir)
+    return _field.route_summary(t.service_calls, t.customers, day)
+
+
+def operations_summary(spark: SparkSession, data_dir: str,
+                       as_of: dt.date | str = service.DEFAULT_DAY) -> DataFrame:
+    """One-row operations dashboard for a day."""
+    t = Tables(spark, data_dir)
+    return _field.operations_summary(t.service_calls, t.customer_feedback, t.technicians, as_of)
+
+
+# ---------------------------------------------------------------- recurring faults
+
+
+def _patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reliability.issue_patterns(
+        staging.stage_service_calls(Tables(spark, data_dir).service_calls))
+
+
+def issue_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring-fault patterns per equipment model and issue."""
+    return _patterns(spark, data_dir)
+
+
+def trending_issues(spark: SparkSession, data_dir: str,
+                    as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Issue counts over the last and prior 30 days."""
+    return _reliability.trending_issues(
+        staging.stage_service_calls(Tables(spark, data_dir).service_calls), as_of)
+
+
+def maintenance_alerts(spark: SparkSession, data_dir: str,
+                       as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Alerts for high-risk patterns due within 30 days."""
+    return _reliability.maintenance_alerts(_patterns(spark, data_dir), as_of)
+
+
+def outreach_queue(spark: SparkSession, data_dir: str,
+                   as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Outreach messages for high- and medium-risk patterns."""
+    return _reliability.outreach_queue(_patterns(spark, data_dir), as_of)
+
+
+def repeat_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the customer's previous visit for every staged call."""
+    return _reliability.repeat_visit_gaps(
+        staging.stage_service_calls(Tables(spark, data_dir).service_calls))
+
+
+# ---------------------------------------------------------------- technician notes
+
+
+def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _notes_plan.note_rows(Tables(spark, data_dir).service_calls)
+
+
+def extract_note_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main issue, parts and safety concerns from technician notes."""
+    return _notes_plan.extract_note_fields(_notes(spark, data_dir))
+
+
+def note_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon sentiment score per note."""
+    return _notes_plan.note_sentiment(_notes(spark, data_dir))
+
+
+def summarize_notes(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The most informative sentences of each note."""
+    return _notes_plan.summarize_notes(_notes(spark, data_dir), n)
+
+
+def embed_notes(spark: SparkSession, data_dir: str, dims: int = 768) -> DataFrame:
+    """Unit TF-IDF vectors per note and per extracted issue."""
+    return _notes_plan.embed_notes(_notes(spark, data_dir), dims)
+
+
+def similar_notes(spark: SparkSession, data_dir: str, day: dt.date | str = service.DEFAULT_DAY,
+                  threshold: float = 0.8, k: int = 10) -> DataFrame:
+    """Top-k similar notes for each note of a day."""
+    return _notes_plan.similar_notes(_notes(spark, data_dir), day, threshold, k)
+
+
+def classify_notes(spark: SparkSession, data_dir: str, seed: int = 7,
+                   warehouse: str | None = None) -> DataFrame:
+    """Label every note's job complexity; the held-out accuracy is stored beside it."""
+    labels, accuracy, baseline = _notes_plan.classify_notes(_notes(spark, data_dir), seed)
+    metrics = spark.createDataFrame([(accuracy, baseline)],
+                                    "holdout_accuracy double, majority_share double")
+    sinks.publish_table(metrics, _out(spark, warehouse, "classify_notes_metrics"))
+    return labels
+
+
+# ---------------------------------------------------------------- records
+
+
+def bill_uninvoiced_calls(spark: SparkSession, data_dir: str,
+                          issue_date: dt.date | str = dt.date(2025, 1, 1),
+                          target: str | None = None) -> DataFrame:
+    """Draft invoices for uninvoiced staged calls, appended to an invoices dataset."""
+    t = Tables(spark, data_dir)
+    drafts = _records.bill_uninvoiced_calls(staging.stage_service_calls(t.service_calls),
+                                            t.invoices, issue_date)
+    drafts = drafts.checkpoint(eager=True)
+    sinks.append_batch(drafts, target or _out(spark, None, "draft_invoices"))
+    return drafts
+
+
+def contract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Computed contract end and prices per subscription."""
+    return _records.contract_terms(Tables(spark, data_dir).subscriptions)
+
+
+def price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installation quote per equipment model."""
+    t = Tables(spark, data_dir)
+    return _records.price_quotes(t.equipment_types, t.inventory)
+
+
+def inventory_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock status and value per part and location."""
+    return _records.inventory_status(Tables(spark, data_dir).inventory)
+
+
+def contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer contacts with first and last names."""
+    return _records.contact_list(Tables(spark, data_dir).customers)
+
+
+def contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer and technician contacts stacked by column name."""
+    t = Tables(spark, data_dir)
+    return _records.contact_directory(t.customers, t.technicians)
+
+
+def mailing_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-line mailing label per customer."""
+    return _records.mailing_addresses(Tables(spark, data_dir).customers)
+
+
+def equipment_type_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifier-safe slugs of equipment types and brands."""
+    return _records.equipment_type_slugs(Tables(spark, data_dir).equipment_types)
+
+
+def feedback_surrogate_keys(spark: SparkSession, data_dir: str,
+                            null_token: str = "_null_") -> DataFrame:
+    """Hash key per feedback response."""
+    return _records.feedback_surrogate_keys(Tables(spark, data_dir).customer_feedback, null_token)
+
+
+def review_url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and utm_source of review links."""
+    return _records.review_url_parts(Tables(spark, data_dir).customer_feedback)
+
+
+def cost_histogram(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: float = 2000.0,
+                   n: int = 20) -> DataFrame:
+    """Equal-width histogram of staged call costs."""
+    return _records.cost_histogram(
+        staging.stage_service_calls(Tables(spark, data_dir).service_calls), lo, hi, n)
+
+
+def pivot_calls_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current calls per customer and service type."""
+    return _records.pivot_calls_by_type(Tables(spark, data_dir).service_calls)
+
+
+def column_value_frequencies(spark: SparkSession, data_dir: str,
+                             max_records: int | None = None) -> DataFrame:
+    """Raw service types by frequency."""
+    return _records.column_value_frequencies(Tables(spark, data_dir).service_calls, max_records)
+
+
+def unpivot_technician_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technician skill scores from wide to long."""
+    return _records.unpivot_technician_skills(Tables(spark, data_dir).technicians)
+
+
+def blank_to_null_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call feed with empty strings as NULL."""
+    return _records.blank_to_null_strings(Tables(spark, data_dir).service_calls)
