@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilwise.operators import checks
+from coilwise.plans import clustering as _clustering
 from coilwise.plans import customers as _customers
 from coilwise.plans import demand as _demand
 from coilwise.plans import field as _field
@@ -29,6 +30,15 @@ from coilwise.sources import sinks
 from coilwise.sources.schemas import RAW_TABLES
 from coilwise.sources.tables import Tables, count_rows, read_table
 from coilwise.sources.tables import table_row_counts as _table_row_counts
+from coilwise.streaming.feeds import (
+    stream_call_changes, stream_daily_satisfaction, stream_live_kpis, stream_operations_summary,
+    stream_segment_refresh, stream_technician_positions,
+)
+
+STREAMING_JOBS = (
+    stream_call_changes, stream_daily_satisfaction, stream_live_kpis, stream_operations_summary,
+    stream_segment_refresh, stream_technician_positions,
+)
 
 
 def _out(spark: SparkSession, warehouse: str | None, name: str) -> str:
@@ -677,3 +687,9 @@ def unpivot_technician_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 def blank_to_null_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call feed with empty strings as NULL."""
     return _records.blank_to_null_strings(Tables(spark, data_dir).service_calls)
+
+
+def cluster_customers(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
+                      as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Cluster customers on standardized features."""
+    return _clustering.cluster_customers(_features(spark, data_dir, as_of), k, seed)
