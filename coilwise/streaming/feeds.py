@@ -32,8 +32,16 @@ from coilwise.session import warehouse_dir
 from coilwise.sources.schemas import raw_schema
 from coilwise.sources.tables import Tables, table_path
 
-CALL_ORDER = [F.col("updated_at").desc()]
-PING_ORDER = [F.col("reported_at").desc(), F.col("ping_id").desc()]
+
+
+def call_order() -> list[Column]:
+    """Newest change of a call first."""
+    return [F.col("updated_at").desc()]
+
+
+def ping_order() -> list[Column]:
+    """Newest reported ping first, the higher ping id winning a tie."""
+    return [F.col("reported_at").desc(), F.col("ping_id").desc()]
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -115,7 +123,7 @@ def stream_call_changes(spark: SparkSession, data_dir: str, warehouse: str | Non
     src = source_path(data_dir, "service_calls")
     root = stream_root(spark, "call_changes", src, warehouse)
     return keep_latest(spark, read_feed(spark, src, "service_calls", max_files), root,
-                       ["service_call_id"], CALL_ORDER)
+                       ["service_call_id"], call_order())
 
 
 def stream_technician_positions(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -124,7 +132,7 @@ def stream_technician_positions(spark: SparkSession, data_dir: str, warehouse: s
     src = source_path(data_dir, "technician_locations")
     root = stream_root(spark, "technician_positions", src, warehouse)
     latest = keep_latest(spark, read_feed(spark, src, "technician_locations", max_files), root,
-                         ["technician_id"], PING_ORDER)
+                         ["technician_id"], ping_order())
     return latest.select("technician_id", "ping_id", "reported_at", "status", "longitude",
                          "latitude")
 
@@ -198,7 +206,11 @@ def _feedback_events(feedback: DataFrame) -> DataFrame:
 
 
 EVENT_KEYS = ["kind", "key"]
-EVENT_ORDER = [F.col("ts").desc(), F.col("tie").desc()]
+
+
+def event_order() -> list[Column]:
+    """Newest event of a key first."""
+    return [F.col("ts").desc(), F.col("tie").desc()]
 
 
 def _busy_share() -> Column:
@@ -222,8 +234,8 @@ def stream_live_kpis(spark: SparkSession, data_dir: str, day: dt.date | str = dt
         _ping_events(read_feed(spark, pings_src, "technician_locations", max_files)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, EVENT_KEYS, EVENT_ORDER), state, batch_id)
-        current = resolve_latest(spark, state, EVENT_KEYS, EVENT_ORDER)
+        write_batch(latest_per_key(batch, EVENT_KEYS, event_order()), state, batch_id)
+        current = resolve_latest(spark, state, EVENT_KEYS, event_order())
         calls = current.filter(F.col("kind") == "call")
         pings = current.filter(F.col("kind") == "ping")
         active = calls.agg(F.count(F.when(
@@ -266,8 +278,8 @@ def stream_operations_summary(spark: SparkSession, data_dir: str,
               .unionByName(_ping_events(read_feed(spark, pings_src, "technician_locations", max_files))))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, EVENT_KEYS, EVENT_ORDER)
-        previous = resolve_latest(spark, state, EVENT_KEYS, EVENT_ORDER)
+        newest = latest_per_key(batch, EVENT_KEYS, event_order())
+        previous = resolve_latest(spark, state, EVENT_KEYS, event_order())
         touched = newest.filter(F.col("kind") == "call").select("key", "service_date")
         if previous is not None:
             replaced = (previous.filter(F.col("kind") == "call").select("key", "service_date")
@@ -275,7 +287,7 @@ def stream_operations_summary(spark: SparkSession, data_dir: str,
             touched = touched.unionByName(replaced)
         days = touched.select("service_date").distinct()
         write_batch(newest, state, batch_id)
-        current = resolve_latest(spark, state, EVENT_KEYS, EVENT_ORDER)
+        current = resolve_latest(spark, state, EVENT_KEYS, event_order())
         calls = current.filter(F.col("kind") == "call").join(F.broadcast(days), "service_date",
                                                               "left_semi")
         figures = calls.groupBy("service_date").agg(
@@ -292,7 +304,7 @@ def stream_operations_summary(spark: SparkSession, data_dir: str,
     run_until_caught_up(events, handle, f"{root}/checkpoint")
     day = date_lit(as_of)
     per_day = latest_per_key(read_log(spark, daily), ["service_date"], [F.col("batch_id").desc()])
-    current = resolve_latest(spark, state, EVENT_KEYS, EVENT_ORDER)
+    current = resolve_latest(spark, state, EVENT_KEYS, event_order())
     in_month = (F.col("service_date") >= F.trunc(day, "month")) & (F.col("service_date") <= day)
     call_figures = per_day.agg(
         F.coalesce(F.sum("in_progress"), F.lit(0)).cast("long").alias("active_jobs"),
@@ -348,8 +360,8 @@ def stream_segment_refresh(spark: SparkSession, data_dir: str,
     stats = spark.read.parquet(stats_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, ["service_call_id"], CALL_ORDER), calls_state, batch_id)
-        calls_now = resolve_latest(spark, calls_state, ["service_call_id"], CALL_ORDER)
+        write_batch(latest_per_key(batch, ["service_call_id"], call_order()), calls_state, batch_id)
+        calls_now = resolve_latest(spark, calls_state, ["service_call_id"], call_order())
         touched = (batch.select("customer_id").distinct()
                    .join(base.select("customer_id"), "customer_id", "left_semi"))
         customers = t.customers.join(touched, "customer_id", "left_semi")
