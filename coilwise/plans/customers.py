@@ -340,3 +340,146 @@ def top_customers_by_spend(features: DataFrame, k: int = 100) -> DataFrame:
     w = Window.orderBy(F.col("lifetime_value").desc_nulls_last(), F.col("customer_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("spend_rank"),
                       "customer_id", "customer_name", "lifetime_value")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL of the customer metrics with the default as_of, 2025-01-01.
+
+def _customer_sql() -> dict[str, str]:
+    from coilwise.plans.staging import STAGE_SERVICE_CALLS_SQL
+
+    staged = f"sc AS ({STAGE_SERVICE_CALLS_SQL})"
+    service = f"""
+WITH {staged}
+SELECT customer_id, min(service_date) AS first_service_date, max(service_date) AS last_service_date,
+  CAST(DATE '2025-01-01' - max(service_date) AS INTEGER) AS days_since_last_service,
+  count(*) AS total_service_calls,
+  count(*)::DOUBLE / nullif((2025 - year(min(service_date))) * 12 + (1 - month(min(service_date))), 0)
+      AS avg_monthly_service_calls,
+  CAST(sum(total_cost) AS DECIMAL(20,2)) AS lifetime_value,
+  avg(total_cost::DOUBLE) AS avg_service_cost, median(total_cost::DOUBLE) AS median_service_cost,
+  count(*) FILTER (WHERE service_type = 'Emergency') AS emergency_calls,
+  count(*) FILTER (WHERE service_type = 'Maintenance') AS maintenance_calls,
+  count(*) FILTER (WHERE service_type = 'Repair') AS repair_calls,
+  count(*) FILTER (WHERE service_type = 'Installation') AS installation_calls,
+  (count(*) FILTER (WHERE service_type = 'Emergency'))::DOUBLE / count(*) AS emergency_ratio,
+  (count(*) FILTER (WHERE service_type = 'Maintenance'))::DOUBLE / count(*) AS maintenance_ratio,
+  count(*) FILTER (WHERE month(service_date) IN (6, 7, 8)) AS summer_calls,
+  count(*) FILTER (WHERE month(service_date) IN (12, 1, 2)) AS winter_calls,
+  count(*) FILTER (WHERE month(service_date) IN (3, 4, 5)) AS spring_calls,
+  count(*) FILTER (WHERE month(service_date) IN (9, 10, 11)) AS fall_calls,
+  count(*) FILTER (WHERE dayofweek(service_date) IN (0, 6)) AS weekend_calls,
+  avg(duration_hours::DOUBLE) AS avg_service_duration,
+  avg(total_cost::DOUBLE / duration_hours::DOUBLE) AS avg_cost_per_hour,
+  count(DISTINCT equipment_id) AS unique_equipment_count,
+  CAST(max(service_date) - min(service_date) AS INTEGER) AS customer_lifespan_days
+FROM sc GROUP BY customer_id"""
+    payment = f"""
+WITH {staged}
+SELECT sc.customer_id, count(DISTINCT p.payment_id) AS total_payments,
+  CAST(sum(p.amount) AS DECIMAL(20,2)) AS total_payments_amount,
+  avg((p.payment_date - i.issue_date)::DOUBLE) AS avg_payment_delay_days,
+  count(*) FILTER (WHERE p.payment_date - i.issue_date > 30) AS late_payments,
+  count(*) FILTER (WHERE p.payment_date - i.issue_date <= 7) AS fast_payments
+FROM sc JOIN invoices i ON i.service_call_id = sc.service_call_id
+JOIN payments p ON p.invoice_id = i.invoice_id
+GROUP BY sc.customer_id"""
+    satisfaction = f"""
+WITH {staged}, f AS (SELECT DISTINCT * FROM customer_feedback)
+SELECT sc.customer_id, count(*) AS feedback_responses,
+  avg(f.overall_satisfaction) AS avg_satisfaction, avg(f.technician_rating) AS avg_technician_rating,
+  avg(f.timeliness_rating) AS avg_timeliness_rating, avg(f.quality_rating) AS avg_quality_rating,
+  avg(f.value_rating) AS avg_value_rating,
+  count(*) FILTER (WHERE f.overall_satisfaction >= 9) AS promoter_responses,
+  count(*) FILTER (WHERE f.overall_satisfaction <= 6) AS detractor_responses,
+  count(*) FILTER (WHERE f.would_recommend) AS would_recommend_count
+FROM f JOIN sc ON f.service_call_id = sc.service_call_id
+GROUP BY sc.customer_id"""
+    zero = [c for c in _ZERO_DEFAULTS]
+    features = f"""
+WITH s AS ({service}), p AS ({payment}), q AS ({satisfaction}),
+j AS (
+  SELECT c.customer_id, c.customer_name, lower(trim(c.customer_type)) AS customer_type, c.created_at,
+         CAST(DATE '2025-01-01' - c.created_at AS INTEGER) AS customer_age_days,
+         s.* EXCLUDE (customer_id, first_service_date, last_service_date),
+         p.* EXCLUDE (customer_id), q.* EXCLUDE (customer_id)
+  FROM customers c LEFT JOIN s ON c.customer_id = s.customer_id
+  LEFT JOIN p ON c.customer_id = p.customer_id LEFT JOIN q ON c.customer_id = q.customer_id)
+SELECT customer_id, customer_name, customer_type, created_at, customer_age_days,
+  coalesce(days_since_last_service, 9999) AS days_since_last_service,
+  {", ".join(f"coalesce({c}, 0) AS {c}" for c in zero if c in (
+      "total_service_calls", "avg_monthly_service_calls", "lifetime_value", "avg_service_cost",
+      "median_service_cost", "emergency_calls", "maintenance_calls", "repair_calls",
+      "installation_calls", "emergency_ratio", "maintenance_ratio", "summer_calls",
+      "winter_calls", "spring_calls", "fall_calls", "avg_service_duration", "weekend_calls",
+      "avg_cost_per_hour", "unique_equipment_count", "customer_lifespan_days",
+      "avg_payment_delay_days", "late_payments", "fast_payments"))},
+  coalesce(least(1.0, late_payments::DOUBLE / nullif(total_payments, 0)), 0.0) AS late_payment_ratio,
+  coalesce(avg_satisfaction, 5.0) AS avg_satisfaction,
+  coalesce(avg_technician_rating, 5.0) AS avg_technician_rating,
+  coalesce(avg_timeliness_rating, 5.0) AS avg_timeliness_rating,
+  coalesce(avg_quality_rating, 5.0) AS avg_quality_rating,
+  coalesce(avg_value_rating, 5.0) AS avg_value_rating,
+  coalesce(feedback_responses, 0) AS feedback_responses,
+  coalesce(100.0 * (promoter_responses - detractor_responses) / nullif(feedback_responses, 0), 0.0)
+      AS net_promoter_score,
+  CASE WHEN coalesce(total_service_calls, 0) = 0 THEN 'New Customer'
+       WHEN coalesce(days_since_last_service, 9999) > 365 THEN 'Inactive'
+       WHEN coalesce(lifetime_value, 0) > 5000 AND avg_satisfaction > 8 THEN 'VIP'
+       WHEN coalesce(emergency_calls, 0) > 2 AND avg_satisfaction < 6 THEN 'High Maintenance'
+       WHEN coalesce(maintenance_ratio, 0) > 0.5 THEN 'Proactive'
+       ELSE 'Standard' END AS preliminary_segment
+FROM j"""
+    personas = f"""
+WITH f AS ({features})
+SELECT customer_id,
+  CASE WHEN lifetime_value > 5000 AND emergency_calls <= 1 AND avg_satisfaction >= 8 THEN 'VIP Premium'
+       WHEN maintenance_ratio > 0.5 AND avg_satisfaction >= 7 THEN 'Proactive Maintainer'
+       WHEN emergency_calls >= 3 AND avg_payment_delay_days > 15 THEN 'High Maintenance'
+       WHEN total_service_calls = 1 AND customer_age_days <= 90 THEN 'New Customer - First Time'
+       WHEN days_since_last_service > 365 AND lifetime_value > 1000 THEN 'Win Back Candidate'
+       WHEN customer_type = 'commercial' AND lifetime_value > 10000 THEN 'Key Account'
+       ELSE 'Standard Customer' END AS marketing_persona,
+  CASE WHEN days_since_last_service > 730 THEN 'High Churn Risk'
+       WHEN days_since_last_service > 365 AND avg_satisfaction < 7 THEN 'Medium Churn Risk'
+       WHEN late_payment_ratio > 0.3 THEN 'Payment Risk'
+       WHEN net_promoter_score < -50 THEN 'Reputation Risk'
+       ELSE 'Low Risk' END AS risk_category
+FROM f"""
+    rfm_flat = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY service_call_id
+                 ORDER BY updated_at DESC) AS _p FROM service_calls) WHERE _p = 1),
+calls AS (SELECT customer_id, count(*) AS total_calls, sum(total_cost) AS total_spend,
+                 count(*) FILTER (WHERE lower(trim(service_type)) = 'emergency') AS emergency_calls,
+                 min(service_date) AS first_call_date, max(service_date) AS last_call_date
+          FROM cur GROUP BY customer_id),
+fb AS (SELECT customer_id, avg(overall_satisfaction) AS avg_satisfaction
+       FROM (SELECT DISTINCT * FROM customer_feedback) GROUP BY customer_id),
+inv AS (SELECT customer_id, sum(total_amount) AS total_invoiced FROM invoices GROUP BY customer_id),
+paid AS (SELECT i.customer_id, sum(p.amount) AS total_paid FROM invoices i
+         JOIN payments p ON p.invoice_id = i.invoice_id GROUP BY i.customer_id)
+SELECT c.customer_id, lower(trim(c.customer_type)) AS customer_type,
+       coalesce(total_calls, 0) AS total_calls, CAST(total_spend AS DECIMAL(20,2)) AS total_spend,
+       CAST(DATE '2025-01-01' - last_call_date AS INTEGER) AS days_since_last_call,
+       coalesce(emergency_calls, 0) AS emergency_calls, avg_satisfaction,
+       CAST(total_invoiced AS DECIMAL(20,2)) AS total_invoiced,
+       CAST(total_paid AS DECIMAL(20,2)) AS total_paid, first_call_date, last_call_date
+FROM customers c LEFT JOIN calls ON c.customer_id = calls.customer_id
+LEFT JOIN fb ON c.customer_id = fb.customer_id LEFT JOIN inv ON c.customer_id = inv.customer_id
+LEFT JOIN paid ON c.customer_id = paid.customer_id"""
+    business = f"""
+WITH r AS ({rfm_flat})
+SELECT customer_id,
+  CASE WHEN total_spend > 10000 AND avg_satisfaction > 8 THEN 'VIP Champions'
+       WHEN emergency_calls > 3 AND avg_satisfaction < 6 THEN 'High Maintenance'
+       WHEN days_since_last_call > 365 THEN 'At Risk'
+       WHEN total_calls = 1 THEN 'New Customer'
+       ELSE 'Standard' END AS business_segment
+FROM r"""
+    return {"customer_service_metrics": service, "customer_payment_metrics": payment,
+            "customer_satisfaction_metrics": satisfaction, "customer_features": features,
+            "customer_personas": personas, "customer_rfm_flat": rfm_flat,
+            "business_segments": business}
+
+
+CUSTOMER_SQL = _customer_sql()

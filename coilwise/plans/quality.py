@@ -282,3 +282,90 @@ def quality_report(tables: dict[str, DataFrame], tests: list[Test] | None = None
               .when(F.col("failures") > warn_after, "warn").otherwise("pass"))
     return report.withColumn("status", status).select(
         "test_name", "model", "column_name", "test_type", "severity", "failures", "status")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of the checks over the raw tables as views; the tests
+# compare the jobs with them.
+
+DUPLICATE_INVOICE_IDS_SQL = """
+SELECT invoice_id, count(*) AS rows, count(DISTINCT service_call_id) AS distinct_calls
+FROM invoices WHERE invoice_id IS NOT NULL GROUP BY invoice_id HAVING count(*) > 1
+"""
+
+ORPHAN_PAYMENTS_SQL = """
+SELECT p.payment_id, p.invoice_id, p.payment_date, p.amount FROM payments p
+WHERE p.invoice_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM invoices i WHERE i.invoice_id = p.invoice_id)
+"""
+
+RATING_RANGE_VIOLATIONS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM customer_feedback),
+l AS (UNPIVOT f ON overall_satisfaction, technician_rating, timeliness_rating, quality_rating,
+      value_rating INTO NAME rating_name VALUE rating_value)
+SELECT feedback_id, rating_name, rating_value FROM l
+WHERE rating_value < 1 OR rating_value > 10
+"""
+
+UNACCEPTED_SERVICE_TYPES_SQL = """
+SELECT service_type AS value, count(*) AS rows FROM service_calls
+WHERE service_type IS NOT NULL
+  AND service_type NOT IN ('Maintenance', 'Repair', 'Installation', 'Emergency', 'Inspection')
+GROUP BY service_type
+"""
+
+REPEATED_CALL_VERSIONS_SQL = """
+SELECT service_call_id, updated_at, count(*) AS copies FROM service_calls
+GROUP BY service_call_id, updated_at HAVING count(*) > 1
+"""
+
+OVERLAPPING_SUBSCRIPTIONS_SQL = """
+WITH s AS (
+  SELECT *, lead(start_date) OVER (PARTITION BY customer_id
+            ORDER BY start_date NULLS LAST, end_date NULLS LAST, subscription_id) AS next_start
+  FROM subscriptions)
+SELECT subscription_id, customer_id, start_date, end_date, next_start,
+       CASE WHEN start_date IS NULL OR end_date IS NULL THEN 'null_bound'
+            WHEN end_date <= start_date THEN 'not_increasing'
+            WHEN next_start IS NOT NULL AND end_date > next_start THEN 'overlap' END AS reason
+FROM s
+WHERE start_date IS NULL OR end_date IS NULL OR end_date <= start_date
+   OR (next_start IS NOT NULL AND end_date > next_start)
+"""
+
+WEATHER_DAY_GAPS_SQL = """
+WITH w AS (SELECT weather_date, lag(weather_date) OVER (ORDER BY weather_date) AS previous_date
+           FROM weather_daily)
+SELECT weather_date, previous_date, CAST(weather_date - previous_date AS INTEGER) AS gap_days
+FROM w WHERE previous_date IS NOT NULL AND weather_date - previous_date <> 1
+"""
+
+STALE_TECHNICIAN_PINGS_SQL = """
+SELECT technician_id, max(reported_at) AS last_reported_at FROM technician_locations
+GROUP BY technician_id HAVING max(reported_at) < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 7 DAY
+"""
+
+RATING_COMPLETENESS_BY_SOURCE_SQL = """
+WITH f AS (SELECT DISTINCT * FROM customer_feedback)
+SELECT source, count(*) AS responses,
+       count(overall_satisfaction)::DOUBLE / count(*)::DOUBLE AS rated_share
+FROM f GROUP BY source
+HAVING count(overall_satisfaction)::DOUBLE / count(*)::DOUBLE < 0.9
+    OR count(overall_satisfaction)::DOUBLE / count(*)::DOUBLE > 1.0
+"""
+
+
+def _rowcount_sql() -> str:
+    from coilwise.plans.staging import STAGE_SERVICE_CALLS_SQL
+
+    return f"""
+WITH sc AS ({STAGE_SERVICE_CALLS_SQL}),
+a AS (SELECT date_trunc('month', service_date)::DATE AS month, count(*) AS calls FROM sc GROUP BY 1),
+b AS (SELECT date_trunc('month', sc.service_date)::DATE AS month, count(*) AS invoices
+      FROM invoices i JOIN sc ON i.service_call_id = sc.service_call_id GROUP BY 1)
+SELECT a.month, calls, invoices, abs(calls - invoices) AS difference
+FROM a JOIN b ON a.month = b.month
+"""
+
+
+INVOICE_CALL_ROWCOUNT_BY_MONTH_SQL = _rowcount_sql()

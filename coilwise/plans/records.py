@@ -176,3 +176,106 @@ def unpivot_technician_skills(technicians: DataFrame) -> DataFrame:
 
 def blank_to_null_strings(calls: DataFrame) -> DataFrame:
     return blank_strings_to_null(calls)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CONTRACT_TERMS_SQL = """
+WITH s AS (
+  SELECT *, CAST(start_date + contract_months * 30 AS DATE) AS computed_end_date,
+         CASE service_plan WHEN 'Basic' THEN 120 WHEN 'Premium' THEN 200
+              WHEN 'Comprehensive' THEN 350 WHEN 'Commercial' THEN 500 END AS list_price
+  FROM subscriptions)
+SELECT subscription_id, customer_id, computed_end_date,
+       CAST(list_price AS DECIMAL(10,2)) AS list_annual_price,
+       CAST(((2 * abs(list_price * 100 * (100 - discount_percentage)) + 100) // 200)
+            * sign(list_price * (100 - discount_percentage)) * 0.01 AS DECIMAL(10,2))
+           AS net_annual_price,
+       (end_date IS NULL OR end_date <> computed_end_date) AS end_date_mismatch
+FROM s
+"""
+
+INVENTORY_STATUS_SQL = """
+SELECT inventory_id, part_id, warehouse_location,
+       CASE WHEN current_stock <= reorder_point THEN 'Low Stock' ELSE 'In Stock' END AS stock_status,
+       CAST(current_stock * unit_cost AS DECIMAL(20,2)) AS total_value,
+       CAST(CASE WHEN current_stock <= reorder_point THEN max_stock_level - current_stock ELSE 0 END
+            AS INTEGER) AS needs_reorder_qty
+FROM inventory
+"""
+
+MAILING_ADDRESSES_SQL = r"""
+SELECT customer_id,
+       trim(customer_name) || ', ' ||
+       trim(regexp_replace(address, '\r\n|\n|\r', ', ', 'g'), ' ' || chr(9) || chr(10) || chr(13))
+           AS mailing_label
+FROM customers
+"""
+
+EQUIPMENT_TYPE_SLUGS_SQL = """
+SELECT equipment_id,
+  regexp_replace(regexp_replace(regexp_replace(lower(coalesce(equipment_type, '')), '[ -]+', '_', 'g'),
+                 '[^a-z0-9_]', '', 'g'), '^([0-9])', '_\\1') AS type_slug,
+  regexp_replace(regexp_replace(regexp_replace(lower(coalesce(brand, '')), '[ -]+', '_', 'g'),
+                 '[^a-z0-9_]', '', 'g'), '^([0-9])', '_\\1') AS brand_slug
+FROM equipment_types
+"""
+
+FEEDBACK_SURROGATE_KEYS_SQL = """
+SELECT DISTINCT feedback_id,
+       md5(coalesce(CAST(service_call_id AS VARCHAR), '_null_') || '-' ||
+           coalesce(CAST(customer_id AS VARCHAR), '_null_') || '-' ||
+           coalesce(strftime(feedback_date, '%Y-%m-%d'), '_null_')) AS surrogate_key
+FROM customer_feedback
+"""
+
+COST_HISTOGRAM_SQL = """
+WITH sc AS ({staged}),
+b AS (SELECT CASE WHEN total_cost < 0 THEN 0 WHEN total_cost >= 2000 THEN 21
+                  ELSE CAST(floor(total_cost::DOUBLE / 2000.0 * 20) AS INTEGER) + 1 END AS bucket
+      FROM sc)
+SELECT bucket, CASE WHEN bucket > 0 THEN (bucket - 1) * 100.0 END AS lower_edge, count(*) AS calls
+FROM b GROUP BY bucket
+"""
+
+PIVOT_CALLS_BY_TYPE_SQL = """
+WITH c AS (SELECT *, {stype} AS t FROM {current} AS c)
+SELECT customer_id,
+       count(*) FILTER (WHERE t = 'Maintenance') AS maintenance,
+       count(*) FILTER (WHERE t = 'Repair') AS repair,
+       count(*) FILTER (WHERE t = 'Installation') AS installation,
+       count(*) FILTER (WHERE t = 'Emergency') AS emergency,
+       count(*) FILTER (WHERE t = 'Inspection') AS inspection,
+       count(*) AS total_calls
+FROM c GROUP BY customer_id
+"""
+
+COLUMN_VALUE_FREQUENCIES_SQL = """
+SELECT service_type AS value, count(*) AS calls,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, service_type) AS INTEGER) AS position
+FROM {current} AS c GROUP BY service_type
+"""
+
+UNPIVOT_TECHNICIAN_SKILLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT technician_id, technician_name, '{c}' AS skill_name, "
+    f"CAST({c} AS VARCHAR) AS skill_score FROM technicians" for c in SKILL_COLUMNS)
+
+CONTACT_LIST_SQL = r"""
+WITH w AS (SELECT customer_id, email, phone,
+                  string_split_regex(trim(customer_name), '\s+') AS words FROM customers)
+SELECT customer_id, words[1] AS first_name,
+       CASE WHEN len(words) > 1 THEN words[len(words)] ELSE '' END AS last_name, email, phone
+FROM w
+"""
+
+
+def _records_sql() -> tuple[str, str, str]:
+    from coilwise.functions.sqltext import current_calls_sql, service_type_sql
+    from coilwise.plans.staging import STAGE_SERVICE_CALLS_SQL
+
+    return (COST_HISTOGRAM_SQL.format(staged=STAGE_SERVICE_CALLS_SQL),
+            PIVOT_CALLS_BY_TYPE_SQL.format(stype=service_type_sql(), current=current_calls_sql()),
+            COLUMN_VALUE_FREQUENCIES_SQL.format(current=current_calls_sql()))
+
+
+COST_HISTOGRAM_SQL, PIVOT_CALLS_BY_TYPE_SQL, COLUMN_VALUE_FREQUENCIES_SQL = _records_sql()
