@@ -16,8 +16,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import (
+    IDF, HashingTF, Normalizer, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +54,8 @@ def note_rows(calls: DataFrame) -> DataFrame:
     return (cur.filter(same_label("status", "Completed") & F.col("service_notes").isNotNull()
                        & (F.trim("service_notes") != ""))
             .select("service_call_id", "service_date", "job_complexity",
-                    F.col("service_notes").alias("note")))
+                    F.col("service_notes").alias("note"), "duration_hours", "total_cost",
+                    "estimated_hours", "priority_score"))
 
 
 def _squash(c: Column) -> Column:
@@ -225,35 +228,54 @@ def similar_notes(notes: DataFrame, day: dt.date | str = DEFAULT_DAY, threshold:
 # ---------------------------------------------------------------- classification
 
 
-def classify_notes(notes: DataFrame, seed: int = 7, holdout_fifth: int = 0,
-                   smoothing: float = 1.0) -> tuple[DataFrame, float, float]:
-    """Learn job complexity from labelled notes and label every note.
+NUMERIC_SIGNALS = ("duration_hours", "total_cost", "estimated_hours", "priority_score")
+
+
+def _classifier_stages(text_features: int, reg: float):
+    tok = RegexTokenizer(inputCol="note", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False)
+    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=text_features)
+    nums = VectorAssembler(inputCols=[f"_{c}" for c in NUMERIC_SIGNALS], outputCol="_nums",
+                           handleInvalid="keep")
+    scale = StandardScaler(inputCol="_nums", outputCol="_scaled", withMean=True, withStd=True)
+    both = VectorAssembler(inputCols=["_tf", "_scaled"], outputCol="features")
+    lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0,
+                            maxIter=200, tol=1e-9)
+    return [tok, tf, nums, scale, both, lr]
+
 
-    Labelled notes are split by a seeded hash of the call id: one fifth is held
-    out, the rest trains a multinomial Naive Bayes model on hashed token counts.
-    Returns the predictions, the held-out accuracy and the held-out share of the
-    most frequent label.
+def classify_notes(notes: DataFrame, seed: int = 7, holdout_fifth: int = 0,
+                   text_features: int = 1 << 12, reg: float = 0.01) -> tuple[DataFrame, float, float]:
+    """Learn job complexity from dispatcher-labelled notes and label every note.
+
+    Features are hashed note tokens and the call's duration, cost, booked hours
+    and priority (standardized); the model is a multinomial logistic
+    regression. Labelled notes are split by a seeded hash of the call id, one
+    fifth held out. Returns the predictions, the held-out accuracy and the
+    held-out share of the most frequent label.
     """
+    prepared = notes.withColumns({f"_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+                                  for c in NUMERIC_SIGNALS})
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("service_call_id")), F.lit(5))
-    labelled = notes.filter(F.col("job_complexity").isin(*COMPLEXITY_LABELS)).withColumn(
+    labelled = prepared.filter(F.col("job_complexity").isin(*COMPLEXITY_LABELS)).withColumn(
         "_fold", bucket)
     train = labelled.filter(F.col("_fold") != holdout_fifth)
     test = labelled.filter(F.col("_fold") == holdout_fifth)
     indexer = StringIndexer(inputCol="job_complexity", outputCol="label",
                             stringOrderType="alphabetAsc")
-    tok = RegexTokenizer(inputCol="note", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False)
-    tf = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=1 << HASH_BITS)
-    nb = NaiveBayes(smoothing=smoothing, modelType="multinomial")
-    model = Pipeline(stages=[indexer, tok, tf, nb]).fit(train)
+    model = Pipeline(stages=[indexer, *_classifier_stages(text_features, reg)]).fit(train)
     labels = model.stages[0].labels
     label_of = F.element_at(F.array(*[F.lit(x) for x in labels]),
                             F.col("prediction").cast("int") + 1)
-    feats = Pipeline(stages=[tok, tf]).fit(notes)
-    nb_model = model.stages[-1]
-    scored = nb_model.transform(feats.transform(notes))
+    predict = model.stages[1:]
+    scored = prepared
+    for stage in predict:
+        scored = stage.transform(scored)
     out = scored.select("service_call_id", label_of.alias("predicted_complexity"),
                         F.array_max(vector_to_array("probability")).alias("confidence"))
-    held = nb_model.transform(feats.transform(test)).withColumn("_pred", label_of)
+    held = test
+    for stage in predict:
+        held = stage.transform(held)
+    held = held.withColumn("_pred", label_of)
     stats = held.agg(F.avg((F.col("_pred") == F.col("job_complexity")).cast("double")).alias("acc"),
                      F.count(F.lit(1)).alias("n")).first()
     top = (test.groupBy("job_complexity").count().agg(F.max("count").alias("m")).first()["m"] or 0)
