@@ -693,3 +693,20 @@ def cluster_customers(spark: SparkSession, data_dir: str, k: int = 5, seed: int
                       as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
     """Cluster customers on standardized features."""
     return _clustering.cluster_customers(_features(spark, data_dir, as_of), k, seed)
+
+
+def cost_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recomputed labour and total cost of completed calls beside the stored ones."""
+    t = Tables(spark, data_dir)
+    return _records.cost_calls(t.service_calls, t.technicians)
+
+
+def expected_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected payment and fee per invoice beside what was paid."""
+    t = Tables(spark, data_dir)
+    return _records.expected_settlements(t.invoices, t.payments)
+
+
+def job_records(spark: SparkSession, data_dir: str, incidents: int = 100) -> DataFrame:
+    """Appointments, work orders and incident records derived from completed calls."""
+    return _records.job_records(Tables(spark, data_dir).service_calls, incidents)

@@ -279,3 +279,76 @@ def _records_sql() -> tuple[str, str, str]:
 
 
 COST_HISTOGRAM_SQL, PIVOT_CALLS_BY_TYPE_SQL, COLUMN_VALUE_FREQUENCIES_SQL = _records_sql()
+
+
+# ---------------------------------------------------------------- derivations
+
+
+def cost_calls(calls: DataFrame, technicians: DataFrame) -> DataFrame:
+    """Recomputed labour (hours × the technician's rate, to the cent) and total
+    (labour + parts) of every completed current call, beside the stored values."""
+    cur = current_service_calls(calls).filter(
+        (F.lower(F.trim("status")) == "completed") & F.col("duration_hours").isNotNull())
+    rates = technicians.select("technician_id", "hourly_rate")
+    joined = cur.join(rates, "technician_id")
+    labor = half_up_ratio((F.col("duration_hours") * 100).cast("long") * F.col("hourly_rate"),
+                          F.lit(1), 2, 2, 10)
+    total = (labor + F.coalesce(F.col("parts_cost"), F.lit(0))).cast("decimal(10,2)")
+    return joined.select(
+        "service_call_id", "technician_id", "duration_hours", "hourly_rate",
+        labor.alias("computed_labor_cost"), "parts_cost", total.alias("computed_total_cost"),
+        F.col("labor_cost").alias("stored_labor_cost"), F.col("total_cost").alias("stored_total_cost"),
+        (~F.col("labor_cost").eqNullSafe(labor)).alias("labor_differs"))
+
+
+def expected_settlements(invoices: DataFrame, payments: DataFrame, pending_share: str = "0.5",
+                         fee_rate: str = "0.029") -> DataFrame:
+    """What each invoice should have been paid: Paid invoices in full, Pending ones by a
+    share, others nothing, with the processing fee to the cent; beside what was paid."""
+    share, rate = Decimal(pending_share), Decimal(fee_rate)
+    s_scale, r_scale = -share.as_tuple().exponent, -rate.as_tuple().exponent
+    cents = (F.col("total_amount") * 100).cast("long")
+    expected = (F.when(F.col("status") == "Paid", half_up_ratio(cents, F.lit(1), 2, 2, 10))
+                .when(F.col("status") == "Pending",
+                      half_up_ratio(cents * int(share.scaleb(s_scale)), F.lit(1), 2, 2 + s_scale, 10))
+                .otherwise(F.lit(Decimal("0.00")).cast("decimal(10,2)")))
+    paid = (payments.filter(F.col("status") == "Completed").groupBy("invoice_id")
+            .agg(F.sum("amount").alias("paid_amount")))
+    inv = invoices.select("invoice_id", "invoice_number", "status", "total_amount",
+                          expected.alias("expected_amount"))
+    out = inv.join(paid, "invoice_id", "left").withColumn(
+        "paid_amount", F.coalesce("paid_amount", F.lit(0)).cast("decimal(20,2)"))
+    fee = half_up_ratio((F.col("expected_amount") * 100).cast("long") * int(rate.scaleb(r_scale)),
+                        F.lit(1), 2, 2 + r_scale, 10)
+    return out.select("invoice_id", "invoice_number", "status", "total_amount", "expected_amount",
+                      fee.alias("expected_fee"), "paid_amount",
+                      (F.col("expected_amount") - F.col("paid_amount")).cast("decimal(20,2)")
+                      .alias("outstanding"))
+
+
+def job_records(calls: DataFrame, incidents: int = 100) -> DataFrame:
+    """Appointments and work orders derived from completed current calls, and incident
+    records for the first ``incidents`` emergencies by date, in one stacked table."""
+    cur = current_service_calls(calls).filter(F.lower(F.trim("status")) == "completed")
+    base = cur.select("service_call_id", "customer_id", "technician_id", "service_date",
+                      normalize_label("service_type").alias("service_type"), "priority_score")
+    numbered = global_row_number(base, [F.col("service_date").asc(),
+                                        F.col("service_call_id").asc()], "_n")
+    appointments = numbered.select(
+        F.lit("appointment").alias("record_type"), "service_call_id", "customer_id",
+        "technician_id", "service_date",
+        F.format_string("APT-%08d", F.col("_n")).alias("record_number"),
+        F.lit("Completed").alias("record_status"))
+    orders = numbered.select(
+        F.lit("work_order").alias("record_type"), "service_call_id", "customer_id",
+        "technician_id", "service_date",
+        document_number("WO", F.year("service_date"), F.col("_n")).alias("record_number"),
+        F.when(F.col("priority_score") >= 8, "Urgent").otherwise("Closed").alias("record_status"))
+    first = (numbered.filter(F.col("service_type") == "Emergency")
+             .orderBy("service_date", "service_call_id").limit(incidents))
+    incident_rows = first.select(
+        F.lit("incident").alias("record_type"), "service_call_id", "customer_id",
+        "technician_id", "service_date",
+        F.format_string("INC-%06d", F.col("_n")).alias("record_number"),
+        F.lit("Resolved").alias("record_status"))
+    return appointments.unionByName(orders).unionByName(incident_rows)
