@@ -337,12 +337,14 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, data_dir: str,
                 as_of: dt.date | str = staging.DEFAULT_AS_OF,
                 run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS,
-                warehouse: str | None = None) -> dict[str, DataFrame]:
-    """Rebuild the feature table and the three marts, each replacing its table."""
+                warehouse: str | None = None, scorecard: bool = True) -> dict[str, DataFrame]:
+    """Rebuild the feature table and the marts, each replacing its table."""
     t = Tables(spark, data_dir)
-    card = service.build_scorecard(t.technicians, t.service_calls, t.customer_feedback, as_of)
-    stored = {"technician_scorecard": sinks.publish_table(
-        card, _out(spark, warehouse, "technician_scorecard"))}
+    stored = {}
+    if scorecard:
+        card = service.build_scorecard(t.technicians, t.service_calls, t.customer_feedback, as_of)
+        stored["technician_scorecard"] = sinks.publish_table(
+            card, _out(spark, warehouse, "technician_scorecard"))
     features = sinks.publish_table(_features(spark, data_dir, as_of),
                                    _out(spark, warehouse, "customer_features"))
     stored["customer_features"] = features
@@ -374,8 +376,8 @@ def quality_report(spark: SparkSession, data_dir: str,
                    as_of: dt.date | str = staging.DEFAULT_AS_OF,
                    run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS,
                    warehouse: str | None = None, scale_limits: bool = False) -> DataFrame:
-    """Build the marts and run the declared tests on them."""
-    stored = build_marts(spark, data_dir, as_of, run_ts, warehouse)
+    """Build the feature and segment tables and run the declared tests on them."""
+    stored = build_marts(spark, data_dir, as_of, run_ts, warehouse, scorecard=False)
     return _report(stored, scale_limits)
 
 

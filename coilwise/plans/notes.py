@@ -166,10 +166,39 @@ def embed_notes(notes: DataFrame, dims: int = 768, issue_terms: Sequence[str] =
 # ---------------------------------------------------------------- similarity
 
 
-def _bags(notes: DataFrame) -> DataFrame:
-    """Per note: token → count map and its Euclidean norm."""
+def _token_counts(notes: DataFrame) -> DataFrame:
+    """(note, token, count) rows of every note."""
     exploded = notes.select("service_call_id", F.explode(tokens_of(F.col("note"))).alias("t"))
-    counts = exploded.groupBy("service_call_id", "t").agg(F.count(F.lit(1)).alias("c"))
+    return exploded.groupBy("service_call_id", "t").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _prefixes(counts: DataFrame, threshold: float) -> DataFrame:
+    """Each note's prefix tokens under one global token order (rarest hashed bucket first).
+
+    The prefix is the shortest run of leading tokens after which the rest of the
+    note's vector has norm below ``threshold`` × its norm. For any global order,
+    two notes with cosine ≥ threshold share their first common token inside both
+    prefixes, so joining prefixes on tokens finds every such pair.
+    """
+    dfs = (counts.select("service_call_id", _term_id(F.col("t")).alias("term_id")).distinct()
+           .groupBy("term_id").agg(F.count(F.lit(1)).alias("df")))
+    ranked = counts.withColumn("term_id", _term_id(F.col("t"))).join(
+        F.broadcast(dfs), "term_id")
+    order = [F.col("df").asc(), F.col("t").asc()]
+    note = Window.partitionBy("service_call_id")
+    after = note.orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    ranked = ranked.withColumns({
+        "_norm2": F.sum(F.col("c") * F.col("c")).over(note),
+        "_rest2": F.coalesce(F.sum(F.col("c") * F.col("c")).over(after), F.lit(0)),
+        "_rank": F.row_number().over(note.orderBy(*order)),
+    })
+    short = F.col("_rest2") < F.lit(threshold * threshold) * F.col("_norm2")
+    ranked = ranked.withColumn("_stop", F.min(F.when(short, F.col("_rank"))).over(note))
+    return ranked.filter(F.col("_rank") <= F.col("_stop")).select("service_call_id", "t")
+
+
+def _bags(counts: DataFrame) -> DataFrame:
+    """Per note: token → count map and its Euclidean norm."""
     return counts.groupBy("service_call_id").agg(
         F.map_from_entries(F.collect_list(F.struct("t", "c"))).alias("bag"),
         F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
@@ -179,43 +208,29 @@ def similar_notes(notes: DataFrame, day: dt.date | str = DEFAULT_DAY, threshold:
                   k: int = 10) -> DataFrame:
     """For each note of a day, the k most similar other notes with cosine above threshold.
 
-    A query's prefix is its rarest tokens (by how many notes hold them) up to
-    the point where the remaining tokens' share of its norm is below the
-    threshold; any note with cosine ≥ threshold must hold a prefix token, so
-    only those notes are scored, each exactly.
+    Exact and without comparing all pairs: candidates share a token that lies in
+    both notes' prefixes (see ``_prefixes``), and only candidates are scored.
     """
-    bags = _bags(notes)
-    postings = bags.select("service_call_id", F.explode(F.map_keys("bag")).alias("t"))
-    freq = postings.groupBy("t").agg(F.count(F.lit(1)).alias("df"))
-    queries = (notes.filter(F.col("service_date") == date_lit(day)).select("service_call_id")
-               .join(bags, "service_call_id"))
-    q_terms = (queries.select("service_call_id", "norm",
-                              F.explode("bag").alias("t", "c"))
-               .join(freq, "t"))
-    w = Window.partitionBy("service_call_id").orderBy(F.col("df").asc(), F.col("t").asc())
-    suffix = Window.partitionBy("service_call_id").orderBy(F.col("df").asc(), F.col("t").asc()) \
-        .rowsBetween(1, Window.unboundedFollowing)
-    prefix = (q_terms.withColumn("_rest", F.coalesce(F.sum(F.col("c") * F.col("c")).over(suffix),
-                                                     F.lit(0)))
-              .withColumn("_rank", F.row_number().over(w))
-              .withColumn("_need", F.sqrt(F.col("_rest")) >= F.lit(threshold) * F.col("norm"))
-              # keep tokens until (and including) the first whose remaining suffix is short enough
-              .withColumn("_stop", F.min(F.when(~F.col("_need"), F.col("_rank")))
-                          .over(Window.partitionBy("service_call_id")))
-              .filter(F.col("_rank") <= F.col("_stop"))
-              .select(F.col("service_call_id").alias("query_call_id"), "t"))
-    cand = (prefix.join(postings, "t")
+    counts = _token_counts(notes)
+    prefixes = _prefixes(counts, threshold)
+    query_ids = notes.filter(F.col("service_date") == date_lit(day)).select("service_call_id")
+    q_prefix = (prefixes.join(query_ids, "service_call_id", "left_semi")
+                .select(F.col("service_call_id").alias("query_call_id"), "t"))
+    cand = (q_prefix.join(prefixes, "t")
             .filter(F.col("service_call_id") != F.col("query_call_id"))
             .select("query_call_id", F.col("service_call_id").alias("match_call_id"))
             .distinct())
-    qb = queries.select(F.col("service_call_id").alias("query_call_id"),
-                        F.col("bag").alias("qbag"), F.col("norm").alias("qnorm"))
+    bags = _bags(counts)
+    qb = bags.join(query_ids, "service_call_id", "left_semi").select(
+        F.col("service_call_id").alias("query_call_id"), F.col("bag").alias("qbag"),
+        F.col("norm").alias("qnorm"))
     cb = bags.select(F.col("service_call_id").alias("match_call_id"),
                      F.col("bag").alias("cbag"), F.col("norm").alias("cnorm"))
     dot = F.aggregate(F.map_keys("qbag"), F.lit(0).cast("long"),
                       lambda acc, key: acc + F.col("qbag")[key]
                       * F.coalesce(F.col("cbag")[key], F.lit(0)))
-    scored = (cand.join(qb, "query_call_id").join(cb, "match_call_id")
+    scored = (cand.join(qb, "query_call_id")
+              .join(cb, "match_call_id")
               .withColumn("similarity", dot / (F.col("qnorm") * F.col("cnorm")))
               .filter(F.col("similarity") > F.lit(threshold)))
     rank_w = Window.partitionBy("query_call_id").orderBy(F.col("similarity").desc(),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coilwise.functions.columns import date_lit, half_up_ratio, mean_half_up, same_label
 from coilwise.functions.sqltext import half_up_sql, mean_half_up_sql
-from coilwise.operators.ordering import global_row_number
+from coilwise.operators.ordering import rank_columns
 from coilwise.plans.staging import (
     DEFAULT_AS_OF, current_service_calls, stage_feedback, stage_service_calls, stage_technicians,
 )
@@ -140,11 +140,11 @@ def technician_scorecard(staged_technicians: DataFrame, performance: DataFrame)
         .otherwise("steady"),
     })
     tie = F.col("technician_id").asc()
-    card = global_row_number(card, [score.desc_nulls_last(), tie], "performance_rank")
-    card = global_row_number(card, [F.col("avg_satisfaction_score").desc_nulls_last(), tie],
-                             "satisfaction_rank")
-    card = global_row_number(card, [F.col("avg_cost_per_hour").asc_nulls_last(), tie],
-                             "efficiency_rank")
+    card = rank_columns(card, {
+        "performance_rank": [score.desc_nulls_last(), tie],
+        "satisfaction_rank": [F.col("avg_satisfaction_score").desc_nulls_last(), tie],
+        "efficiency_rank": [F.col("avg_cost_per_hour").asc_nulls_last(), tie],
+    })
     return card.withColumns({c: F.col(c).cast("int") for c in
                              ("performance_rank", "satisfaction_rank", "efficiency_rank")}
                             ).select(*SCORECARD_COLUMNS)

@@ -38,12 +38,14 @@ def test_exact_median_with_a_hot_group_and_nulls(spark):
     rows += [(k, rnd.choice([None, rnd.randint(0, 50)])) for k in range(2, 40) for _ in range(k)]
     rows += [(99, None)]
     df = spark.createDataFrame(rows, "k long, v long").repartition(5)
-    got = {r["k"]: r["m"] for r in ordering.exact_median(df, ["k"], "v", "m").collect()}
     pdf = pd.DataFrame(rows, columns=["k", "v"]).dropna()
     want = pdf.groupby("k")["v"].median().to_dict()
-    assert got.keys() == want.keys()
-    for k in want:
-        assert math.isclose(got[k], want[k]), k
+    for small_limit in (0, 500, 10**9):  # all groups distributed, only the hot one, none
+        got = {r["k"]: r["m"] for r in
+               ordering.exact_median(df, ["k"], "v", "m", small_limit).collect()}
+        assert got.keys() == want.keys()
+        for k in want:
+            assert math.isclose(got[k], want[k]), (small_limit, k)
 
 
 def test_half_up_ratio_rounds_halves_away_from_zero(spark):
