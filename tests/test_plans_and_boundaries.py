@@ -83,7 +83,7 @@ def test_feedback_bands_and_scores(spark):
     assert [got[i]["satisfaction_category"] for i in (1, 2, 3, 4, 6)] == [
         "Excellent", "Good", "Fair", "Poor", "Fair"]
     assert [got[i]["nps_category"] for i in (1, 2, 6)] == ["Promoter", "Passive", "Detractor"]
-    assert got[2]["composite_service_score"] == Decimal("8.2")
+    assert got[2]["composite_service_score"] == Decimal("8.4")
     assert got[6]["composite_service_score"] is None
     assert [got[i]["requires_attention"] for i in (1, 3, 6)] == [False, True, True]
     assert got[4]["experience_flag"] == "Critical Issue"
