@@ -85,7 +85,8 @@ def technician_scorecard(spark: SparkSession, data_dir: str,
     """Build the technician scorecard and replace its table."""
     t = Tables(spark, data_dir)
     card = service.build_scorecard(t.technicians, t.service_calls, t.customer_feedback, as_of)
-    return sinks.publish_table(card, _out(spark, warehouse, "technician_scorecard"))
+    return sinks.publish_table(service.scorecard_order(card),
+                               _out(spark, warehouse, "technician_scorecard"))
 
 
 def technician_simple_score(spark: SparkSession, data_dir: str,
@@ -225,7 +226,8 @@ def segment_analysis(spark: SparkSession, data_dir: str,
                      warehouse: str | None = None) -> DataFrame:
     """Per-combination KPIs, ranks, health and advice; replaces its table."""
     analysis = _segments.segment_analysis(_segments_frame(spark, data_dir, as_of, run_ts), run_ts)
-    return sinks.publish_table(analysis, _out(spark, warehouse, "segment_analysis"))
+    return sinks.publish_table(_segments.analysis_order(analysis),
+                               _out(spark, warehouse, "segment_analysis"))
 
 
 def segment_advice(spark: SparkSession, data_dir: str,
@@ -344,7 +346,7 @@ def build_marts(spark: SparkSession, data_dir: str,
     if scorecard:
         card = service.build_scorecard(t.technicians, t.service_calls, t.customer_feedback, as_of)
         stored["technician_scorecard"] = sinks.publish_table(
-            card, _out(spark, warehouse, "technician_scorecard"))
+            service.scorecard_order(card), _out(spark, warehouse, "technician_scorecard"))
     features = sinks.publish_table(_features(spark, data_dir, as_of),
                                    _out(spark, warehouse, "customer_features"))
     stored["customer_features"] = features
@@ -352,7 +354,8 @@ def build_marts(spark: SparkSession, data_dir: str,
                                _out(spark, warehouse, "customer_segments"))
     stored["customer_segments"] = segs
     stored["segment_analysis"] = sinks.publish_table(
-        _segments.segment_analysis(segs, run_ts), _out(spark, warehouse, "segment_analysis"))
+        _segments.analysis_order(_segments.segment_analysis(segs, run_ts)),
+        _out(spark, warehouse, "segment_analysis"))
     return stored
 
 

@@ -150,6 +150,12 @@ def technician_scorecard(staged_technicians: DataFrame, performance: DataFrame)
                             ).select(*SCORECARD_COLUMNS)
 
 
+def scorecard_order(card: DataFrame) -> DataFrame:
+    """The scorecard as stored: best score first, then most calls."""
+    return card.orderBy(F.col("avg_performance_score").desc_nulls_last(),
+                        F.col("total_service_calls").desc(), F.col("technician_id").asc())
+
+
 def technician_simple_score(staged_technicians: DataFrame, performance: DataFrame) -> DataFrame:
     """Earlier one-number score: mean of satisfaction, 10 − hours and
     (200 − hourly cost) ÷ 20, with a recommendation rate over all joined rows."""

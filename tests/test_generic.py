@@ -102,3 +102,20 @@ def test_derivations(spark, sf01, odd):
     assert kinds["appointment"] == kinds["work_order"]
     assert records.select("record_type", "record_number").distinct().count() == records.count()
     sinks.append_batch(records.limit(3), tempfile.mkdtemp(prefix="coilwise-app-") + "/t")
+
+
+def test_catalog_helpers(spark):
+    a = spark.createDataFrame([(1, "x")], "id long, name string")
+    b = spark.createDataFrame([(2, 3.5)], "id long, amount double")
+    generic.publish_view(a, "zz_calls_a")
+    generic.publish_view(b, "zz_calls_b")
+    both = generic.scan_matching_tables(spark, "ZZ_CALLS_%")
+    assert both.count() == 2 and set(both.columns) == {"id", "name", "amount", "_source_table"}
+    from pyspark.sql.types import StructType
+    spark.sql("DROP TABLE IF EXISTS zz_target")
+    spark.sql("CREATE TABLE zz_target (id BIGINT, name STRING) USING parquet")
+    generic.insert_select(a, "zz_target", StructType.fromDDL("id bigint, name string"))
+    assert spark.table("zz_target").count() == 1
+    assert generic.except_rows(a, a).count() == 0
+    assert generic.sample_rows(a.unionByName(a.withColumn("id", F.lit(9).cast("long"))), 1,
+                               "id").count() == 1
