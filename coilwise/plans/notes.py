@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from coilwise.functions.columns import date_lit, same_label
 from coilwise.plans.service import DEFAULT_DAY
 from coilwise.plans.staging import current_service_calls
+from coilwise.session import checkpoint_dir
 
 # Default vocabularies for note field extraction.
 ISSUE_TERMS = (
@@ -167,9 +168,14 @@ def embed_notes(notes: DataFrame, dims: int = 768, issue_terms: Sequence[str] =
 
 
 def _token_counts(notes: DataFrame) -> DataFrame:
-    """(note, token, count) rows of every note."""
-    exploded = notes.select("service_call_id", F.explode(tokens_of(F.col("note"))).alias("t"))
-    return exploded.groupBy("service_call_id", "t").agg(F.count(F.lit(1)).alias("c"))
+    """(note, day, token, count) rows of every note, checkpointed once because the
+    search reads them several times (frequencies, prefixes, vectors, queries)."""
+    exploded = notes.select("service_call_id", "service_date",
+                            F.explode(tokens_of(F.col("note"))).alias("t"))
+    counts = exploded.groupBy("service_call_id", "service_date", "t").agg(
+        F.count(F.lit(1)).alias("c"))
+    checkpoint_dir(notes.sparkSession)
+    return counts.checkpoint(eager=True)
 
 
 def _prefixes(counts: DataFrame, threshold: float) -> DataFrame:
@@ -194,7 +200,9 @@ def _prefixes(counts: DataFrame, threshold: float) -> DataFrame:
     })
     short = F.col("_rest2") < F.lit(threshold * threshold) * F.col("_norm2")
     ranked = ranked.withColumn("_stop", F.min(F.when(short, F.col("_rank"))).over(note))
-    return ranked.filter(F.col("_rank") <= F.col("_stop")).select("service_call_id", "t")
+    return ranked.filter(F.col("_rank") <= F.col("_stop")).select(
+        "service_call_id", "t", (F.col("_rest2") + F.col("c") * F.col("c")).alias("tail2"),
+        F.col("_norm2").alias("norm2"))
 
 
 def _bags(counts: DataFrame) -> DataFrame:
@@ -213,11 +221,18 @@ def similar_notes(notes: DataFrame, day: dt.date | str = DEFAULT_DAY, threshold:
     """
     counts = _token_counts(notes)
     prefixes = _prefixes(counts, threshold)
-    query_ids = notes.filter(F.col("service_date") == date_lit(day)).select("service_call_id")
+    query_ids = (counts.filter(F.col("service_date") == date_lit(day))
+                 .select("service_call_id").distinct())
     q_prefix = (prefixes.join(query_ids, "service_call_id", "left_semi")
-                .select(F.col("service_call_id").alias("query_call_id"), "t"))
+                .select(F.col("service_call_id").alias("query_call_id"), "t",
+                        F.col("tail2").alias("q_tail2"), F.col("norm2").alias("q_norm2")))
+    # Every shared token lies at or after the first one, so the dot product is at
+    # most the product of the two vectors' norms from that token on; a pair whose
+    # bound misses the threshold at its first shared prefix token cannot qualify.
+    reach = (F.col("q_tail2") * F.col("tail2")
+             >= F.lit(threshold * threshold) * F.col("q_norm2") * F.col("norm2"))
     cand = (q_prefix.join(prefixes, "t")
-            .filter(F.col("service_call_id") != F.col("query_call_id"))
+            .filter((F.col("service_call_id") != F.col("query_call_id")) & reach)
             .select("query_call_id", F.col("service_call_id").alias("match_call_id"))
             .distinct())
     bags = _bags(counts)
