@@ -211,3 +211,33 @@ def adjust_forecast(horizon: DataFrame) -> DataFrame:
     return horizon.select("series", "day", "forecast", factor.alias("factor")).withColumn(
         "adjusted_forecast", F.col("forecast") * F.col("factor"))
 
+
+
+def _demand_sql() -> dict[str, str]:
+    from coilwise.functions.sqltext import current_calls_sql, service_type_sql
+
+    active = f"(SELECT *, {service_type_sql()} AS series FROM {current_calls_sql()} AS c " \
+             "WHERE lower(trim(status)) <> 'cancelled')"
+    calendar = f"""
+WITH d AS (SELECT CAST(range AS DATE) AS date_day
+           FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 DAY)),
+n AS (SELECT service_date, count(*) AS calls FROM {active} AS a GROUP BY service_date)
+SELECT date_day, coalesce(calls, 0) AS calls FROM d LEFT JOIN n ON n.service_date = d.date_day"""
+    daily = f"""
+WITH d AS (SELECT service_date, count(*) AS total_calls,
+                  count(*) FILTER (WHERE series = 'Emergency') AS emergency_calls,
+                  avg(total_cost::DOUBLE) AS avg_call_value
+           FROM {active} AS a GROUP BY service_date),
+w AS (SELECT DISTINCT * FROM weather_daily), e AS (SELECT DISTINCT * FROM economic_monthly)
+SELECT d.service_date, total_calls, emergency_calls, avg_call_value, temperature_high,
+       temperature_low, humidity, weather_condition, consumer_confidence_index,
+       local_employment_rate, CAST(dayofweek(d.service_date) + 1 AS INTEGER) AS day_of_week,
+       dayofweek(d.service_date) IN (0, 6) AS is_weekend, CAST(month(d.service_date) AS INTEGER) AS month,
+       CASE WHEN month(d.service_date) IN (6, 7, 8) THEN 'Summer'
+            WHEN month(d.service_date) IN (12, 1, 2) THEN 'Winter' ELSE 'Shoulder' END AS season
+FROM d LEFT JOIN w ON w.weather_date = d.service_date
+LEFT JOIN e ON e.month = date_trunc('month', d.service_date)::DATE"""
+    return {"daily_call_calendar": calendar, "daily_demand": daily}
+
+
+DEMAND_SQL = _demand_sql()

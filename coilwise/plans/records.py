@@ -352,3 +352,34 @@ def job_records(calls: DataFrame, incidents: int = 100) -> DataFrame:
         F.format_string("INC-%06d", F.col("_n")).alias("record_number"),
         F.lit("Resolved").alias("record_status"))
     return appointments.unionByName(orders).unionByName(incident_rows)
+
+
+REVIEW_URL_PARTS_SQL = """
+WITH f AS (SELECT DISTINCT feedback_id, review_url FROM customer_feedback WHERE review_url IS NOT NULL),
+h AS (SELECT *, replace(replace(review_url, 'https://', ''), 'http://', '') AS p FROM f)
+SELECT feedback_id, review_url,
+  split_part(split_part(replace(p, 'android-app://', ''), '/', 1), '?', 1) AS host,
+  CASE WHEN strpos(p, '/') > 0 THEN split_part(substr(p, strpos(p, '/') + 1), '?', 1)
+       WHEN strpos(p, '?') > 0 THEN '' ELSE p END AS path,
+  CASE WHEN strpos(review_url, 'utm_source=') > 0
+       THEN nullif(split_part(substr(review_url, strpos(review_url, 'utm_source=') + 11), '&', 1), '')
+  END AS utm_source
+FROM h
+"""
+
+CONTACT_DIRECTORY_SQL = """
+SELECT customer_id, customer_name, phone, email, NULL::BIGINT AS technician_id,
+       NULL::VARCHAR AS technician_name, 'customers' AS source_table FROM customers
+UNION ALL
+SELECT NULL::BIGINT, NULL::VARCHAR, phone, NULL::VARCHAR, technician_id, technician_name,
+       'technicians' FROM technicians
+"""
+
+BLANK_TO_NULL_STRINGS_SQL = """
+SELECT service_call_id, customer_id, technician_id, equipment_id, service_date,
+       nullif(service_type, '') AS service_type, nullif(status, '') AS status, duration_hours,
+       labor_cost, parts_cost, total_cost, estimated_hours, priority_score, required_skills,
+       nullif(service_notes, '') AS service_notes, nullif(job_complexity, '') AS job_complexity,
+       updated_at
+FROM service_calls
+"""

@@ -114,3 +114,49 @@ def repeat_visit_gaps(staged_calls: DataFrame) -> DataFrame:
         F.when(same_prev, F.col("_prev_date")).alias("previous_service_date"),
         F.when(same_prev, F.datediff("service_date", "_prev_date")).alias("days_since_previous"),
         (~same_next).alias("is_last"))
+
+
+def _reliability_sql() -> dict[str, str]:
+    from coilwise.functions.sqltext import half_up_sql
+    from coilwise.plans.staging import STAGE_SERVICE_CALLS_SQL
+
+    patterns = f"""
+WITH sc AS ({STAGE_SERVICE_CALLS_SQL}),
+g AS (SELECT equipment_id, service_type AS issue, count(*) AS n, min(service_date) AS first_d,
+             max(service_date) AS last_d FROM sc WHERE equipment_id IS NOT NULL
+      GROUP BY equipment_id, service_type HAVING count(*) >= 2)
+SELECT equipment_id, issue, n AS issue_frequency,
+       CAST(last_d - first_d AS DOUBLE) / (n - 1) AS avg_days_between_issues,
+       last_d AS last_service_date,
+       CAST(last_d + CAST({half_up_sql("last_d - first_d", "n - 1", 0, 0, 10)} AS INTEGER) AS DATE)
+           AS predicted_next_issue_date,
+       CASE WHEN last_d - first_d < (n - 1) * 90 THEN 'High Risk'
+            WHEN last_d - first_d < (n - 1) * 365 THEN 'Medium Risk' ELSE 'Low Risk' END
+           AS equipment_risk_level
+FROM g"""
+    trending = f"""
+WITH sc AS ({STAGE_SERVICE_CALLS_SQL}),
+c AS (SELECT service_type AS issue,
+             count(*) FILTER (WHERE service_date >= DATE '2025-01-01' - 30
+                                AND service_date < DATE '2025-01-01') AS recent_count,
+             count(*) FILTER (WHERE service_date >= DATE '2025-01-01' - 60
+                                AND service_date < DATE '2025-01-01' - 30) AS prior_count
+      FROM sc GROUP BY service_type)
+SELECT issue, recent_count, prior_count,
+       CAST(row_number() OVER (ORDER BY recent_count, issue) AS INTEGER) AS position,
+       recent_count::DOUBLE / lag(recent_count) OVER (ORDER BY recent_count, issue) - 1 AS growth
+FROM c WHERE recent_count > 0"""
+    gaps = f"""
+WITH sc AS ({STAGE_SERVICE_CALLS_SQL}),
+o AS (SELECT service_call_id, customer_id, service_date,
+             lag(service_call_id) OVER w AS previous_call_id,
+             lag(service_date) OVER w AS previous_service_date,
+             lead(service_call_id) OVER w IS NULL AS is_last
+      FROM sc WINDOW w AS (PARTITION BY customer_id ORDER BY service_date, service_call_id))
+SELECT service_call_id, customer_id, service_date, previous_call_id, previous_service_date,
+       CAST(service_date - previous_service_date AS INTEGER) AS days_since_previous, is_last
+FROM o"""
+    return {"issue_patterns": patterns, "trending_issues": trending, "repeat_visit_gaps": gaps}
+
+
+RELIABILITY_SQL = _reliability_sql()

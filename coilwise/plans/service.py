@@ -343,3 +343,43 @@ FROM rated
 
 SERVICE_PERFORMANCE_SQL = _service_performance_sql()
 TECHNICIAN_SCORECARD_SQL = _scorecard_sql()
+
+
+def _more_service_sql() -> dict[str, str]:
+    from coilwise.functions.sqltext import current_calls_sql
+
+    fact = f"""
+SELECT c.service_call_id, c.customer_id, c.technician_id, c.service_date, c.service_type,
+       c.duration_hours, c.total_cost, lower(trim(cu.customer_type)) AS customer_type,
+       t.technician_level
+FROM {current_calls_sql()} AS c
+LEFT JOIN customers cu ON cu.customer_id = c.customer_id
+LEFT JOIN technicians t ON t.technician_id = c.technician_id"""
+    workload = f"""
+WITH d AS (SELECT technician_id, count(*) AS n FROM {current_calls_sql()} AS c
+           WHERE service_date = DATE '2024-12-20' AND lower(trim(status)) <> 'cancelled'
+             AND technician_id IS NOT NULL GROUP BY technician_id)
+SELECT t.technician_id, t.technician_name, coalesce(d.n, 0) AS calls_that_day
+FROM technicians t LEFT JOIN d ON d.technician_id = t.technician_id"""
+    scoped = f"""
+SELECT service_call_id, customer_id, technician_id, service_date, service_type, status, total_cost
+FROM {current_calls_sql()} AS c"""
+    simple = f"""
+WITH perf AS ({SERVICE_PERFORMANCE_SQL}),
+a AS (SELECT technician_id, count(*) AS n, avg(overall_satisfaction) AS avg_satisfaction,
+             avg(duration_hours::DOUBLE) AS avg_duration, avg(cost_per_hour::DOUBLE) AS avg_cost_per_hour,
+             sum(overall_satisfaction) AS s, count(overall_satisfaction) AS ns,
+             sum(CAST(duration_hours * 100 AS BIGINT)) AS h, sum(CAST(cost_per_hour * 100 AS BIGINT)) AS c,
+             count(*) FILTER (WHERE would_recommend) AS rec
+      FROM perf WHERE technician_id IS NOT NULL GROUP BY technician_id)
+SELECT a.technician_id, t.technician_name, n AS total_service_calls, avg_satisfaction, avg_duration,
+       avg_cost_per_hour,
+       {half_up_sql("s * n * 2000 + ns * n * 40000 - h * ns * 20 - c * ns", "ns * n * 6000", 1, 0, 4)}
+           AS simple_score,
+       {half_up_sql("rec * 100", "n", 1, 0, 4)} AS recommendation_rate
+FROM a JOIN technicians t ON t.technician_id = a.technician_id"""
+    return {"fact_service_calls": fact, "daily_technician_workload": workload,
+            "technician_scoped_calls": scoped, "technician_simple_score": simple}
+
+
+SERVICE_MORE_SQL = _more_service_sql()
