@@ -483,3 +483,37 @@ FROM r"""
 
 
 CUSTOMER_SQL = _customer_sql()
+
+
+def _more_customer_sql() -> dict[str, str]:
+    features = CUSTOMER_SQL["customer_features"]
+    anomaly = f"""
+WITH f AS ({features}),
+s AS (SELECT avg(lifetime_value::DOUBLE) AS ms, stddev_samp(lifetime_value::DOUBLE) AS ss,
+             avg(total_service_calls::DOUBLE) AS mc, stddev_samp(total_service_calls::DOUBLE) AS sc FROM f),
+z AS (SELECT customer_id,
+        CASE WHEN ss > 0 THEN (lifetime_value::DOUBLE - ms) / ss ELSE 0.0 END AS z_spend,
+        CASE WHEN sc > 0 THEN (total_service_calls::DOUBLE - mc) / sc ELSE 0.0 END AS z_calls
+      FROM f CROSS JOIN s)
+SELECT customer_id, z_spend, z_calls, sqrt(z_spend * z_spend + z_calls * z_calls) AS anomaly_score
+FROM z"""
+    top = f"""
+WITH f AS ({features})
+SELECT CAST(row_number() OVER (ORDER BY lifetime_value DESC, customer_id) AS INTEGER) AS spend_rank,
+       customer_id, customer_name, lifetime_value
+FROM f ORDER BY lifetime_value DESC, customer_id LIMIT 100"""
+    violations = f"""
+WITH f AS ({features})
+SELECT customer_id, CASE
+    WHEN total_service_calls > 0 AND lifetime_value = 0 THEN 'calls_without_spend'
+    WHEN total_service_calls = 0 AND days_since_last_service < 9999 THEN 'recency_without_calls'
+    WHEN total_service_calls < 0 OR lifetime_value < 0 THEN 'negative_values' END AS reason
+FROM f
+WHERE (total_service_calls > 0 AND lifetime_value = 0)
+   OR (total_service_calls = 0 AND days_since_last_service < 9999)
+   OR total_service_calls < 0 OR lifetime_value < 0"""
+    return {"anomaly_scores": anomaly, "top_customers_by_spend": top,
+            "feature_consistency_violations": violations}
+
+
+CUSTOMER_SQL.update(_more_customer_sql())

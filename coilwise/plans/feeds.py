@@ -61,3 +61,28 @@ def sample_calls(calls: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     key = F.xxhash64(F.lit(seed), F.col("service_call_id"))
     return (cur.withColumn("_key", key).orderBy("_key", "service_call_id").limit(n)
             .drop("_key"))
+
+
+def _feeds_sql() -> dict[str, str]:
+    from coilwise.functions.sqltext import current_calls_sql
+
+    current = f"SELECT * FROM {current_calls_sql()} AS c"
+    columns = ("service_call_id, customer_id, technician_id, equipment_id, service_date, "
+               "service_type, status, duration_hours, labor_cost, parts_cost, total_cost, "
+               "estimated_hours, priority_score, required_skills, service_notes, job_complexity, "
+               "updated_at")
+    return {
+        "merge_call_changes": current,
+        "stream_call_changes": current,
+        "verify_merged_snapshot": f"SELECT {columns}, 'a_minus_b' AS which_diff "
+                                  "FROM service_calls WHERE FALSE",
+        "append_call_batch": f"""
+WITH cur AS ({current}),
+m AS (SELECT coalesce(max(service_call_id), 0) AS base FROM cur WHERE service_date < DATE '2024-12-01')
+SELECT base + row_number() OVER (ORDER BY service_date, service_call_id) AS new_service_call_id,
+       service_call_id AS source_call_id, service_date, customer_id
+FROM cur CROSS JOIN m WHERE service_date >= DATE '2024-12-01'""",
+    }
+
+
+FEEDS_SQL = _feeds_sql()

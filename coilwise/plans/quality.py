@@ -369,3 +369,9 @@ FROM a JOIN b ON a.month = b.month
 
 
 INVOICE_CALL_ROWCOUNT_BY_MONTH_SQL = _rowcount_sql()
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in (
+        "customers", "technicians", "service_calls", "customer_feedback", "invoices", "payments",
+        "subscriptions", "technician_locations", "equipment_types", "inventory", "weather_daily",
+        "economic_monthly"))
