@@ -241,3 +241,35 @@ LEFT JOIN e ON e.month = date_trunc('month', d.service_date)::DATE"""
 
 
 DEMAND_SQL = _demand_sql()
+
+
+def _series_sql() -> dict[str, str]:
+    from coilwise.functions.sqltext import current_calls_sql, service_type_sql
+
+    active = f"(SELECT *, {service_type_sql()} AS series FROM {current_calls_sql()} AS c " \
+             "WHERE lower(trim(status)) <> 'cancelled')"
+    series = f"""
+d AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 DAY)),
+s AS (SELECT DISTINCT series FROM {active} AS a),
+n AS (SELECT series, service_date AS day, count(*) AS calls FROM {active} AS a GROUP BY 1, 2),
+g AS (SELECT s.series, d.day, coalesce(n.calls, 0) AS calls FROM s CROSS JOIN d
+      LEFT JOIN n ON n.series = s.series AND n.day = d.day)"""
+    rolling = f"""
+WITH {series}
+SELECT series, day, calls,
+       avg(calls) OVER w AS trailing_avg, max(calls) OVER w AS trailing_max,
+       CAST(count(*) OVER w AS INTEGER) AS trailing_days
+FROM g WINDOW w AS (PARTITION BY series ORDER BY day ROWS BETWEEN 365 PRECEDING AND CURRENT ROW)"""
+    decompose = f"""
+WITH {series},
+t AS (SELECT series, day, calls AS value, dayofweek(day) AS phase,
+             CASE WHEN count(*) OVER w = 7 THEN avg(calls::DOUBLE) OVER w END AS trend
+      FROM g WINDOW w AS (PARTITION BY series ORDER BY day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)),
+p AS (SELECT series, phase, avg(value - trend) AS m FROM t WHERE trend IS NOT NULL GROUP BY 1, 2),
+q AS (SELECT series, phase, m - avg(m) OVER (PARTITION BY series) AS seasonal FROM p)
+SELECT t.series, t.day, t.value, t.trend, q.seasonal, t.value - t.trend - q.seasonal AS residual
+FROM t LEFT JOIN q ON q.series = t.series AND q.phase = t.phase"""
+    return {"rolling_demand_stats": rolling, "seasonal_decompose": decompose}
+
+
+DEMAND_SQL.update(_series_sql())

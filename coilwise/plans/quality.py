@@ -375,3 +375,38 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
         "customers", "technicians", "service_calls", "customer_feedback", "invoices", "payments",
         "subscriptions", "technician_locations", "equipment_types", "inventory", "weather_daily",
         "economic_monthly"))
+
+
+def _validation_sql() -> str:
+    from coilwise.functions.sqltext import current_calls_sql
+
+    cur = current_calls_sql()
+    ratings = " OR ".join(f"({c} < 1 OR {c} > 10)" for c in RATING_COLUMNS)
+    parts = {
+        "unknown_customer": ("service_calls", f"SELECT count(*) FROM {cur} AS c WHERE customer_id "
+                             "IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)"),
+        "unknown_technician": ("service_calls", f"SELECT count(*) FROM {cur} AS c WHERE technician_id "
+                               "IS NOT NULL AND technician_id NOT IN "
+                               "(SELECT technician_id FROM technicians)"),
+        "completed_without_cost": ("service_calls", f"SELECT count(*) FROM {cur} AS c WHERE "
+                                   "lower(trim(status)) = 'completed' AND total_cost IS NULL"),
+        "rating_out_of_range": ("customer_feedback", "SELECT count(*) FROM (SELECT DISTINCT * FROM "
+                                f"customer_feedback) WHERE {ratings}"),
+        "duplicate_invoice_id": ("invoices", "SELECT count(*) FROM invoices WHERE invoice_id IN "
+                                 "(SELECT invoice_id FROM invoices GROUP BY invoice_id "
+                                 "HAVING count(*) > 1)"),
+        "unknown_invoice": ("payments", "SELECT count(*) FROM payments WHERE invoice_id IS NOT NULL "
+                            "AND invoice_id NOT IN (SELECT invoice_id FROM invoices)"),
+        "paid_before_issue": ("payments", "SELECT count(*) FROM payments p JOIN (SELECT invoice_id, "
+                              "min(issue_date) AS d FROM invoices GROUP BY invoice_id) i "
+                              "ON i.invoice_id = p.invoice_id WHERE p.payment_date < i.d"),
+        "end_before_start": ("subscriptions", "SELECT count(*) FROM subscriptions "
+                             "WHERE end_date < start_date"),
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, '{table}' AS table_name, ({q}) AS failures, "
+        f"CASE WHEN ({q}) = 0 THEN 'pass' ELSE 'fail' END AS status"
+        for name, (table, q) in parts.items())
+
+
+VALIDATE_RAW_TABLES_SQL = _validation_sql()

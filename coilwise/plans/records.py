@@ -383,3 +383,52 @@ SELECT service_call_id, customer_id, technician_id, equipment_id, service_date,
        updated_at
 FROM service_calls
 """
+
+
+def _derivation_sql() -> dict[str, str]:
+    from coilwise.functions.sqltext import current_calls_sql, half_up_sql
+    from coilwise.plans.staging import STAGE_SERVICE_CALLS_SQL
+
+    bill = f"""
+WITH sc AS ({STAGE_SERVICE_CALLS_SQL}),
+p AS (SELECT service_call_id, customer_id, total_cost,
+             row_number() OVER (ORDER BY service_call_id) AS n
+      FROM sc WHERE service_call_id NOT IN (SELECT service_call_id FROM invoices)),
+s AS (SELECT *, {half_up_sql("CAST(total_cost * 100 AS BIGINT) * 12", "1", 2, 3, 10)} AS subtotal FROM p)
+SELECT service_call_id, customer_id, printf('INV-2025-%04d', n) AS invoice_number,
+       DATE '2025-01-01' AS issue_date, DATE '2025-01-31' AS due_date, subtotal,
+       CAST(0.08 AS DECIMAL(5,4)) AS tax_rate,
+       {half_up_sql("CAST(subtotal * 100 AS BIGINT) * 8", "1", 2, 4, 10)} AS tax_amount,
+       CAST(subtotal + {half_up_sql("CAST(subtotal * 100 AS BIGINT) * 8", "1", 2, 4, 10)}
+            AS DECIMAL(10,2)) AS total_amount,
+       'Pending' AS status
+FROM s"""
+    cost = f"""
+WITH c AS (SELECT * FROM {current_calls_sql()} AS c
+           WHERE lower(trim(status)) = 'completed' AND duration_hours IS NOT NULL),
+j AS (SELECT c.*, t.hourly_rate,
+             {half_up_sql("CAST(c.duration_hours * 100 AS BIGINT) * t.hourly_rate", "1", 2, 2, 10)}
+                 AS computed_labor_cost
+      FROM c JOIN technicians t ON t.technician_id = c.technician_id)
+SELECT service_call_id, technician_id, duration_hours, hourly_rate, computed_labor_cost, parts_cost,
+       CAST(computed_labor_cost + coalesce(parts_cost, 0) AS DECIMAL(10,2)) AS computed_total_cost,
+       labor_cost AS stored_labor_cost, total_cost AS stored_total_cost,
+       labor_cost IS DISTINCT FROM computed_labor_cost AS labor_differs
+FROM j"""
+    settle = f"""
+WITH i AS (SELECT invoice_id, invoice_number, status, total_amount,
+             CASE WHEN status = 'Paid' THEN CAST(total_amount AS DECIMAL(10,2))
+                  WHEN status = 'Pending'
+                  THEN {half_up_sql("CAST(total_amount * 100 AS BIGINT) * 5", "1", 2, 3, 10)}
+                  ELSE CAST(0 AS DECIMAL(10,2)) END AS expected_amount FROM invoices),
+p AS (SELECT invoice_id, sum(amount) AS paid FROM payments WHERE status = 'Completed'
+      GROUP BY invoice_id)
+SELECT i.invoice_id, invoice_number, status, total_amount, expected_amount,
+       {half_up_sql("CAST(expected_amount * 100 AS BIGINT) * 29", "1", 2, 5, 10)} AS expected_fee,
+       CAST(coalesce(paid, 0) AS DECIMAL(20,2)) AS paid_amount,
+       CAST(expected_amount - coalesce(paid, 0) AS DECIMAL(20,2)) AS outstanding
+FROM i LEFT JOIN p ON p.invoice_id = i.invoice_id"""
+    return {"bill_uninvoiced_calls": bill, "cost_calls": cost, "expected_settlements": settle}
+
+
+DERIVATION_SQL = _derivation_sql()

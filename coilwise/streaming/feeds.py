@@ -381,3 +381,39 @@ def stream_segment_refresh(spark: SparkSession, data_dir: str,
         *SEGMENT_COLUMNS)
     return base.join(newest.select("customer_id"), "customer_id", "left_anti") \
         .select(*SEGMENT_COLUMNS).unionByName(newest)
+
+
+# ---------------------------------------------------------------- reference SQL
+# What each stream's table holds once all input has arrived, stated over the
+# raw tables as views with the default parameters.
+
+_LATEST_PINGS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY technician_id
+    ORDER BY reported_at DESC, ping_id DESC) AS _p FROM technician_locations) WHERE _p = 1)"""
+
+
+def _streaming_sql() -> dict[str, str]:
+    from coilwise.functions.sqltext import current_calls_sql
+    from coilwise.plans.field import FIELD_SQL
+
+    ops = FIELD_SQL["operations_summary"].replace(
+        "FROM technicians)", f"FROM {_LATEST_PINGS} AS lp)")
+    return {
+        "stream_technician_positions": f"""
+SELECT technician_id, ping_id, reported_at, status, longitude, latitude FROM {_LATEST_PINGS} AS lp""",
+        "stream_daily_satisfaction": """
+SELECT feedback_date AS metric_date, avg(overall_satisfaction) AS metric_value, count(*) AS responses
+FROM (SELECT DISTINCT * FROM customer_feedback) WHERE overall_satisfaction IS NOT NULL
+GROUP BY feedback_date""",
+        "stream_live_kpis": f"""
+SELECT 'active_jobs' AS metric_name,
+       CAST(count(*) FILTER (WHERE service_date = DATE '2024-12-20'
+            AND lower(trim(status)) IN ('in progress', 'dispatched')) AS DOUBLE) AS metric_value
+FROM {current_calls_sql()} AS c
+UNION ALL
+SELECT 'technicians_busy_pct', 100.0 * count(*) FILTER (WHERE lower(trim(status)) = 'busy') / count(*)
+FROM {_LATEST_PINGS} AS lp""",
+        "stream_operations_summary": ops,
+    }
+
+
+STREAMING_SQL = _streaming_sql()
