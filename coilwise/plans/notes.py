@@ -311,3 +311,23 @@ def classify_notes(notes: DataFrame, seed: int = 7, holdout_fifth: int = 0,
     top = (test.groupBy("job_complexity").count().agg(F.max("count").alias("m")).first()["m"] or 0)
     base = top / stats["n"] if stats["n"] else math.nan
     return out, float(stats["acc"] or 0.0), float(base)
+
+
+NOTE_SENTIMENT_SQL = """
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY service_call_id
+             ORDER BY updated_at DESC) AS _p FROM service_calls) WHERE _p = 1),
+n AS (SELECT service_call_id, regexp_extract_all(lower(service_notes), '\\pL+') AS toks FROM c
+      WHERE lower(trim(status)) = 'completed' AND service_notes IS NOT NULL
+        AND trim(service_notes) <> ''),
+h AS (SELECT service_call_id,
+        len(list_filter(toks, lambda x: x IN ('pleased', 'thankful', 'happy', 'great', 'friendly',
+                                         'clean'))) AS positive_hits,
+        len(list_filter(toks, lambda x: x IN ('upset', 'frustrated', 'overpriced', 'unhappy', 'angry',
+                                         'late'))) AS negative_hits
+      FROM n)
+SELECT service_call_id, positive_hits, negative_hits,
+       CASE WHEN positive_hits + negative_hits > 0
+            THEN (positive_hits - negative_hits)::DOUBLE / (positive_hits + negative_hits) END
+           AS sentiment_score
+FROM h
+"""
