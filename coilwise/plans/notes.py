@@ -331,3 +331,45 @@ SELECT service_call_id, positive_hits, negative_hits,
            AS sentiment_score
 FROM h
 """
+
+_NOTES_SQL = """(SELECT service_call_id, service_date, service_notes AS note FROM (
+    SELECT *, row_number() OVER (PARTITION BY service_call_id ORDER BY updated_at DESC) AS _p
+    FROM service_calls) WHERE _p = 1 AND lower(trim(status)) = 'completed'
+    AND service_notes IS NOT NULL AND trim(service_notes) <> '')"""
+
+
+def _sql_list(terms) -> str:
+    return "[" + ", ".join(f"'{t}'" for t in terms) + "]"
+
+
+SIMILAR_NOTES_SQL = f"""
+WITH n AS {_NOTES_SQL},
+t AS (SELECT service_call_id, unnest(regexp_extract_all(lower(note), '\\pL+')) AS tok FROM n),
+c AS (SELECT service_call_id, tok, count(*) AS cnt FROM t GROUP BY 1, 2),
+norms AS (SELECT service_call_id, sqrt(sum(cnt * cnt)) AS norm FROM c GROUP BY 1),
+q AS (SELECT c.* FROM c JOIN n ON n.service_call_id = c.service_call_id
+      WHERE n.service_date = DATE '2024-12-20'),
+d AS (SELECT q.service_call_id AS query_call_id, c.service_call_id AS match_call_id,
+             sum(q.cnt * c.cnt) AS dot
+      FROM q JOIN c ON c.tok = q.tok AND c.service_call_id <> q.service_call_id GROUP BY 1, 2),
+s AS (SELECT query_call_id, match_call_id, dot / (a.norm * b.norm) AS similarity
+      FROM d JOIN norms a ON a.service_call_id = d.query_call_id
+      JOIN norms b ON b.service_call_id = d.match_call_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_call_id
+                                   ORDER BY similarity DESC, match_call_id) AS rank
+      FROM s WHERE similarity > 0.8)
+SELECT query_call_id, match_call_id, similarity, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
+"""
+
+EXTRACT_NOTE_FIELDS_SQL = f"""
+WITH n AS (SELECT service_call_id, regexp_replace(lower(note), '\\s+', ' ', 'g') AS txt
+           FROM {_NOTES_SQL}),
+i AS (SELECT service_call_id, arg_min(term, (strpos(txt, term), -length(term))) AS primary_issue
+      FROM (SELECT service_call_id, txt, unnest({_sql_list(ISSUE_TERMS)}) AS term FROM n)
+      WHERE strpos(txt, term) > 0 GROUP BY service_call_id)
+SELECT n.service_call_id, i.primary_issue,
+       list_filter({_sql_list(PART_TERMS)}, lambda x: strpos(n.txt, x) > 0) AS parts_mentioned,
+       len(list_filter({_sql_list(SAFETY_TERMS)}, lambda x: strpos(n.txt, x) > 0)) > 0
+           AS safety_concern
+FROM n LEFT JOIN i ON i.service_call_id = n.service_call_id
+"""

@@ -432,3 +432,22 @@ FROM i LEFT JOIN p ON p.invoice_id = i.invoice_id"""
 
 
 DERIVATION_SQL = _derivation_sql()
+
+
+JOB_RECORDS_SQL = """
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY service_call_id
+             ORDER BY updated_at DESC) AS _p FROM service_calls) WHERE _p = 1
+           AND lower(trim(status)) = 'completed'),
+n AS (SELECT *, row_number() OVER (ORDER BY service_date, service_call_id) AS k FROM c)
+SELECT 'appointment' AS record_type, service_call_id, customer_id, technician_id, service_date,
+       printf('APT-%08d', k) AS record_number, 'Completed' AS record_status FROM n
+UNION ALL
+SELECT 'work_order', service_call_id, customer_id, technician_id, service_date,
+       printf('WO-%d-%04d', year(service_date), k),
+       CASE WHEN priority_score >= 8 THEN 'Urgent' ELSE 'Closed' END FROM n
+UNION ALL
+SELECT 'incident', service_call_id, customer_id, technician_id, service_date,
+       printf('INC-%06d', k), 'Resolved'
+FROM (SELECT * FROM n WHERE lower(trim(service_type)) = 'emergency'
+      ORDER BY service_date, service_call_id LIMIT 100)
+"""
