@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,13 +80,44 @@ def read_log(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
+COMPACT_EVERY = 10
+
+
+def _latest_compaction(spark: SparkSession, table: str) -> int | None:
+    """Batch id of the newest compacted snapshot, read from its folder names only."""
+    compact = read_log(spark, f"{table}_compact")
+    if compact is None:
+        return None
+    marks = [int(m.group(1)) for f in compact.inputFiles()
+             for m in [re.search(r"upto=(\d+)", f)] if m]
+    return max(marks) if marks else None
+
+
 def resolve_latest(spark: SparkSession, table: str, keys: Sequence[str],
                    order: Sequence[Column]) -> DataFrame | None:
-    """Newest version of each key across all batches of a log table."""
+    """Newest version of each key: the newest compacted snapshot of the log plus
+    the batches written after it."""
     log = read_log(spark, table)
     if log is None:
         return None
-    return latest_per_key(log.drop("batch_id"), keys, order)
+    upto = _latest_compaction(spark, table)
+    if upto is None:
+        return latest_per_key(log.drop("batch_id"), keys, order)
+    base = spark.read.parquet(f"{table}_compact/upto={upto}")
+    recent = log.filter(F.col("batch_id") > upto).drop("batch_id")
+    return latest_per_key(base.unionByName(recent), keys, order)
+
+
+def compact_log(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[Column],
+                batch_id: int, every: int | None = None) -> None:
+    """Every ``every`` batches, store the resolved state as a snapshot up to this batch,
+    so readers no longer replay the older batches. A retry rewrites the same snapshot."""
+    every = every or COMPACT_EVERY
+    if batch_id % every != every - 1:
+        return
+    current = resolve_latest(spark, table, keys, order)
+    if current is not None:
+        current.write.mode("overwrite").parquet(f"{table}_compact/upto={batch_id}")
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -109,6 +141,7 @@ def keep_latest(spark: SparkSession, stream: DataFrame, root: str, keys: Sequenc
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_per_key(batch, keys, order), table, batch_id)
+        compact_log(spark, table, keys, order, batch_id)
 
     run_until_caught_up(stream, handle, f"{root}/checkpoint")
     resolved = resolve_latest(spark, table, keys, order)
@@ -235,6 +268,7 @@ def stream_live_kpis(spark: SparkSession, data_dir: str, day: dt.date | str = dt
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_per_key(batch, EVENT_KEYS, event_order()), state, batch_id)
+        compact_log(spark, state, EVENT_KEYS, event_order(), batch_id)
         current = resolve_latest(spark, state, EVENT_KEYS, event_order())
         calls = current.filter(F.col("kind") == "call")
         pings = current.filter(F.col("kind") == "ping")
@@ -287,6 +321,7 @@ def stream_operations_summary(spark: SparkSession, data_dir: str,
             touched = touched.unionByName(replaced)
         days = touched.select("service_date").distinct()
         write_batch(newest, state, batch_id)
+        compact_log(spark, state, EVENT_KEYS, event_order(), batch_id)
         current = resolve_latest(spark, state, EVENT_KEYS, event_order())
         calls = current.filter(F.col("kind") == "call").join(F.broadcast(days), "service_date",
                                                               "left_semi")

@@ -97,3 +97,14 @@ def test_live_kpis_final_snapshot(spark, sf001):
                         & F.lower(F.trim("status")).isin("in progress", "dispatched")).count()
     assert got["active_jobs"] == active
     assert 0.0 <= got["technicians_busy_pct"] <= 100.0
+
+
+def test_compacted_log_resolves_the_same(spark, sf001, monkeypatch):
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+    feed = _feed_dir(spark, sf001, ["service_calls"], 5)
+    wh = tempfile.mkdtemp(prefix="coilwise-wh-")
+    got = feeds.stream_call_changes(spark, feed, warehouse=wh, max_files=1)
+    assert_same_rows(rows_of(got), rows_of(jobs.current_service_calls(spark, sf001)))
+    root = feeds.stream_root(spark, "call_changes",
+                             feeds.source_path(feed, "service_calls"), wh)
+    assert feeds._latest_compaction(spark, f"{root}/table") == 3
