@@ -1,6 +1,6 @@
-"""Small text helpers for the reference SQL kept beside the jobs.
+"""Small text helpers for the SQL statements kept beside the jobs.
 
-The reference SQL states, in plain DuckDB SQL, what several jobs return; the
+The SQL statements state, in plain DuckDB SQL, what several jobs return; the
 tests run it over the same tables and compare. Exact half-up rounding is
 spelled out in integer arithmetic so both sides round identically.
 """

@@ -342,7 +342,7 @@ def top_customers_by_spend(features: DataFrame, k: int = 100) -> DataFrame:
                       "customer_id", "customer_name", "lifetime_value")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # Plain SQL of the customer metrics with the default as_of, 2025-01-01.
 
 def _customer_sql() -> dict[str, str]:

@@ -284,7 +284,7 @@ def quality_report(tables: dict[str, DataFrame], tests: list[Test] | None = None
         "test_name", "model", "column_name", "test_type", "severity", "failures", "status")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # Plain SQL statements of the checks over the raw tables as views; the tests
 # compare the jobs with them.
 

@@ -178,7 +178,7 @@ def blank_to_null_strings(calls: DataFrame) -> DataFrame:
     return blank_strings_to_null(calls)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 CONTRACT_TERMS_SQL = """
 WITH s AS (

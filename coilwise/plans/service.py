@@ -237,7 +237,7 @@ def build_scorecard(technicians: DataFrame, calls: DataFrame, feedback: DataFram
     return technician_scorecard(stage_technicians(technicians, as_of), perf)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 def _service_performance_sql() -> str:
     from coilwise.plans.staging import STAGE_FEEDBACK_SQL, STAGE_SERVICE_CALLS_SQL

@@ -125,7 +125,7 @@ def stage_feedback(feedback: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # Plain SQL statements of the staged tables, over the raw tables as views; the
 # tests compare the jobs with them.
 

@@ -418,7 +418,7 @@ def stream_segment_refresh(spark: SparkSession, data_dir: str,
         .select(*SEGMENT_COLUMNS).unionByName(newest)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # What each stream's table holds once all input has arrived, stated over the
 # raw tables as views with the default parameters.
 

@@ -1,4 +1,4 @@
-"""Segment analysis and advice against their reference SQL."""
+"""Segment analysis and advice against their SQL statements."""
 
 from __future__ import annotations
 

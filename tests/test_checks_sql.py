@@ -1,4 +1,4 @@
-"""Data-check and record jobs against their reference SQL at sf0.01."""
+"""Data-check and record jobs against their SQL statements at sf0.01."""
 
 from __future__ import annotations
 

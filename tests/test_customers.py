@@ -1,4 +1,4 @@
-"""Customer metrics, features and personas against their reference SQL."""
+"""Customer metrics, features and personas against their SQL statements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Segments, customer statistics, snapshots and dashboards against reference SQL."""
+"""Segments, customer statistics, snapshots and dashboards against SQL statements."""
 
 from __future__ import annotations
 

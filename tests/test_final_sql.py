@@ -1,4 +1,4 @@
-"""Streams, series, derivations and raw validation against reference SQL."""
+"""Streams, series, derivations and raw validation against SQL statements."""
 
 from __future__ import annotations
 

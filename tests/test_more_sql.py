@@ -1,4 +1,4 @@
-"""More jobs against their reference SQL, at sf0.01 and on the odd-rows tables."""
+"""More jobs against their SQL statements, at sf0.01 and on the odd-rows tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Note search, note fields and job records against reference SQL."""
+"""Note search, note fields and job records against SQL statements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Staging and the technician scorecard against their reference SQL."""
+"""Staging and the technician scorecard against their SQL statements."""
 
 from __future__ import annotations
 
