@@ -108,3 +108,10 @@ def test_compacted_log_resolves_the_same(spark, sf001, monkeypatch):
     root = feeds.stream_root(spark, "call_changes",
                              feeds.source_path(feed, "service_calls"), wh)
     assert feeds._latest_compaction(spark, f"{root}/table") == 3
+
+
+def test_segment_refresh_over_the_same_calls_matches_the_full_build(spark, sf001):
+    wh = tempfile.mkdtemp(prefix="coilwise-wh-")
+    refreshed = feeds.stream_segment_refresh(spark, sf001, warehouse=wh)
+    full = jobs.customer_segments(spark, sf001, warehouse=tempfile.mkdtemp(prefix="coilwise-wh-"))
+    assert_same_rows(rows_of(refreshed), rows_of(full))
