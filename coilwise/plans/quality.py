@@ -135,12 +135,20 @@ def raw_validation_checks(t) -> dict[str, tuple[str, DataFrame]]:
 
 @dataclass
 class Test:
+    """One declared data test: what it checks, on which table, and how it is judged.
+
+    ``where`` limits the rows the test looks at; ``warn_after`` and
+    ``error_after`` override the report's failure thresholds for this test.
+    """
     name: str
     model: str
     kind: str
     column: str | None = None
     params: dict = field(default_factory=dict)
     severity: str = "error"
+    where: str | None = None
+    warn_after: int | None = None
+    error_after: int | None = None
 
 
 def _column_tests(model: str, column: str, *specs) -> list[Test]:
@@ -234,6 +242,8 @@ def _row_violation(test: Test) -> Column | None:
 
 
 def _set_failures(test: Test, table: DataFrame) -> DataFrame:
+    if test.where:
+        table = table.filter(F.expr(test.where))
     if test.kind == "unique":
         v = checks.check_unique(table, test.column)
     elif test.kind == "features_consistency":
@@ -261,7 +271,8 @@ def quality_report(tables: dict[str, DataFrame], tests: list[Test] | None = None
     for model, table in tables.items():
         own = [t for t in tests if t.model == model]
         row_tests = [(t, _row_violation(t)) for t in own]
-        row_level = [(t, v) for t, v in row_tests if v is not None]
+        row_level = [(t, v if not t.where else F.expr(t.where) & v)
+                     for t, v in row_tests if v is not None]
         if row_level:
             folded = table.agg(*[
                 F.count(F.when(v, F.lit(1))).cast("long").alias(f"t{i}")
@@ -275,11 +286,14 @@ def quality_report(tables: dict[str, DataFrame], tests: list[Test] | None = None
                 parts.append(_set_failures(t, table))
     failures = reduce(DataFrame.unionByName, parts)
     meta = failures.sparkSession.createDataFrame(
-        [(t.name, t.model, t.column, t.kind, t.severity) for t in tests],
-        "test_name string, model string, column_name string, test_type string, severity string")
+        [(t.name, t.model, t.column, t.kind, t.severity,
+          warn_after if t.warn_after is None else t.warn_after,
+          error_after if t.error_after is None else t.error_after) for t in tests],
+        "test_name string, model string, column_name string, test_type string, severity string, "
+        "_warn bigint, _error bigint")
     report = meta.join(failures, "test_name")
-    status = (F.when((F.col("severity") == "error") & (F.col("failures") > error_after), "error")
-              .when(F.col("failures") > warn_after, "warn").otherwise("pass"))
+    status = (F.when((F.col("severity") == "error") & (F.col("failures") > F.col("_error")), "error")
+              .when(F.col("failures") > F.col("_warn"), "warn").otherwise("pass"))
     return report.withColumn("status", status).select(
         "test_name", "model", "column_name", "test_type", "severity", "failures", "status")
 

@@ -101,3 +101,21 @@ def test_quality_report_flags_a_planted_fault(spark, sf001, scratch_dir):
     hit = report["accepted_values_customer_features_customer_type"]
     assert hit["failures"] == 1 and hit["status"] == "error"
     assert demand.date_spine(spark, "2024-01-01", "2024-01-04").count() == 3
+
+
+def test_report_thresholds_and_row_filters(spark):
+    feats = spark.createDataFrame([(1, "residential", 5), (2, "shop", 0), (3, "shop", 7)],
+                                  "customer_id long, customer_type string, total_service_calls long")
+    tests = [
+        quality.Test("types", "f", "accepted_values", "customer_type",
+                     {"values": ["residential", "commercial"]}),
+        quality.Test("types_active", "f", "accepted_values", "customer_type",
+                     {"values": ["residential", "commercial"]}, where="total_service_calls > 0"),
+        quality.Test("types_tolerant", "f", "accepted_values", "customer_type",
+                     {"values": ["residential", "commercial"]}, error_after=5),
+        quality.Test("ids", "f", "unique", "customer_id"),
+    ]
+    got = {r["test_name"]: (r["failures"], r["status"]) for r in
+           quality.quality_report({"f": feats}, tests).collect()}
+    assert got == {"types": (2, "error"), "types_active": (1, "error"),
+                   "types_tolerant": (2, "warn"), "ids": (0, "pass")}
