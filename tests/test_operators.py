@@ -119,6 +119,10 @@ def test_checks_catch_planted_faults(spark):
                                  "d string").select(F.to_date("d").alias("d"))
     gaps = sorted(r["gap_days"] for r in checks.check_sequential_days(days, "d").collect())
     assert gaps == [0, 3]
+    grouped = days.withColumn("g", F.when(F.col("d") > F.lit("2024-01-02").cast("date"), 2)
+                              .otherwise(1))
+    assert sorted(r["gap_days"] for r in
+                  checks.check_sequential_days(grouped, "d", group_by=["g"]).collect()) == [0]
     other = df.filter(F.col("id") != 3)
     diff = checks.check_table_equality(df, other).collect()
     assert [r["which_diff"] for r in diff] == ["a_minus_b"]
