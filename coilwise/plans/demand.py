@@ -168,6 +168,23 @@ def training_frame(calls: DataFrame, weather: DataFrame,
                           "day_of_week": F.dayofweek("day"), "month": F.month("day")}))
 
 
+def demand_trend(calls: DataFrame, weather: DataFrame,
+                 as_of: dt.date | str = DEFAULT_AS_OF, days: int = 366) -> DataFrame:
+    """Straight-line trend of daily calls per series over the training days.
+
+    A grouped least-squares aggregate (``regr_slope``, ``regr_intercept``) of
+    calls on the day number, counted from the first training day; it runs as a
+    partially combined aggregation with no Python.
+    """
+    training = training_frame(calls, weather, as_of, days)
+    x = F.datediff("day", F.date_sub(date_lit(as_of), days)).cast("double")
+    y = F.col("actual").cast("double")
+    return training.groupBy("series").agg(
+        F.regr_slope(y, x).alias("calls_per_day_trend"),
+        F.regr_intercept(y, x).alias("trend_intercept"),
+        F.count(F.lit(1)).alias("training_days"))
+
+
 def fit_demand_models(training: DataFrame) -> DataFrame:
     """One coefficient array per series."""
     return training.groupBy("series").applyInPandas(

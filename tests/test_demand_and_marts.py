@@ -119,3 +119,16 @@ def test_report_thresholds_and_row_filters(spark):
            quality.quality_report({"f": feats}, tests).collect()}
     assert got == {"types": (2, "error"), "types_active": (1, "error"),
                    "types_tolerant": (2, "warn"), "ids": (0, "pass")}
+
+
+def test_demand_trend_matches_polyfit(spark, sf01):
+    from coilwise.sources.tables import Tables
+
+    t = Tables(spark, sf01)
+    trend = demand.demand_trend(t.service_calls, t.weather_daily).toPandas().set_index("series")
+    fitted = jobs.forecast_demand(spark, sf01).toPandas()
+    for series, g in fitted.groupby("series"):
+        x = (pd.to_datetime(g["day"]) - pd.Timestamp("2024-01-01")).dt.days.to_numpy(float)
+        slope, intercept = np.polyfit(x, g["actual"].to_numpy(float), 1)
+        assert np.isclose(trend.loc[series, "calls_per_day_trend"], slope)
+        assert np.isclose(trend.loc[series, "trend_intercept"], intercept)
