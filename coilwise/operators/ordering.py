@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,10 +43,17 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     spark = df.sparkSession
     checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("__grn_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    # Range partitioning samples its input before the checkpoint reads it; keeping
+    # the input for just these two passes computes it once. It is released as
+    # soon as the checkpoint is written.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (kept.repartitionByRange(parts, *order)
+                  .sortWithinPartitions(*order)
+                  .withColumn("__grn_mid", F.monotonically_increasing_id())
+                  .checkpoint(eager=True))
+    finally:
+        kept.unpersist()
     ranged = (ranged.withColumn("__grn_part", F.shiftright("__grn_mid", _POSITION_BITS))
               .withColumn("__grn_pos", F.col("__grn_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
     sizes = ranged.groupBy("__grn_part").agg(F.count(F.lit(1)).alias("__grn_size"))
