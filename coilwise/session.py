@@ -12,10 +12,34 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+SHUFFLE_BYTES_PER_PARTITION = 128 << 20
+
+
+def recommended_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings sized for an input volume and a cluster's total cores.
+
+    Shuffle partitions aim at about 128 MB each and at least two waves of
+    tasks; input splits stay at 256 MB so wide Parquet scans need few tasks.
+    Adaptive execution then coalesces small partitions and splits skewed ones.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // SHUFFLE_BYTES_PER_PARTITION))
+    return {**RECOMMENDED_CONF,
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.files.maxPartitionBytes": str(256 << 20)}
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply runtime SQL settings to a session (cluster-level ones need a restart)."""
+    for key, value in settings.items():
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage.

@@ -119,3 +119,13 @@ def test_catalog_helpers(spark):
     assert generic.except_rows(a, a).count() == 0
     assert generic.sample_rows(a.unionByName(a.withColumn("id", F.lit(9).cast("long"))), 1,
                                "id").count() == 1
+
+
+def test_recommended_settings_scale_with_input():
+    from coilwise.session import recommended_settings
+
+    small = recommended_settings(10 << 20, 8)
+    big = recommended_settings(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
