@@ -424,3 +424,70 @@ def _validation_sql() -> str:
 
 
 VALIDATE_RAW_TABLES_SQL = _validation_sql()
+
+
+def _sql_literal(v) -> str:
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, str):
+        return "'" + v.replace("'", "''") + "'"
+    return repr(v)
+
+
+def _violation_sql(t: Test) -> str | None:
+    c, p = t.column, t.params
+    if t.kind == "not_null":
+        return f"{c} IS NULL"
+    if t.kind == "accepted_values":
+        return f"{c} IS NOT NULL AND {c} NOT IN ({', '.join(_sql_literal(v) for v in p['values'])})"
+    if t.kind == "accepted_range":
+        parts = []
+        if p.get("min") is not None:
+            parts.append(f"{c} < {p['min']}")
+        if p.get("max") is not None:
+            parts.append(f"{c} > {p['max']}")
+        return f"{c} IS NOT NULL AND ({' OR '.join(parts)})"
+    if t.kind == "expression":
+        return f"NOT coalesce({p['expression']}, TRUE)"
+    return None
+
+
+def _quality_report_sql() -> str:
+    from coilwise.plans.customers import CUSTOMER_SQL
+    from coilwise.plans.segments import SEGMENTS_SQL
+
+    tables = {"customer_features": CUSTOMER_SQL["customer_features"],
+              "customer_segments": SEGMENTS_SQL["customer_segments"],
+              "segment_analysis": SEGMENTS_SQL["segment_analysis"]}
+    aliases = {"customer_features": "tf", "customer_segments": "ts", "segment_analysis": "ta"}
+    counts = []
+    for t in declared_suite():
+        src = aliases[t.model]
+        v = _violation_sql(t)
+        if v is not None:
+            q = f"SELECT count(*) FROM {src} WHERE {v}"
+        elif t.kind == "unique":
+            q = (f"SELECT count(*) FROM (SELECT {t.column} FROM {src} WHERE {t.column} IS NOT NULL "
+                 f"GROUP BY {t.column} HAVING count(*) > 1)")
+        elif t.kind == "features_consistency":
+            q = (f"SELECT count(*) FROM {src} WHERE (total_service_calls > 0 AND lifetime_value = 0)"
+                 " OR (total_service_calls = 0 AND days_since_last_service < 9999)"
+                 " OR total_service_calls < 0 OR lifetime_value < 0")
+        elif t.kind == "segment_integrity":
+            q = (f"SELECT count(*) FROM (SELECT customer_id FROM {src} GROUP BY customer_id "
+                 "HAVING count(*) > 1)")
+        else:
+            q = (f"SELECT count(*) FROM {src} WHERE segment_name = 'Champions' AND "
+                 "(lifetime_value < 1000 OR avg_satisfaction < 7 OR total_service_calls < 2)")
+        column = "NULL" if t.column is None else _sql_literal(t.column)
+        counts.append(
+            f"SELECT {_sql_literal(t.name)} AS test_name, {_sql_literal(t.model)} AS model, "
+            f"{column} AS column_name, {_sql_literal(t.kind)} AS test_type, "
+            f"{_sql_literal(t.severity)} AS severity, ({q}) AS failures")
+    with_tables = ", ".join(f"{aliases[m]} AS ({sql})" for m, sql in tables.items())
+    return (f"WITH {with_tables}, r AS ({' UNION ALL '.join(counts)}) "
+            "SELECT *, CASE WHEN severity = 'error' AND failures > 0 THEN 'error' "
+            "WHEN failures > 0 THEN 'warn' ELSE 'pass' END AS status FROM r")
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()

@@ -19,3 +19,12 @@ def test_matches_sql(spark, request, folder, name):
     df = fn(spark, data, warehouse=tempfile.mkdtemp(prefix="coilwise-wh-")) \
         if name == "segment_analysis" else fn(spark, data)
     assert_same_rows(rows_of(df), duck(data, segments.SEGMENTS_SQL[name]))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_quality_report_matches_sql(spark, request, folder):
+    from coilwise.plans import quality
+
+    data = request.getfixturevalue(folder)
+    df = jobs.quality_report(spark, data, warehouse=tempfile.mkdtemp(prefix="coilwise-wh-"))
+    assert_same_rows(rows_of(df), duck(data, quality.QUALITY_REPORT_SQL))
