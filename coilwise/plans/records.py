@@ -451,3 +451,16 @@ SELECT 'incident', service_call_id, customer_id, technician_id, service_date,
 FROM (SELECT * FROM n WHERE lower(trim(service_type)) = 'emergency'
       ORDER BY service_date, service_call_id LIMIT 100)
 """
+
+
+PRICE_QUOTES_SQL = """
+WITH k AS (SELECT coalesce(sum(cheapest), 0)::DOUBLE AS parts_cost FROM (
+             SELECT part_category, min(unit_cost) AS cheapest FROM inventory
+             WHERE part_category IN ('Filter', 'Capacitor', 'Contactor', 'Thermostat')
+             GROUP BY part_category))
+SELECT equipment_id, brand, model, equipment_type, CAST(600.0 AS DECIMAL(10,2)) AS labor_cost,
+       CAST(round(btu_rating * 0.05, 2) AS DECIMAL(10,2)) AS equipment_cost,
+       CAST(round(parts_cost, 2) AS DECIMAL(10,2)) AS parts_cost,
+       CAST(round((600.0 + btu_rating * 0.05 + parts_cost) * 1.2, 2) AS DECIMAL(12,2)) AS quote_amount
+FROM equipment_types CROSS JOIN k
+"""

@@ -80,9 +80,10 @@ def outreach_queue(patterns: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) ->
     return risky.select(
         "equipment_id", "issue", "equipment_risk_level", F.lit("Medium").alias("priority"),
         F.date_add(date_lit(as_of), 7).alias("due_date"),
-        F.format_string("Owners of equipment model %d see %s visits about every %.0f days; "
+        F.format_string("Owners of equipment model %d see %s visits about every %d days; "
                         "offer a maintenance check before %s.",
-                        F.col("equipment_id"), F.lower("issue"), F.col("avg_days_between_issues"),
+                        F.col("equipment_id"), F.lower("issue"),
+                        F.round("avg_days_between_issues").cast("long"),
                         F.col("predicted_next_issue_date").cast("string")).alias("message"))
 
 
@@ -160,3 +161,30 @@ FROM o"""
 
 
 RELIABILITY_SQL = _reliability_sql()
+
+
+def _messages_sql() -> dict[str, str]:
+    patterns = RELIABILITY_SQL["issue_patterns"]
+    return {
+        "maintenance_alerts": f"""
+WITH p AS ({patterns})
+SELECT equipment_id, issue, predicted_next_issue_date,
+       CAST(predicted_next_issue_date - DATE '2025-01-01' AS INTEGER) AS days_until_due,
+       printf('Preventive maintenance advised for equipment model %d: %s expected on %s',
+              equipment_id, lower(issue), strftime(predicted_next_issue_date, '%Y-%m-%d'))
+           AS alert_message
+FROM p WHERE equipment_risk_level = 'High Risk'
+  AND predicted_next_issue_date <= DATE '2025-01-31'""",
+        "outreach_queue": f"""
+WITH p AS ({patterns})
+SELECT equipment_id, issue, equipment_risk_level, 'Medium' AS priority,
+       DATE '2025-01-08' AS due_date,
+       printf('Owners of equipment model %d see %s visits about every %d days; '
+              || 'offer a maintenance check before %s.', equipment_id, lower(issue),
+              CAST(round(avg_days_between_issues) AS BIGINT),
+              strftime(predicted_next_issue_date, '%Y-%m-%d')) AS message
+FROM p WHERE equipment_risk_level IN ('High Risk', 'Medium Risk')""",
+    }
+
+
+RELIABILITY_SQL.update(_messages_sql())

@@ -18,3 +18,13 @@ CASES = {"similar_notes": notes.SIMILAR_NOTES_SQL,
 def test_matches_sql(spark, request, folder, name):
     data = request.getfixturevalue(folder)
     assert_same_rows(rows_of(getattr(jobs, name)(spark, data)), duck(data, CASES[name]))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+@pytest.mark.parametrize("name", ["maintenance_alerts", "outreach_queue", "price_quotes"])
+def test_messages_and_quotes_match_sql(spark, request, folder, name):
+    from coilwise.plans import reliability
+
+    sql = records.PRICE_QUOTES_SQL if name == "price_quotes" else reliability.RELIABILITY_SQL[name]
+    data = request.getfixturevalue(folder)
+    assert_same_rows(rows_of(getattr(jobs, name)(spark, data)), duck(data, sql))
