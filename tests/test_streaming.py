@@ -115,3 +115,11 @@ def test_segment_refresh_over_the_same_calls_matches_the_full_build(spark, sf001
     refreshed = feeds.stream_segment_refresh(spark, sf001, warehouse=wh)
     full = jobs.customer_segments(spark, sf001, warehouse=tempfile.mkdtemp(prefix="coilwise-wh-"))
     assert_same_rows(rows_of(refreshed), rows_of(full))
+
+
+def test_segment_refresh_matches_the_segment_sql(spark, sf01):
+    from coilwise.plans import segments
+    from tests.conftest import duck
+
+    got = feeds.stream_segment_refresh(spark, sf01, warehouse=tempfile.mkdtemp(prefix="coilwise-wh-"))
+    assert_same_rows(rows_of(got), duck(sf01, segments.SEGMENTS_SQL["customer_segments"]))
