@@ -108,6 +108,34 @@ def resolve_latest(spark: SparkSession, table: str, keys: Sequence[str],
     return latest_per_key(base.unionByName(recent), keys, order)
 
 
+def resolve_keys(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[Column],
+                 wanted: DataFrame) -> DataFrame | None:
+    """Newest version of only the keys listed in ``wanted``: a filtered scan of the
+    log and a shuffle of just those keys, instead of resolving the whole state."""
+    log = read_log(spark, table)
+    if log is None:
+        return None
+    upto = _latest_compaction(spark, table)
+    rows = log if upto is None else spark.read.parquet(f"{table}_compact/upto={upto}").unionByName(
+        log.filter(F.col("batch_id") > upto).drop("batch_id"), allowMissingColumns=True)
+    rows = rows.drop("batch_id") if "batch_id" in rows.columns else rows
+    return latest_per_key(rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi"),
+                          keys, order)
+
+
+def _versions_on_days(spark: SparkSession, table: str, days: DataFrame) -> DataFrame | None:
+    """Keys of calls with any logged version dated on one of ``days``."""
+    log = read_log(spark, table)
+    if log is None:
+        return None
+    upto = _latest_compaction(spark, table)
+    rows = log.drop("batch_id")
+    if upto is not None:
+        rows = rows.unionByName(spark.read.parquet(f"{table}_compact/upto={upto}"))
+    calls = rows.filter(F.col("kind") == "call").join(F.broadcast(days), "service_date", "left_semi")
+    return calls.select(*EVENT_KEYS).distinct()
+
+
 def compact_log(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[Column],
                 batch_id: int, every: int | None = None) -> None:
     """Every ``every`` batches, store the resolved state as a snapshot up to this batch,
@@ -266,12 +294,17 @@ def stream_live_kpis(spark: SparkSession, data_dir: str, day: dt.date | str = dt
     events = _call_events(read_feed(spark, calls_src, "service_calls", max_files)).unionByName(
         _ping_events(read_feed(spark, pings_src, "technician_locations", max_files)))
 
+    the_day = spark.createDataFrame([(dt.date.fromisoformat(str(day)),)], "service_date date")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_per_key(batch, EVENT_KEYS, event_order()), state, batch_id)
         compact_log(spark, state, EVENT_KEYS, event_order(), batch_id)
-        current = resolve_latest(spark, state, EVENT_KEYS, event_order())
-        calls = current.filter(F.col("kind") == "call")
-        pings = current.filter(F.col("kind") == "ping")
+        # Only calls with some version on the day can be active on it; pings are
+        # one row per technician, a bounded state.
+        on_day = _versions_on_days(spark, state, the_day)
+        calls = resolve_keys(spark, state, EVENT_KEYS, event_order(), on_day)
+        pings = resolve_keys(spark, state, EVENT_KEYS, event_order(),
+                             read_log(spark, state).filter(F.col("kind") == "ping"))
         active = calls.agg(F.count(F.when(
             (F.col("service_date") == date_lit(day))
             & (same_label("status", "In Progress") | same_label("status", "Dispatched")), 1))
@@ -313,18 +346,20 @@ def stream_operations_summary(spark: SparkSession, data_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch, EVENT_KEYS, event_order())
-        previous = resolve_latest(spark, state, EVENT_KEYS, event_order())
-        touched = newest.filter(F.col("kind") == "call").select("key", "service_date")
+        new_calls = newest.filter(F.col("kind") == "call")
+        # The versions these calls had before this batch: only the batch's keys are resolved.
+        previous = resolve_keys(spark, state, EVENT_KEYS, event_order(), new_calls)
+        touched = new_calls.select("service_date")
         if previous is not None:
-            replaced = (previous.filter(F.col("kind") == "call").select("key", "service_date")
-                        .join(touched.select("key"), "key", "left_semi"))
-            touched = touched.unionByName(replaced)
-        days = touched.select("service_date").distinct()
+            touched = touched.unionByName(previous.select("service_date"))
+        days = touched.filter(F.col("service_date").isNotNull()).distinct()
         write_batch(newest, state, batch_id)
         compact_log(spark, state, EVENT_KEYS, event_order(), batch_id)
-        current = resolve_latest(spark, state, EVENT_KEYS, event_order())
-        calls = current.filter(F.col("kind") == "call").join(F.broadcast(days), "service_date",
-                                                              "left_semi")
+        # A call now dated on a touched day has that version in the log, so the calls
+        # to recount are exactly those with some version on a touched day.
+        calls = resolve_keys(spark, state, EVENT_KEYS, event_order(),
+                             _versions_on_days(spark, state, days))
+        calls = calls.join(F.broadcast(days), "service_date", "left_semi")
         figures = calls.groupBy("service_date").agg(
             F.count(F.when(same_label("status", "In Progress"), 1)).alias("in_progress"),
             F.count(F.when(same_label("status", "Completed"), 1)).alias("completed"),

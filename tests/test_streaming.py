@@ -123,3 +123,17 @@ def test_segment_refresh_matches_the_segment_sql(spark, sf01):
 
     got = feeds.stream_segment_refresh(spark, sf01, warehouse=tempfile.mkdtemp(prefix="coilwise-wh-"))
     assert_same_rows(rows_of(got), duck(sf01, segments.SEGMENTS_SQL["customer_segments"]))
+
+
+def test_operations_summary_with_compaction(spark, sf001, monkeypatch):
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+    feed = _feed_dir(spark, sf001, ["service_calls", "customer_feedback", "technician_locations"], 5)
+    wh = tempfile.mkdtemp(prefix="coilwise-wh-")
+    got = feeds.stream_operations_summary(spark, feed, warehouse=wh, max_files=1)
+    kpis = {r["metric_name"]: r["metric_value"] for r in
+            feeds.stream_live_kpis(spark, feed, warehouse=wh, max_files=1).collect()}
+    from tests.conftest import duck
+    assert_same_rows(rows_of(got), duck(sf001, feeds.STREAMING_SQL["stream_operations_summary"]))
+    want = {r[0]: r[1] for r in duck(sf001, feeds.STREAMING_SQL["stream_live_kpis"])}
+    assert kpis["active_jobs"] == want["active_jobs"]
+    assert abs(kpis["technicians_busy_pct"] - want["technicians_busy_pct"]) < 1e-9
