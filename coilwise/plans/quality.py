@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coilwise.functions.columns import date_lit, same_label, timestamp_ntz_lit
+from coilwise.functions.columns import same_label, timestamp_ntz_lit
 from coilwise.operators import checks
 from coilwise.plans.customers import feature_violations
 from coilwise.plans.segments import segment_violations
