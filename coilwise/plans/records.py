@@ -234,7 +234,8 @@ WITH sc AS ({staged}),
 b AS (SELECT CASE WHEN total_cost < 0 THEN 0 WHEN total_cost >= 2000 THEN 21
                   ELSE CAST(floor(total_cost::DOUBLE / 2000.0 * 20) AS INTEGER) + 1 END AS bucket
       FROM sc)
-SELECT bucket, CASE WHEN bucket > 0 THEN (bucket - 1) * 100.0 END AS lower_edge, count(*) AS calls
+SELECT bucket, CASE WHEN bucket > 0 THEN CAST((bucket - 1) * 100.0 AS DOUBLE) END AS lower_edge,
+       count(*) AS calls
 FROM b GROUP BY bucket
 """
 
