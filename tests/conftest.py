@@ -83,19 +83,41 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    """Order rows by their values with floats coarsened, so float noise cannot reorder them."""
+    def coarse(v):
+        if isinstance(v, float):
+            return round(v, 3)
+        if isinstance(v, tuple):
+            return tuple(coarse(x) for x in v)
+        return v
+    return repr(tuple(coarse(v) for v in row))
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        return x is not None and y is not None and math.isclose(float(x), float(y),
+                                                                rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
 def rows_of(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=repr)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=repr)
+    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_sort_key)
+    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert _same(x, y), f"{x} != {y}"
