@@ -379,8 +379,13 @@ def quality_report(spark: SparkSession, data_dir: str,
                    as_of: dt.date | str = staging.DEFAULT_AS_OF,
                    run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS,
                    warehouse: str | None = None, scale_limits: bool = False) -> DataFrame:
-    """Build the feature and segment tables and run the declared tests on them."""
-    stored = build_marts(spark, data_dir, as_of, run_ts, warehouse, scorecard=False)
+    """Build the feature and segment tables and run the declared tests on them.
+
+    The tables are built in a folder of their own, so running the report never
+    replaces the marts that the nightly refresh publishes.
+    """
+    stored = build_marts(spark, data_dir, as_of, run_ts, _out(spark, warehouse, "quality_build"),
+                         scorecard=False)
     return _report(stored, scale_limits)
 
 
