@@ -142,3 +142,15 @@ def test_reshape_pivot_unpivot_union(spark):
     assert u.columns == ["id", "a", "b", "src"] and u.count() == 2
     blank = spark.createDataFrame([("", " ", None)], "a string, b string, c string")
     assert tuple(reshape.blank_strings_to_null(blank).first()) == (None, " ", None)
+
+
+def test_rank_columns_small_and_distributed_paths_agree(spark):
+    rnd = random.Random(4)
+    df = spark.createDataFrame([(i, rnd.choice([None, 1.0, 2.0, 3.0]), rnd.random()) for i in range(300)],
+                               "id long, a double, b double")
+    ranks = {"ra": [F.col("a").desc_nulls_last(), F.col("id").asc()],
+             "rb": [F.col("b").asc(), F.col("id").asc()]}
+    small = ordering.rank_columns(df, ranks).select("id", "ra", "rb").collect()
+    big = ordering.rank_columns(df, ranks, small_rows=0).select("id", "ra", "rb").collect()
+    assert sorted(map(tuple, small)) == sorted(map(tuple, big))
+    assert sorted(r["ra"] for r in big) == list(range(1, 301))
