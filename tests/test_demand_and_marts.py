@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -132,3 +134,16 @@ def test_demand_trend_matches_polyfit(spark, sf01):
         slope, intercept = np.polyfit(x, g["actual"].to_numpy(float), 1)
         assert np.isclose(trend.loc[series, "calls_per_day_trend"], slope)
         assert np.isclose(trend.loc[series, "trend_intercept"], intercept)
+
+
+def test_approximate_median_lies_between_the_49th_and_51st_percentiles(spark, sf01):
+    approx = {r["segment_name"]: r for r in jobs.segment_median_approx(spark, sf01).collect()}
+    segs = jobs.customer_segments(spark, sf01, warehouse=tempfile.mkdtemp(prefix="coilwise-wh-"))
+    pdf = segs.select("segment_name", "lifetime_value").toPandas()
+    for name, g in pdf.groupby("segment_name"):
+        values = sorted(float(v) for v in g["lifetime_value"])
+        lo = values[max(0, int(np.floor(0.49 * (len(values) - 1))))]
+        hi = values[min(len(values) - 1, int(np.ceil(0.51 * (len(values) - 1))))]
+        row = approx[name]
+        assert row["customer_count"] == len(values)
+        assert lo <= float(row["approx_median_lifetime_value"]) <= hi
