@@ -147,3 +147,27 @@ def test_approximate_median_lies_between_the_49th_and_51st_percentiles(spark, sf
         row = approx[name]
         assert row["customer_count"] == len(values)
         assert lo <= float(row["approx_median_lifetime_value"]) <= hi
+
+
+def test_cluster_laws(spark, sf01):
+    from coilwise.plans import clustering
+    from coilwise.plans.customers import build_customer_features
+    from coilwise.sources.tables import Tables
+
+    t = Tables(spark, sf01)
+    feats = build_customer_features(t.customers, t.service_calls, t.invoices, t.payments,
+                                    t.customer_feedback)
+    got = clustering.cluster_customers(feats, k=5, seed=42)
+    z = clustering.standardize(feats).toPandas().set_index("customer_id")
+    g = got.toPandas().set_index("customer_id")
+    data = z.join(g)
+    dims = [c for c in z.columns if c.startswith("z_")]
+    assert data["cluster_id"].nunique() <= 5
+    centroids = data.groupby("cluster_id")[dims].mean()
+    points = data[dims].to_numpy()
+    dist = np.sqrt(((points[:, None, :] - centroids.to_numpy()[None, :, :]) ** 2).sum(axis=2))
+    own = dist[np.arange(len(data)), [list(centroids.index).index(c) for c in data["cluster_id"]]]
+    assert np.all(own <= dist.min(axis=1) + 1e-9)
+    assert np.allclose(own, data["distance_to_centroid"], atol=1e-6)
+    again = clustering.cluster_customers(feats, k=5, seed=42).toPandas().set_index("customer_id")
+    assert (again["cluster_id"] == g["cluster_id"]).all()
