@@ -67,3 +67,27 @@ def test_embeddings_are_unit_length(spark, sf001):
     assert {len(r["embedding"]) for r in emb} == {64}
     assert all(abs(math.sqrt(sum(x * x for x in r["embedding"])) - 1) < 1e-9
                for r in emb if any(r["embedding"]))
+
+
+def test_summaries_use_sentences_of_their_note(spark, sf01):
+    rows = notes.note_rows(spark.read.parquet(sf01 + "/service_calls.parquet"))
+    summary = {r[0]: r[1] for r in notes.summarize_notes(rows, n=2).collect()}
+    texts = {r[0]: r[1] for r in rows.select("service_call_id", "note").collect()}
+    assert set(summary) <= set(texts)
+    for cid, text in list(summary.items())[:500]:
+        parts = re.split(r"(?<=[.!?])\s+", text.strip())
+        source = [s for s in re.split(r"(?<=[.!?])\s+", texts[cid].strip()) if s.strip()]
+        assert len(parts) <= 2 or len(source) >= len(parts)
+        assert all(p in texts[cid] for p in parts)
+
+
+def test_sample_is_fixed_size_unique_and_order_free(spark, sf01):
+    a = jobs.sample_calls(spark, sf01, n=300, seed=7)
+    calls = spark.read.parquet(sf01 + "/service_calls.parquet")
+    ids = [r[0] for r in a.select("service_call_id").collect()]
+    assert len(ids) == 300 == len(set(ids))
+    from coilwise.plans import feeds
+    shuffled = feeds.sample_calls(calls.orderBy(F.rand(9)).repartition(5), n=300, seed=7)
+    assert sorted(ids) == sorted(r[0] for r in shuffled.select("service_call_id").collect())
+    other = {r[0] for r in jobs.sample_calls(spark, sf01, n=300, seed=8).collect()}
+    assert other != set(ids)
