@@ -3,9 +3,9 @@
 A byte goes if it lies in a stretch of 50 bytes that also occurs in a document with
 a smaller id. All such stretches are found with sparse suffix arrays:
 
-1. The least hash of the 16-byte strings inside a 50-byte stretch depends on the
+1. The least hash of the 32-byte strings inside a 50-byte stretch depends on the
    stretch alone. Neighbouring stretches mostly share it and form one run, so about
-   one suffix in 18 stands for all. Runs with the same least hash meet in one task.
+   one suffix in ten stands for all. Runs with the same least hash meet in one task.
    A run that a smaller document has in full is settled there; where texts agree in
    part only, the run goes on to the second step.
 2. The suffixes of these runs are indexed one by one in a family of suffix arrays:
@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from coilwise.llm.batches import text_slices
-from coilwise.llm.storage import stored
+from coilwise.llm.storage import release_shuffles, stored
 
 LENGTH = 50
-SEED = 16
+SEED = 32
 REACH = LENGTH - SEED + 1
 #: Different runs with one least hash in a batch beyond which all go to the second step.
 COMMON = 64
@@ -51,8 +51,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _digests(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the 16, 32 and 50 bytes from each position on, as far as there are 50."""
+def _digests(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the 32 and of the 50 bytes from each position on."""
     n = len(data) - LENGTH + 1
     power = lambda k: np.uint64(pow(_P, k, 1 << 64))
     h = {1: _mix((data.astype(np.uint64) + np.uint64(1)) * np.uint64(_P))}
@@ -61,11 +61,11 @@ def _digests(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if k not in (2, 16):
             del h[k]
     whole = (h[32][:n] * power(16) + h[16][32:32 + n]) * power(2) + h[2][48:48 + n]
-    return h[16], h[32], _mix(whole)
+    return h[SEED], _mix(whole)
 
 
 def _least(h: np.ndarray, n: int) -> np.ndarray:
-    """Least hash of the 16-byte strings in each of ``n`` stretches."""
+    """Least hash of the 32-byte strings in each of ``n`` stretches."""
     m, k = _mix(h), 1
     while 2 * k <= REACH:
         m, k = np.minimum(m[:-k], m[k:]), 2 * k
@@ -93,7 +93,7 @@ def _runs(texts: _Texts) -> dict[str, np.ndarray] | None:
     """Runs of stretches with the same least hash, each with a digest of all its bytes."""
     if len(texts.bytes) < LENGTH:
         return None
-    h, _, whole = _digests(texts.bytes)
+    h, whole = _digests(texts.bytes)
     least = _least(h, len(whole))
     inside = np.zeros(len(whole) + 1, np.int32)
     long = texts.ends - texts.starts >= LENGTH
@@ -274,8 +274,8 @@ def _send_suffixes(parts: int):
                 start = np.array([s + m["start"] for i, s in zip(some, texts.starts) for m in marks[i]])
                 run = np.array([m["run"] for i in some for m in marks[i]])
                 at = np.repeat(start, run) + np.arange(run.sum()) - np.repeat(np.cumsum(run) - run, run)
-                _, half, digest = _digests(texts.bytes)
-                head = _mix(half[at] + _mix(half[at + LENGTH - 32])) >> np.uint64(32)
+                half, digest = _digests(texts.bytes)
+                head = _mix(half[at] + _mix(half[at + LENGTH - SEED])) >> np.uint64(32)
                 suffixes, repeated = _ordered(texts.entries(
                     head.astype(np.uint32), digest[at], at, np.ones(len(at))))
                 yield from _blocks(_take(suffixes, repeated), parts, True)
@@ -333,12 +333,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = keyed.select("__doc", "__print", F.coalesce(text_col, F.lit("")).alias("text"))
     runs = stored(texts.mapInArrow(_send_runs(parts), _BLOCK).repartition(parts, "part")
                   .mapInArrow(_compare_runs, _FOUND))
+    release_shuffles(docs.sparkSession)
     by_doc = lambda rows, name: rows.groupBy(F.col("doc").alias("__doc"), F.col("print").alias("__print")) \
         .agg(F.collect_list(F.struct("start", "run")).alias(name))
     partly = by_doc(runs.filter("not whole"), "marks")
     suffixes = stored(texts.join(partly, ["__doc", "__print"])
                       .mapInArrow(_send_suffixes(parts), _BLOCK).repartition(parts, "part")
                       .mapInArrow(_index_suffixes, _FOUND))
+    release_shuffles(docs.sparkSession)
     spans = by_doc(runs.filter("whole").union(suffixes), "__spans")
     rows = keyed.join(spans, ["__doc", "__print"], "left").drop("__doc", "__print")
     fields = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from coilwise.session import checkpoint_dir
 
@@ -18,3 +19,13 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of tables that are stored by now.
+
+    Spark deletes them once its driver has collected the plans as garbage, which can
+    otherwise take half an hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
