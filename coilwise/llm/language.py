@@ -35,8 +35,10 @@ def codewords(n: int) -> np.ndarray:
     Up to six classes get every possible split of the classes; more get rows of a
     Hadamard matrix, any two of which differ in half of all columns.
     """
+    if n < 2:
+        return np.ones((n, 0), int)
     if n <= 6:
-        splits = np.arange(1, 1 << max(n - 1, 0))
+        splits = np.arange(1, 1 << (n - 1))
         bits = splits[None, :] >> np.arange(n)[:, None] & 1
     else:
         size = 2 << (n - 1).bit_length()
@@ -130,7 +132,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     code = codewords(len(kept))
     weights = [np.log(share[bit > 0].mean(axis=0)) - np.log(share[bit < 0].mean(axis=0))
                for bit in code.T]
-    return LanguageModel(kept, code, np.array(weights, np.float32).reshape(-1, BUCKETS))
+    return LanguageModel(kept, code, np.array(weights, np.float32).reshape(len(weights), BUCKETS))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

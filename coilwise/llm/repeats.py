@@ -40,7 +40,7 @@ COMMON = 64
 _P = 0x9E3779B97F4A7C15
 _NOWHERE = 0xFFFFFFFF
 #: One entry: two digests, where it starts, how many suffixes it stands for, and its document.
-_COLUMNS = {"head": np.uint32, "digest": np.uint64, "start": np.uint32, "run": np.uint8, "doc": np.int64,
+_COLUMNS = {"head": np.uint64, "digest": np.uint64, "start": np.uint32, "run": np.uint8, "doc": np.int64,
             "print": np.int32}
 _BLOCK = "part int, settled boolean, head binary, digest binary, start binary, run binary, " \
          "doc binary, print binary, sizes binary"
@@ -111,7 +111,7 @@ def _runs(texts: _Texts) -> dict[str, np.ndarray] | None:
     run = np.minimum(np.repeat(size, pieces) - piece * REACH, REACH)
     a, b = at[start], at[start] + run - 1
     digest = _mix(whole[a] * np.uint64(3) + _mix(whole[b] + run.astype(np.uint64)))
-    return texts.entries((own[start] >> np.uint64(32)).astype(np.uint32), digest, a, run)
+    return texts.entries(_mix(own[start]), digest, a, run)
 
 
 def _take(entries: dict, which) -> dict:
@@ -175,15 +175,29 @@ class SuffixArrays:
         """Which of my entries a smaller document has in the other array."""
         if not len(other["doc"]):
             return np.zeros(len(mine["doc"]), bool)
-        key = lambda e: e["head"].astype(np.uint64) << np.uint64(32) | e["digest"] >> np.uint64(32)
+        key = lambda e: e["head"] << np.uint64(32) | e["digest"] >> np.uint64(32)
         at = np.minimum(np.searchsorted(key(other), key(mine)), len(other["doc"]) - 1)
         return (other["head"][at] == mine["head"]) & (other["digest"][at] == mine["digest"]) \
             & (other["doc"][at] < mine["doc"])
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Values as bytes, those of equal rank side by side, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _values(data: bytes, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 def _blocks(entries: dict, parts: int, settled: bool) -> Iterator[pa.RecordBatch]:
-    """Pack entries into one row for each part; documents are named once a block."""
-    part = (entries["start"] if settled else entries["head"]) % np.uint32(parts)
+    """Pack entries into one row for each part; documents are named once a block.
+
+    The low half of the head's hash chooses the part, the high half goes along.
+    """
+    part = (entries["start"] if settled else entries["head"] & np.uint64(0xFFFFFFFF)).astype(np.int64) % parts
+    entries = entries | {"head": (entries["head"] >> np.uint64(32)).astype(np.uint32)}
     order = np.lexsort((entries["start"], entries["print"], entries["doc"], part))
     entries, part = _take(entries, order), part[order]
     cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
@@ -192,8 +206,8 @@ def _blocks(entries: dict, parts: int, settled: bool) -> Iterator[pa.RecordBatch
         own = _take(entries, slice(a, b))
         first = np.flatnonzero(np.diff(_groups(own["doc"], own["print"]), prepend=-1))
         sizes = np.diff(first, append=b - a).astype(np.uint32)
-        rows.append((int(part[a]), settled, *[own[k].tobytes() for k in ("head", "digest", "start", "run")],
-                     own["doc"][first].tobytes(), own["print"][first].tobytes(), sizes.tobytes()))
+        rows.append((int(part[a]), settled, *[_pack(own[k]) for k in ("head", "digest", "start", "run")],
+                     _pack(own["doc"][first]), _pack(own["print"][first]), _pack(sizes)))
     if rows:
         kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 7]
         names = [c.split()[0] for c in _BLOCK.split(", ")]
@@ -201,8 +215,9 @@ def _blocks(entries: dict, parts: int, settled: bool) -> Iterator[pa.RecordBatch
 
 
 def _unpack(row: dict) -> dict:
-    sizes = np.frombuffer(row["sizes"], np.uint32)
-    entries = {k: np.frombuffer(row[k], kind) for k, kind in _COLUMNS.items()}
+    sizes = _values(row["sizes"], np.uint32)
+    entries = {k: _values(row[k], np.uint32 if k == "head" else kind) for k, kind in _COLUMNS.items()}
+    entries["head"] = entries["head"].astype(np.uint64)
     return entries | {k: np.repeat(entries[k], sizes) for k in ("doc", "print")}
 
 
@@ -233,7 +248,7 @@ def _send_runs(parts: int):
                 common = np.bincount(group)[group] > COMMON
                 some = _take(runs, common)
                 yield from _blocks(some | {"run": some["run"] | np.uint8(128)}, parts, True)
-                notice = _take(some, np.flatnonzero(np.diff(some["head"].astype(np.int64), prepend=-1)))
+                notice = _take(some, np.flatnonzero(np.diff(_groups(some["head"]), prepend=-1)))
                 notice |= {"start": np.full_like(notice["start"], _NOWHERE), "digest": ~notice["digest"],
                            "doc": np.full_like(notice["doc"], np.iinfo(np.int64).max)}
                 yield from _blocks(_join([_take(runs, ~common), notice]), parts, False)
@@ -275,9 +290,8 @@ def _send_suffixes(parts: int):
                 run = np.array([m["run"] for i in some for m in marks[i]])
                 at = np.repeat(start, run) + np.arange(run.sum()) - np.repeat(np.cumsum(run) - run, run)
                 half, digest = _digests(texts.bytes)
-                head = _mix(half[at] + _mix(half[at + LENGTH - SEED])) >> np.uint64(32)
-                suffixes, repeated = _ordered(texts.entries(
-                    head.astype(np.uint32), digest[at], at, np.ones(len(at))))
+                head = _mix(half[at] + _mix(half[at + LENGTH - SEED]))
+                suffixes, repeated = _ordered(texts.entries(head, digest[at], at, np.ones(len(at))))
                 yield from _blocks(_take(suffixes, repeated), parts, True)
                 yield from _blocks(_take(suffixes, ~repeated), parts, False)
     return send

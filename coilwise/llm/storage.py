@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,5 +28,6 @@ def release_shuffles(spark: SparkSession) -> None:
     Spark deletes them once its driver has collected the plans as garbage, which can
     otherwise take half an hour.
     """
+    time.sleep(1)  # the listeners of a finished query hold its plan a little longer
     gc.collect()
     spark.sparkContext._jvm.System.gc()
