@@ -26,8 +26,9 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let executors delete the shuffle files of tables that are stored by now.
 
     Spark deletes them once its driver has collected the plans as garbage, which can
-    otherwise take half an hour.
+    otherwise take half an hour. The first round frees what held the plans.
     """
-    time.sleep(1)  # the listeners of a finished query hold its plan a little longer
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
