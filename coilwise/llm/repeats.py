@@ -37,6 +37,8 @@ SEED = 32
 REACH = LENGTH - SEED + 1
 #: Different runs with one least hash in a batch beyond which all go to the second step.
 COMMON = 64
+#: Text hashed at once; each byte takes about 50 more while it is.
+HASHED_BYTES = 2 << 20
 _P = 0x9E3779B97F4A7C15
 _NOWHERE = 0xFFFFFFFF
 #: One entry: two digests, where it starts, how many suffixes it stands for, and its document.
@@ -236,7 +238,7 @@ def _found(entries: dict, whole: bool) -> pa.RecordBatch:
 def _send_runs(parts: int):
     def send(batches):
         for whole in batches:
-            for batch in text_slices(whole, 2):
+            for batch in text_slices(whole, 2, HASHED_BYTES):
                 runs = _runs(_Texts(*[c.to_pylist() for c in batch.columns]))
                 if runs is None:
                     continue
@@ -280,7 +282,7 @@ def _compare_runs(batches):
 def _send_suffixes(parts: int):
     def send(batches):
         for whole in batches:
-            for batch in text_slices(whole, 2):
+            for batch in text_slices(whole, 2, HASHED_BYTES):
                 docs, prints, texts, marks = (c.to_pylist() for c in batch.columns)
                 some = [i for i, m in enumerate(marks) if m]
                 if not some:
