@@ -151,9 +151,14 @@ def slugify(c: str | Column) -> Column:
     return F.regexp_replace(s, r"^([0-9])", "_$1")
 
 
+def strip_space(c: str | Column) -> Column:
+    """Cut white space of any kind, tabs and line breaks too, from both ends."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def flatten_lines(c: str | Column, joiner: str = ", ") -> Column:
     """Replace each line break (CR LF, LF or CR) with a joiner, then trim."""
-    return F.trim(F.regexp_replace(col(c), r"\r\n|\n|\r", joiner))
+    return strip_space(F.regexp_replace(col(c), r"\r\n|\n|\r", joiner))
 
 
 def document_number(prefix: str, year: Column, number: Column, width: int = 4) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilwise.functions.columns import (
-    date_lit, document_number, flatten_lines, half_up_ratio, normalize_label, slugify,
+    date_lit, document_number, flatten_lines, half_up_ratio, normalize_label, slugify, strip_space,
     surrogate_key, url_host, url_parameter, url_path, width_bucket,
 )
 from coilwise.operators.ordering import global_row_number
@@ -99,7 +99,7 @@ def inventory_status(inventory: DataFrame) -> DataFrame:
 
 def contact_list(customers: DataFrame) -> DataFrame:
     """Contacts with names split into first and last word."""
-    words = F.split(F.trim("customer_name"), r"\s+")
+    words = F.split(strip_space("customer_name"), r"\s+")
     n = F.size(words)
     return customers.select(
         "customer_id", F.element_at(words, 1).alias("first_name"),
@@ -120,7 +120,7 @@ def contact_directory(customers: DataFrame, technicians: DataFrame) -> DataFrame
 def mailing_addresses(customers: DataFrame) -> DataFrame:
     """One-line mailing label per customer."""
     return customers.select("customer_id", F.concat(
-        F.trim("customer_name"), F.lit(", "), flatten_lines("address")).alias("mailing_label"))
+        strip_space("customer_name"), F.lit(", "), flatten_lines("address")).alias("mailing_label"))
 
 
 def equipment_type_slugs(equipment: DataFrame) -> DataFrame:

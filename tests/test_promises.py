@@ -65,3 +65,13 @@ def test_appended_batches_accumulate(spark, sf001):
     one = jobs.append_call_batch(spark, sf001, target=target).count()
     jobs.append_call_batch(spark, sf001, target=target)
     assert spark.read.parquet(target).count() == 2 * one
+
+
+def test_labels_and_names_lose_white_space_of_any_kind(spark):
+    from coilwise.plans import records
+    # Made-up customer with tabs and line breaks at the ends.
+    people = spark.createDataFrame([(1, "\tAnn B. Lee \n", "1 Main St\nTown\t", "a@example.com", "1")],
+                                   "customer_id long, customer_name string, address string, email string, phone string")
+    assert records.mailing_addresses(people).first().mailing_label == "Ann B. Lee, 1 Main St, Town"
+    got = records.contact_list(people).first()
+    assert (got.first_name, got.last_name) == ("Ann", "Lee")
