@@ -33,12 +33,13 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def add_text_columns(df: DataFrame, text_col: str, fields: StructType,
-                     start: Callable[[], Callable[[list], list]]) -> DataFrame:
+                     start: Callable[[], Callable[[list], list]], most: int = BATCH_BYTES) -> DataFrame:
     """Append ``fields``, worked out from each whole text, to every row.
 
     ``start`` runs once in each task and returns the kernel: a function of a
     list of texts (with None for null) that gives one list or Arrow array per
-    field. Columns of ``df`` named like a field are replaced.
+    field. It gets texts of about ``most`` bytes at once. Columns of ``df`` named like
+    a field are replaced.
     """
     df = without(df, fields.names)
     at = df.columns.index(text_col)
@@ -51,7 +52,7 @@ def add_text_columns(df: DataFrame, text_col: str, fields: StructType,
         kinds = [to_arrow_type(f.dataType) for f in fields.fields]
         kernel = start()
         for whole in batches:
-            for batch in text_slices(whole, at):
+            for batch in text_slices(whole, at, most):
                 made = kernel(batch.column(at).to_pylist())
                 made = [x if isinstance(x, pa.Array) else pa.array(x, kind)
                         for x, kind in zip(made, kinds)]

@@ -25,6 +25,8 @@ SPACE = "▁"
 REMEMBERED_WORDS = 300_000
 #: Up to this length, the agendas of many words are worked off side by side.
 SHORT_WORD = 40
+#: Text encoded at once; its words, one by one, take many times the room.
+ENCODED_BYTES = 2 << 20
 _NONE = np.iinfo(np.int64).max
 
 
@@ -199,4 +201,4 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> D
 
     fields = StructType([StructField("ids", ArrayType(IntegerType())),
                          StructField("decoded", StringType())])
-    return add_text_columns(docs, text_col, fields, start)
+    return add_text_columns(docs, text_col, fields, start, ENCODED_BYTES)
