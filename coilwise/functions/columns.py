@@ -45,6 +45,15 @@ def half_up_ratio(num: str | Column, den: str | Column, places: int, num_scale:
     return F.when(d != 0, scaled.cast(DecimalType(precision, places)))
 
 
+def settled(value: str | Column) -> Column:
+    """A double as a decimal of nine places.
+
+    Sums of doubles differ in their last bits with the order of the rows; this absorbs
+    the difference, so that a mean of 7 meets a threshold of 7 on every run.
+    """
+    return F.round(col(value), 9).cast(DecimalType(28, 9))
+
+
 def _long_div(a: Column, b: Column) -> Column:
     """Integer division of two non-negative longs."""
     return F.floor(F.try_divide(a.cast(DecimalType(38, 0)), b.cast(DecimalType(38, 0))))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilwise.operators import checks
+from coilwise.operators import checks, generic
 from coilwise.plans import clustering as _clustering
 from coilwise.plans import customers as _customers
 from coilwise.plans import demand as _demand
@@ -359,48 +359,51 @@ def build_marts(spark: SparkSession, data_dir: str,
     return stored
 
 
-def _suite_for(stored: dict[str, DataFrame]) -> list:
-    # The two size-dependent limits grow with the data they check.
-    features = stored["customer_features"]
-    sizes = features.agg(F.count(F.lit(1)).alias("customers"),
-                         F.max("total_service_calls").alias("top_calls")).first()
-    return _quality.declared_suite(
-        max_calls_per_customer=max(1000, int(sizes["top_calls"] or 0)),
-        max_customers_per_segment=max(10000, int(sizes["customers"])))
-
-
-def _report(stored: dict[str, DataFrame], scale_limits: bool) -> DataFrame:
-    tables = {k: stored[k] for k in ("customer_features", "customer_segments", "segment_analysis")}
-    tests = _suite_for(stored) if scale_limits else None
-    return _quality.quality_report(tables, tests)
-
-
 def quality_report(spark: SparkSession, data_dir: str,
                    as_of: dt.date | str = staging.DEFAULT_AS_OF,
                    run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS,
-                   warehouse: str | None = None, scale_limits: bool = False) -> DataFrame:
+                   warehouse: str | None = None) -> DataFrame:
     """Build the feature and segment tables and run the declared tests on them.
 
     The tables are built in a folder of their own, so running the report never
     replaces the marts that the nightly refresh publishes.
     """
-    stored = build_marts(spark, data_dir, as_of, run_ts, _out(spark, warehouse, "quality_build"),
-                         scorecard=False)
-    return _report(stored, scale_limits)
+    return _quality.quality_report(build_marts(
+        spark, data_dir, as_of, run_ts, _out(spark, warehouse, "quality_build"), scorecard=False))
+
+
+def publish_staged_views(spark: SparkSession, data_dir: str,
+                         as_of: dt.date | str = staging.DEFAULT_AS_OF) -> None:
+    """Expose the staged calls, technicians and feedback as views of the session."""
+    generic.publish_view(stage_service_calls(spark, data_dir), "staged_service_calls")
+    generic.publish_view(stage_technicians(spark, data_dir, as_of), "staged_technicians")
+    generic.publish_view(stage_feedback(spark, data_dir), "staged_feedback")
 
 
 def refresh_marts(spark: SparkSession, data_dir: str,
                   as_of: dt.date | str = staging.DEFAULT_AS_OF,
                   run_ts: dt.datetime | str = _segments.DEFAULT_RUN_TS,
                   warehouse: str | None = None) -> DataFrame:
-    """Nightly rebuild of the marts, then the data tests; fails on error-level tests."""
-    stored = build_marts(spark, data_dir, as_of, run_ts, warehouse)
-    report = _report(stored, scale_limits=True)
-    errors = report.filter(F.col("status") == "error").collect()
+    """Nightly rebuild of the staged views and marts; fails on error-level data tests.
+
+    The marts are built and tested in a folder of their own and replace the published
+    ones only after every error-level test has passed.
+    """
+    publish_staged_views(spark, data_dir, as_of)
+    built = build_marts(spark, data_dir, as_of, run_ts, _out(spark, warehouse, "refresh_build"))
+    scorecard = built.pop("technician_scorecard")
+    errors = _quality.quality_report(built).filter(F.col("status") == "error").collect()
     if errors:
         raise ValueError("data tests failed: " + ", ".join(r["test_name"] for r in errors))
-    rows = [(name, stored[name].count()) for name in
-            ("technician_scorecard", "customer_segments", "segment_analysis")]
+    marts = {"customer_features": built["customer_features"],
+             "technician_scorecard": service.scorecard_order(scorecard),
+             "customer_segments": built["customer_segments"],
+             "segment_analysis": _segments.analysis_order(built["segment_analysis"])}
+    rows = []
+    for name, mart in marts.items():
+        stored = sinks.publish_table(mart, _out(spark, warehouse, name))
+        if name != "customer_features":
+            rows.append((name, stored.count()))
     return spark.createDataFrame(rows, "mart_name string, row_count bigint")
 
 
@@ -717,6 +720,6 @@ def expected_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records.expected_settlements(t.invoices, t.payments)
 
 
-def job_records(spark: SparkSession, data_dir: str, incidents: int = 100) -> DataFrame:
+def job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments, work orders and incident records derived from completed calls."""
-    return _records.job_records(Tables(spark, data_dir).service_calls, incidents)
+    return _records.job_records(Tables(spark, data_dir).service_calls)

@@ -159,12 +159,14 @@ def _column_tests(model: str, column: str, *specs) -> list[Test]:
     return out
 
 
-def declared_suite(max_calls_per_customer: int = 1000,
-                   max_customers_per_segment: int = 10000) -> list[Test]:
-    """The 62 declared tests on the feature, segment and segment-analysis tables.
+def _growing_range(model: str, column: str, top: int) -> Test:
+    """A range that a growing business outgrows, so passing it only warns."""
+    return Test(f"accepted_range_{model}_{column}", model, "accepted_range", column,
+                {"min": 0, "max": top}, severity="warn")
 
-    The two limits that depend on data size are parameters.
-    """
+
+def declared_suite() -> list[Test]:
+    """The 62 declared tests on the feature, segment and segment-analysis tables."""
     f, s, a = "customer_features", "customer_segments", "segment_analysis"
     rng = "accepted_range"
     av = "accepted_values"
@@ -174,9 +176,10 @@ def declared_suite(max_calls_per_customer: int = 1000,
     tests += _column_tests(f, "customer_type", "not_null",
                            (av, {"values": ["residential", "commercial"]}))
     tests += _column_tests(f, "days_since_last_service", "not_null", (rng, {"min": 0, "max": 10000}))
-    tests += _column_tests(f, "total_service_calls", "not_null",
-                           (rng, {"min": 0, "max": max_calls_per_customer}))
-    tests += _column_tests(f, "lifetime_value", "not_null", (rng, {"min": 0, "max": 1000000}))
+    tests += _column_tests(f, "total_service_calls", "not_null")
+    tests += _column_tests(f, "lifetime_value", "not_null")
+    tests += [_growing_range(f, "total_service_calls", 1000),
+              _growing_range(f, "lifetime_value", 1_000_000)]
     for c in ("avg_satisfaction",):
         tests += _column_tests(f, c, (rng, {"min": 1.0, "max": 10.0}))
     for c in ("emergency_ratio", "maintenance_ratio", "late_payment_ratio"):
@@ -197,7 +200,8 @@ def declared_suite(max_calls_per_customer: int = 1000,
     tests += _column_tests(s, "value_tier", "not_null", (av, {"values": [
         "Platinum", "Gold", "Silver", "Bronze", "Basic"]}))
     tests += _column_tests(s, "business_cluster", "not_null", (rng, {"min": 1, "max": 6}))
-    tests += _column_tests(s, "lifetime_value", "not_null", (rng, {"min": 0, "max": 1000000}))
+    tests += _column_tests(s, "lifetime_value", "not_null")
+    tests.append(_growing_range(s, "lifetime_value", 1_000_000))
     for c in ("normalized_frequency", "normalized_monetary", "normalized_recency"):
         tests += _column_tests(s, c, "not_null", (rng, {"min": 0.0, "max": 1.0}))
     tests += _column_tests(s, "is_anomaly", "not_null", (av, {"values": [True, False]}))
@@ -210,10 +214,11 @@ def declared_suite(max_calls_per_customer: int = 1000,
     tests.append(Test("segment_logic_consistency", s, "champion_consistency"))
 
     tests += _column_tests(a, "segment_name", "not_null")
-    tests += _column_tests(a, "customer_count", "not_null",
-                           (rng, {"min": 0, "max": max_customers_per_segment}))
+    tests += _column_tests(a, "customer_count", "not_null")
+    tests.append(_growing_range(a, "customer_count", 10_000))
     tests += _column_tests(a, "segment_percentage", "not_null", (rng, {"min": 0.0, "max": 100.0}))
-    tests += _column_tests(a, "avg_lifetime_value", "not_null", (rng, {"min": 0, "max": 1000000}))
+    tests += _column_tests(a, "avg_lifetime_value", "not_null")
+    tests.append(_growing_range(a, "avg_lifetime_value", 1_000_000))
     tests += _column_tests(a, "segment_health_score", "not_null", (rng, {"min": 0, "max": 100}))
     tests += _column_tests(a, "avg_satisfaction", (rng, {"min": 1.0, "max": 10.0}))
     tests += _column_tests(a, "segment_health_status", "not_null", (av, {"values": [

@@ -287,11 +287,13 @@ COST_HISTOGRAM_SQL, PIVOT_CALLS_BY_TYPE_SQL, COLUMN_VALUE_FREQUENCIES_SQL = _rec
 
 def cost_calls(calls: DataFrame, technicians: DataFrame) -> DataFrame:
     """Recomputed labour (hours × the technician's rate, to the cent) and total
-    (labour + parts) of every completed current call, beside the stored values."""
-    cur = current_service_calls(calls).filter(
-        (F.lower(F.trim("status")) == "completed") & F.col("duration_hours").isNotNull())
+    (labour + parts) of every completed current call, beside the stored values.
+
+    Without hours or a known technician the computed values and ``labor_differs`` are NULL.
+    """
+    cur = current_service_calls(calls).filter(F.lower(F.trim("status")) == "completed")
     rates = technicians.select("technician_id", "hourly_rate")
-    joined = cur.join(rates, "technician_id")
+    joined = cur.join(rates, "technician_id", "left")
     labor = half_up_ratio((F.col("duration_hours") * 100).cast("long") * F.col("hourly_rate"),
                           F.lit(1), 2, 2, 10)
     total = (labor + F.coalesce(F.col("parts_cost"), F.lit(0))).cast("decimal(10,2)")
@@ -299,7 +301,7 @@ def cost_calls(calls: DataFrame, technicians: DataFrame) -> DataFrame:
         "service_call_id", "technician_id", "duration_hours", "hourly_rate",
         labor.alias("computed_labor_cost"), "parts_cost", total.alias("computed_total_cost"),
         F.col("labor_cost").alias("stored_labor_cost"), F.col("total_cost").alias("stored_total_cost"),
-        (~F.col("labor_cost").eqNullSafe(labor)).alias("labor_differs"))
+        F.when(labor.isNotNull(), ~F.col("labor_cost").eqNullSafe(labor)).alias("labor_differs"))
 
 
 def expected_settlements(invoices: DataFrame, payments: DataFrame, pending_share: str = "0.5",
@@ -327,9 +329,9 @@ def expected_settlements(invoices: DataFrame, payments: DataFrame, pending_share
                       .alias("outstanding"))
 
 
-def job_records(calls: DataFrame, incidents: int = 100) -> DataFrame:
+def job_records(calls: DataFrame) -> DataFrame:
     """Appointments and work orders derived from completed current calls, and incident
-    records for the first ``incidents`` emergencies by date, in one stacked table."""
+    records for the emergencies among them, in one stacked table."""
     cur = current_service_calls(calls).filter(F.lower(F.trim("status")) == "completed")
     base = cur.select("service_call_id", "customer_id", "technician_id", "service_date",
                       normalize_label("service_type").alias("service_type"), "priority_score")
@@ -345,14 +347,12 @@ def job_records(calls: DataFrame, incidents: int = 100) -> DataFrame:
         "technician_id", "service_date",
         document_number("WO", F.year("service_date"), F.col("_n")).alias("record_number"),
         F.when(F.col("priority_score") >= 8, "Urgent").otherwise("Closed").alias("record_status"))
-    first = (numbered.filter(F.col("service_type") == "Emergency")
-             .orderBy("service_date", "service_call_id").limit(incidents))
-    incident_rows = first.select(
+    incidents = numbered.filter(F.col("service_type") == "Emergency").select(
         F.lit("incident").alias("record_type"), "service_call_id", "customer_id",
         "technician_id", "service_date",
         F.format_string("INC-%06d", F.col("_n")).alias("record_number"),
         F.lit("Resolved").alias("record_status"))
-    return appointments.unionByName(orders).unionByName(incident_rows)
+    return appointments.unionByName(orders).unionByName(incidents)
 
 
 REVIEW_URL_PARTS_SQL = """
@@ -406,15 +406,16 @@ SELECT service_call_id, customer_id, printf('INV-2025-%04d', n) AS invoice_numbe
 FROM s"""
     cost = f"""
 WITH c AS (SELECT * FROM {current_calls_sql()} AS c
-           WHERE lower(trim(status)) = 'completed' AND duration_hours IS NOT NULL),
+           WHERE lower(trim(status)) = 'completed'),
 j AS (SELECT c.*, t.hourly_rate,
              {half_up_sql("CAST(c.duration_hours * 100 AS BIGINT) * t.hourly_rate", "1", 2, 2, 10)}
                  AS computed_labor_cost
-      FROM c JOIN technicians t ON t.technician_id = c.technician_id)
+      FROM c LEFT JOIN technicians t ON t.technician_id = c.technician_id)
 SELECT service_call_id, technician_id, duration_hours, hourly_rate, computed_labor_cost, parts_cost,
        CAST(computed_labor_cost + coalesce(parts_cost, 0) AS DECIMAL(10,2)) AS computed_total_cost,
        labor_cost AS stored_labor_cost, total_cost AS stored_total_cost,
-       labor_cost IS DISTINCT FROM computed_labor_cost AS labor_differs
+       CASE WHEN computed_labor_cost IS NOT NULL
+            THEN labor_cost IS DISTINCT FROM computed_labor_cost END AS labor_differs
 FROM j"""
     settle = f"""
 WITH i AS (SELECT invoice_id, invoice_number, status, total_amount,
@@ -449,8 +450,7 @@ SELECT 'work_order', service_call_id, customer_id, technician_id, service_date,
 UNION ALL
 SELECT 'incident', service_call_id, customer_id, technician_id, service_date,
        printf('INC-%06d', k), 'Resolved'
-FROM (SELECT * FROM n WHERE lower(trim(service_type)) = 'emergency'
-      ORDER BY service_date, service_call_id LIMIT 100)
+FROM n WHERE lower(trim(service_type)) = 'emergency'
 """
 
 

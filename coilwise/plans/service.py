@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coilwise.functions.columns import date_lit, half_up_ratio, mean_half_up, same_label
+from coilwise.functions.columns import date_lit, half_up_ratio, mean_half_up, same_label, settled
 from coilwise.functions.sqltext import half_up_sql, mean_half_up_sql
 from coilwise.operators.ordering import rank_columns
 from coilwise.plans.staging import (
@@ -164,21 +164,14 @@ def technician_simple_score(staged_technicians: DataFrame, performance: DataFram
         F.avg("overall_satisfaction").alias("avg_satisfaction"),
         F.avg(F.col("duration_hours").cast("double")).alias("avg_duration"),
         F.avg(F.col("cost_per_hour").cast("double")).alias("avg_cost_per_hour"),
-        F.sum("overall_satisfaction").alias("_sat_sum"),
-        F.count("overall_satisfaction").alias("_sat_n"),
-        F.sum((F.col("duration_hours") * 100).cast("long")).alias("_hours_cents"),
-        F.sum((F.col("cost_per_hour") * 100).cast("long")).alias("_cph_cents"),
         _count_if(F.col("would_recommend")).alias("_recommend"),
     )
-    # score = (S/ns + 10 - H/(100 n) + 10 - C/(2000 n)) / 3, formed over one common
-    # integer denominator 6000 · ns · n so the half-up rounding is exact.
-    n, ns = F.col("total_service_calls"), F.col("_sat_n")
-    num = (F.col("_sat_sum") * n * 2000 + ns * n * 40000
-           - F.col("_hours_cents") * ns * 20 - F.col("_cph_cents") * ns)
-    den = ns * n * 6000
+    score = (F.col("avg_satisfaction") + (10 - F.col("avg_duration"))
+             + (200 - F.col("avg_cost_per_hour")) / 20) / 3
     scored = per_tech.withColumns({
-        "simple_score": half_up_ratio(num, den, 1, 0, 4),
-        "recommendation_rate": half_up_ratio(F.col("_recommend") * 100, n, 1, 0, 4),
+        "simple_score": F.round(settled(score), 1).cast("decimal(4,1)"),
+        "recommendation_rate": half_up_ratio(F.col("_recommend") * 100,
+                                             F.col("total_service_calls"), 1, 0, 4),
     })
     names = staged_technicians.select("technician_id", "technician_name")
     return scored.join(names, "technician_id").select(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,11 +45,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
-def table_exists(data_dir: str, name: str) -> bool:
-    path = table_path(data_dir, name)
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.removeprefix("file:"))
+def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether Spark finds the table, on whatever file system the folder lies."""
+    try:
+        spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 class Tables:
@@ -81,7 +85,7 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every raw table present in the folder; absent tables give no row."""
-    present = {n: read_table(spark, data_dir, n) for n in RAW_TABLES if table_exists(data_dir, n)}
+    present = {n: read_table(spark, data_dir, n) for n in RAW_TABLES if table_exists(spark, data_dir, n)}
     if not present:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     return count_rows(present)
