@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 #: Text handed to one call of an operator's kernel; bounds what a Python worker holds.
 BATCH_BYTES = 8 << 20
+#: The same for kernels that need many times the text's own size.
+SMALL_BATCH_BYTES = 2 << 20
 
 
 def text_slices(batch: pa.RecordBatch, text: int, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

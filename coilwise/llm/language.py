@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from coilwise.llm.batches import add_text_columns, text_slices
+from coilwise.llm.batches import SMALL_BATCH_BYTES, add_text_columns, text_slices
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -108,7 +108,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     def count(batches):
         sums: dict[str, np.ndarray] = {}
         for whole in batches:
-            for batch in text_slices(whole, 1):
+            for batch in text_slices(whole, 1, SMALL_BATCH_BYTES):
                 labels, texts = (c.to_pylist() for c in batch.columns)
                 for label in set(labels):
                     found, _ = trigram_buckets([t for t, x in zip(texts, labels) if x == label])
@@ -144,7 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()),
                          StructField("ambiguous", BooleanType())])
-    return add_text_columns(docs, text_col, fields, lambda: shared.value.predict)
+    return add_text_columns(docs, text_col, fields, lambda: shared.value.predict, SMALL_BATCH_BYTES)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -235,6 +235,13 @@ def _found(entries: dict, whole: bool) -> pa.RecordBatch:
         ["doc", "print", "start", "run", "whole"])
 
 
+def _rows(batches) -> Iterator[dict]:
+    """Rows one by one, so that a batch of blocks isn't held twice."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _send_runs(parts: int):
     def send(batches):
         for whole in batches:
@@ -260,19 +267,20 @@ def _send_runs(parts: int):
 def _compare_runs(batches):
     """Settle runs that a smaller document has in full; pass on those that differ in part."""
     held = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            entries = _unpack(row)
-            if not row["settled"]:
-                held.append(entries)
-                continue
-            partly = entries["run"] >= 128
-            yield _found(_take(entries, ~partly), True)
-            some = _take(entries, partly)
-            yield _found(some | {"run": some["run"] & np.uint8(127)}, False)
+    for row in _rows(batches):
+        entries = _unpack(row)
+        if not row["settled"]:
+            held.append(entries)
+            continue
+        partly = entries["run"] >= 128
+        yield _found(_take(entries, ~partly), True)
+        some = _take(entries, partly)
+        yield _found(some | {"run": some["run"] & np.uint8(127)}, False)
     if not held:
         return
-    entries, repeated = _ordered(_join(held))
+    entries = _join(held)
+    held.clear()
+    entries, repeated = _ordered(entries)
     yield _found(_take(entries, repeated), True)
     head = _groups(entries["head"])
     different = np.bincount(head[np.diff(_groups(entries["head"], entries["digest"]), prepend=-1) > 0])
