@@ -19,6 +19,7 @@ from coilwise.plans import customers as _customers
 from coilwise.plans import demand as _demand
 from coilwise.plans import field as _field
 from coilwise.plans import notes as _notes_plan
+from coilwise.plans import planning as _planning
 from coilwise.plans import records as _records
 from coilwise.plans import reliability as _reliability
 from coilwise.plans import feeds as _feeds
@@ -723,3 +724,33 @@ def expected_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments, work orders and incident records derived from completed calls."""
     return _records.job_records(Tables(spark, data_dir).service_calls)
+
+
+# ---------------------------------------------------------------- planning
+
+
+def payment_aging(spark: SparkSession, data_dir: str,
+                  as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Open invoice balance per customer in age buckets."""
+    t = Tables(spark, data_dir)
+    return _planning.payment_aging(t.invoices, t.payments, as_of)
+
+
+def subscription_renewals(spark: SparkSession, data_dir: str,
+                          as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Contracts ending in the next 60 days, with segment and satisfaction."""
+    return _planning.subscription_renewals(
+        Tables(spark, data_dir).subscriptions,
+        _segments_frame(spark, data_dir, as_of, _segments.DEFAULT_RUN_TS),
+        customer_satisfaction_metrics(spark, data_dir), as_of)
+
+
+def technician_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked against rostered hours per technician and week."""
+    t = Tables(spark, data_dir)
+    return _planning.technician_utilization(t.technicians, t.service_calls, t.technician_shifts)
+
+
+def recurring_fault_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual fix for each fault that recurs on an equipment model."""
+    return _planning.recurring_fault_fixes(Tables(spark, data_dir).service_calls)

@@ -78,7 +78,15 @@ RAW_TABLE_DDL: dict[str, str] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_TABLE_DDL)
 
+# Tables that planners keep; the raw load and its row counts leave them out.
+PLANNING_TABLE_DDL: dict[str, str] = {
+    "technician_shifts": (
+        "shift_id bigint, technician_id bigint, shift_date date, shift_type string, "
+        "planned_hours decimal(4,2), status string"
+    ),
+}
+
 
 def raw_schema(name: str) -> StructType:
     """The declared ``StructType`` of a raw table."""
-    return StructType.fromDDL(RAW_TABLE_DDL[name])
+    return StructType.fromDDL((RAW_TABLE_DDL | PLANNING_TABLE_DDL)[name])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coilwise.sources.schemas import RAW_TABLES, raw_schema
+from coilwise.sources.schemas import PLANNING_TABLE_DDL, RAW_TABLES, raw_schema
 
 
 class SchemaMismatch(ValueError):
@@ -65,7 +65,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in RAW_TABLES:
+        if name.startswith("_") or name not in (*RAW_TABLES, *PLANNING_TABLE_DDL):
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.data_dir, name)
