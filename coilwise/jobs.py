@@ -26,7 +26,7 @@ from coilwise.plans import feeds as _feeds
 from coilwise.plans import quality as _quality
 from coilwise.plans import segments as _segments
 from coilwise.plans import service, staging
-from coilwise.session import warehouse_dir
+from coilwise.session import checkpoint_dir, warehouse_dir
 from coilwise.sources import sinks
 from coilwise.sources.schemas import RAW_TABLES
 from coilwise.sources.tables import Tables, count_rows, read_table
@@ -128,6 +128,12 @@ def _features(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
                                               t.payments, t.customer_feedback, as_of)
 
 
+def _stored_features(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    """The features, written once for jobs that go over them several times."""
+    checkpoint_dir(spark)
+    return _features(spark, data_dir, as_of).checkpoint(eager=True)
+
+
 def customer_service_metrics(spark: SparkSession, data_dir: str,
                              as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
     """Per-customer recency, frequency, spend, mix and seasonality."""
@@ -153,7 +159,7 @@ def customer_features(spark: SparkSession, data_dir: str,
                       as_of: dt.date | str = staging.DEFAULT_AS_OF,
                       validate: bool = True) -> DataFrame:
     """One feature row per customer; fails when the features are inconsistent."""
-    features = _features(spark, data_dir, as_of)
+    features = _stored_features(spark, data_dir, as_of)
     if validate:
         _customers.validate_features(features)
     return features
@@ -198,7 +204,7 @@ def feature_consistency_violations(spark: SparkSession, data_dir: str,
 
 
 def _segments_frame(spark, data_dir, as_of, run_ts) -> DataFrame:
-    return _segments.customer_segments(_features(spark, data_dir, as_of), run_ts)
+    return _segments.customer_segments(_stored_features(spark, data_dir, as_of), run_ts)
 
 
 def customer_segments(spark: SparkSession, data_dir: str,
