@@ -39,6 +39,12 @@ REACH = LENGTH - SEED + 1
 COMMON = 64
 #: Text hashed at once; each byte takes about 50 more while it is.
 HASHED_BYTES = 2 << 20
+#: Texts or blocks of runs that a worker gets at once.
+SENT_BYTES = 4 << 20
+#: Shares of a part's runs, by least hash, that are sorted one after the other.
+SHARES = 4
+#: Blocks of suffixes that make one batch for the index; fewer, larger ones merge faster.
+INDEXED_BYTES = 16 << 20
 _P = 0x9E3779B97F4A7C15
 _NOWHERE = 0xFFFFFFFF
 #: One entry: two digests, where it starts, how many suffixes it stands for, and its document.
@@ -266,25 +272,27 @@ def _send_runs(parts: int):
 
 def _compare_runs(batches):
     """Settle runs that a smaller document has in full; pass on those that differ in part."""
-    held = []
+    held = [[] for _ in range(SHARES)]
     for row in _rows(batches):
         entries = _unpack(row)
         if not row["settled"]:
-            held.append(entries)
+            share = entries["head"] % np.uint64(SHARES)
+            for i, own in enumerate(held):
+                own.append(_take(entries, share == i))
             continue
         partly = entries["run"] >= 128
         yield _found(_take(entries, ~partly), True)
         some = _take(entries, partly)
         yield _found(some | {"run": some["run"] & np.uint8(127)}, False)
-    if not held:
-        return
-    entries = _join(held)
-    held.clear()
-    entries, repeated = _ordered(entries)
-    yield _found(_take(entries, repeated), True)
-    head = _groups(entries["head"])
-    different = np.bincount(head[np.diff(_groups(entries["head"], entries["digest"]), prepend=-1) > 0])
-    yield _found(_take(entries, ~repeated & (different[head] > 1)), False)
+    while held:
+        own = held.pop()
+        if not sum(len(entries["head"]) for entries in own):
+            continue
+        entries, repeated = _ordered(_join(own))
+        yield _found(_take(entries, repeated), True)
+        head = _groups(entries["head"])
+        different = np.bincount(head[np.diff(_groups(entries["head"], entries["digest"]), prepend=-1) > 0])
+        yield _found(_take(entries, ~repeated & (different[head] > 1)), False)
 
 
 def _send_suffixes(parts: int):
@@ -356,14 +364,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .withColumn("__print", F.hash(text_col))
     texts = keyed.select("__doc", "__print", F.coalesce(text_col, F.lit("")).alias("text"))
     runs = stored(texts.mapInArrow(_send_runs(parts), _BLOCK).repartition(parts, "part")
-                  .mapInArrow(_compare_runs, _FOUND))
+                  .mapInArrow(_compare_runs, _FOUND), SENT_BYTES)
     release_shuffles(docs.sparkSession)
     by_doc = lambda rows, name: rows.groupBy(F.col("doc").alias("__doc"), F.col("print").alias("__print")) \
         .agg(F.collect_list(F.struct("start", "run")).alias(name))
     partly = by_doc(runs.filter("not whole"), "marks")
     suffixes = stored(texts.join(partly, ["__doc", "__print"])
                       .mapInArrow(_send_suffixes(parts), _BLOCK).repartition(parts, "part")
-                      .mapInArrow(_index_suffixes, _FOUND))
+                      .mapInArrow(_index_suffixes, _FOUND), INDEXED_BYTES)
     release_shuffles(docs.sparkSession)
     spans = by_doc(runs.filter("whole").union(suffixes), "__spans")
     rows = keyed.join(spans, ["__doc", "__print"], "left").drop("__doc", "__print")

@@ -11,15 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from coilwise.session import checkpoint_dir
 
 
-def stored(df: DataFrame) -> DataFrame:
+#: Most bytes that one Arrow batch takes to a Python worker.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def stored(df: DataFrame, batch_bytes: int | None = None) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it from there.
 
     This cuts lineage like a checkpoint does, but compressed and by column. The
-    files stay with the session's other checkpoints.
+    files stay with the session's other checkpoints. ``batch_bytes`` bounds the Arrow
+    batches of this write, for rows so large that Spark's usual batch takes too much.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    usual = spark.conf.get(BATCH_LIMIT)
+    try:
+        if batch_bytes:
+            spark.conf.set(BATCH_LIMIT, str(batch_bytes))
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_LIMIT, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def release_shuffles(spark: SparkSession) -> None:
