@@ -83,24 +83,28 @@ def read_log(spark: SparkSession, table: str) -> DataFrame | None:
 COMPACT_EVERY = 10
 
 
-def _latest_compaction(spark: SparkSession, table: str) -> int | None:
-    """Batch id of the newest compacted snapshot, read from its folder names only."""
+def _latest_compaction(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """Batch id of the newest compacted snapshot, read from its folder names only.
+
+    With ``before``, snapshots of that batch or later don't count: a batch that is
+    retried after a crash must not read what its first attempt wrote.
+    """
     compact = read_log(spark, f"{table}_compact")
     if compact is None:
         return None
     marks = [int(m.group(1)) for f in compact.inputFiles()
              for m in [re.search(r"upto=(\d+)", f)] if m]
-    return max(marks) if marks else None
+    return max((m for m in marks if before is None or m < before), default=None)
 
 
 def resolve_latest(spark: SparkSession, table: str, keys: Sequence[str],
-                   order: Sequence[Column]) -> DataFrame | None:
-    """Newest version of each key: the newest compacted snapshot of the log plus
-    the batches written after it."""
+                   order: Sequence[Column], before: int | None = None) -> DataFrame | None:
+    """Newest version of each key: the newest compacted snapshot of the log (older than
+    batch ``before``, if given) plus the batches written after it."""
     log = read_log(spark, table)
     if log is None:
         return None
-    upto = _latest_compaction(spark, table)
+    upto = _latest_compaction(spark, table, before)
     if upto is None:
         return latest_per_key(log.drop("batch_id"), keys, order)
     base = spark.read.parquet(f"{table}_compact/upto={upto}")
@@ -109,13 +113,16 @@ def resolve_latest(spark: SparkSession, table: str, keys: Sequence[str],
 
 
 def resolve_keys(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[Column],
-                 wanted: DataFrame) -> DataFrame | None:
+                 wanted: DataFrame, before: int | None = None) -> DataFrame | None:
     """Newest version of only the keys listed in ``wanted``: a filtered scan of the
-    log and a shuffle of just those keys, instead of resolving the whole state."""
+    log and a shuffle of just those keys, instead of resolving the whole state.
+    With ``before``, the versions as they were when that batch began."""
     log = read_log(spark, table)
     if log is None:
         return None
-    upto = _latest_compaction(spark, table)
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
+    upto = _latest_compaction(spark, table, before)
     rows = log if upto is None else spark.read.parquet(f"{table}_compact/upto={upto}").unionByName(
         log.filter(F.col("batch_id") > upto).drop("batch_id"), allowMissingColumns=True)
     rows = rows.drop("batch_id") if "batch_id" in rows.columns else rows
@@ -143,7 +150,7 @@ def compact_log(spark: SparkSession, table: str, keys: Sequence[str], order: Seq
     every = every or COMPACT_EVERY
     if batch_id % every != every - 1:
         return
-    current = resolve_latest(spark, table, keys, order)
+    current = resolve_latest(spark, table, keys, order, before=batch_id)
     if current is not None:
         current.write.mode("overwrite").parquet(f"{table}_compact/upto={batch_id}")
 
@@ -348,7 +355,7 @@ def stream_operations_summary(spark: SparkSession, data_dir: str,
         newest = latest_per_key(batch, EVENT_KEYS, event_order())
         new_calls = newest.filter(F.col("kind") == "call")
         # The versions these calls had before this batch: only the batch's keys are resolved.
-        previous = resolve_keys(spark, state, EVENT_KEYS, event_order(), new_calls)
+        previous = resolve_keys(spark, state, EVENT_KEYS, event_order(), new_calls, before=batch_id)
         touched = new_calls.select("service_date")
         if previous is not None:
             touched = touched.unionByName(previous.select("service_date"))
@@ -430,9 +437,16 @@ def stream_segment_refresh(spark: SparkSession, data_dir: str,
     stats = spark.read.parquet(stats_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, ["service_call_id"], call_order()), calls_state, batch_id)
+        newest = latest_per_key(batch, ["service_call_id"], call_order())
+        previous = resolve_keys(spark, calls_state, ["service_call_id"], call_order(), newest,
+                                before=batch_id)
+        write_batch(newest, calls_state, batch_id)
         calls_now = resolve_latest(spark, calls_state, ["service_call_id"], call_order())
-        touched = (batch.select("customer_id").distinct()
+        # A call that moved to another customer changes the figures of both.
+        owners = batch.select("customer_id")
+        if previous is not None:
+            owners = owners.unionByName(previous.select("customer_id"))
+        touched = (owners.distinct()
                    .join(base.select("customer_id"), "customer_id", "left_semi"))
         customers = t.customers.join(touched, "customer_id", "left_semi")
         features = build_customer_features(customers, calls_now, t.invoices, t.payments,

@@ -6,11 +6,12 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from coilwise import jobs
 from coilwise.streaming import feeds
-from tests.conftest import assert_same_rows, rows_of
+from tests.conftest import assert_same_rows, duck, rows_of
 
 
 def _split_feed(spark, src_dir: str, dst_dir: str, table: str, parts: int, seed: int = 5) -> None:
@@ -137,3 +138,24 @@ def test_operations_summary_with_compaction(spark, sf001, monkeypatch):
     want = {r[0]: r[1] for r in duck(sf001, feeds.STREAMING_SQL["stream_live_kpis"])}
     assert kpis["active_jobs"] == want["active_jobs"]
     assert abs(kpis["technicians_busy_pct"] - want["technicians_busy_pct"]) < 1e-9
+
+
+@pytest.mark.parametrize("failing", ["state", "daily"])
+def test_operations_summary_restarts_after_a_crash(spark, sf001, monkeypatch, failing):
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+    feed = _feed_dir(spark, sf001, ["service_calls", "customer_feedback", "technician_locations"], 3)
+    wh = tempfile.mkdtemp(prefix="coilwise-wh-")
+    write = feeds.write_batch
+
+    def crash(df, table, batch_id):
+        write(df, table, batch_id)
+        if batch_id == 1 and table.endswith(f"/{failing}"):
+            raise RuntimeError("the machine went down")
+
+    monkeypatch.setattr(feeds, "write_batch", crash)
+    for _ in range(2):
+        with pytest.raises(Exception, match="the machine went down"):
+            feeds.stream_operations_summary(spark, feed, warehouse=wh, max_files=1)
+    monkeypatch.setattr(feeds, "write_batch", write)
+    got = feeds.stream_operations_summary(spark, feed, warehouse=wh, max_files=1)
+    assert_same_rows(rows_of(got), duck(sf001, feeds.STREAMING_SQL["stream_operations_summary"]))
