@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilwise.operators import checks, generic
+from coilwise.plans import audits as _audits
 from coilwise.plans import clustering as _clustering
 from coilwise.plans import customers as _customers
 from coilwise.plans import demand as _demand
 from coilwise.plans import field as _field
+from coilwise.plans import history as _history
 from coilwise.plans import notes as _notes_plan
 from coilwise.plans import planning as _planning
 from coilwise.plans import records as _records
@@ -28,7 +30,7 @@ from coilwise.plans import segments as _segments
 from coilwise.plans import service, staging
 from coilwise.session import checkpoint_dir, warehouse_dir
 from coilwise.sources import sinks
-from coilwise.sources.schemas import RAW_TABLES
+from coilwise.sources.schemas import PLANNING_TABLE_DDL, RAW_TABLES
 from coilwise.sources.tables import Tables, count_rows, read_table
 from coilwise.sources.tables import table_row_counts as _table_row_counts
 from coilwise.streaming.feeds import (
@@ -760,3 +762,42 @@ def technician_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurring_fault_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual fix for each fault that recurs on an equipment model."""
     return _planning.recurring_fault_fixes(Tables(spark, data_dir).service_calls)
+
+
+# ---------------------------------------------------------------- history and audits
+
+
+def call_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past state of every call with its validity period."""
+    return _history.call_status_history(Tables(spark, data_dir).service_calls)
+
+
+def first_time_fix_rate(spark: SparkSession, data_dir: str,
+                        as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Share of each technician's repairs without another repair within 30 days."""
+    t = Tables(spark, data_dir)
+    return _history.first_time_fix_rate(t.technicians, t.service_calls, as_of)
+
+
+def quarterly_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost, margin and growth per quarter and service type."""
+    t = Tables(spark, data_dir)
+    return _history.quarterly_profitability(t.service_calls, t.invoices)
+
+
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of invoice ids that no invoice carries."""
+    return _audits.invoice_number_gaps(Tables(spark, data_dir).invoices)
+
+
+def profile_raw_tables(spark: SparkSession, data_dir: str,
+                       forbidden: tuple[str, ...] = _audits.PLACEHOLDERS) -> DataFrame:
+    """Profile of every column of the raw tables with the checks that it fails."""
+    t = Tables(spark, data_dir)
+    return _audits.profile_raw_tables({n: getattr(t, n) for n in (*RAW_TABLES, *PLANNING_TABLE_DDL)}, forbidden)
+
+
+def reconcile_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback and invoices against the calls they belong to."""
+    t = Tables(spark, data_dir)
+    return _audits.reconcile_call_records(t.service_calls, t.customer_feedback, t.invoices)
