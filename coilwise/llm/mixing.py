@@ -4,7 +4,8 @@ Documents fall into cells of source, language and topic. The cells' token weight
 are scaled to one set of target shares after the other, again and again, until all
 three sets hold at once. Each document is then drawn with its cell's weight over
 the tokens that the cell has, so the sample meets the targets with as little change
-to the corpus as possible.
+to the corpus as possible. Scarce values do not limit the sample: what has less text
+than its share asks for is kept whole, and the others make up the rest.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ TEMPER = 0.7
 LEAST_SHARE = 0.01
 OTHERS = "(others)"
 TOPIC_BITS = 3
+#: Part of the corpus's tokens that a sample has unless told otherwise.
+SAMPLE_SHARE = 0.5
 
 
 def add_cells(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -43,27 +46,54 @@ def add_cells(docs: DataFrame, text_col: str = "text") -> DataFrame:
                                       .cast("string"))).drop("__words", "__hashes")
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 10_000,
-         gap: float = 1e-9) -> tuple[np.ndarray, float]:
+def fill(have: np.ndarray, aim: np.ndarray, size: float) -> np.ndarray:
+    """Deal ``size`` out in proportion to ``aim``, but to no value more than it has.
+
+    What scarce values cannot take goes to the others in proportion.
+    """
+    level = 0.0
+    while True:
+        short = have <= level * aim
+        rest = aim[~short].sum()
+        higher = (size - have[short & (aim > 0)].sum()) / rest if rest > 0 else level
+        if higher <= level * (1 + 1e-12):
+            return np.minimum(have, level * aim)
+        level = higher
+
+
+def rake(tokens: np.ndarray, targets: list[np.ndarray], most: np.ndarray | None = None,
+         rounds: int = 10_000, gap: float = 1e-9) -> tuple[np.ndarray, float]:
     """Scale a table of cells until its sums along every axis are the targets.
 
-    Returns the weights (summing to 1) and the largest distance of a share from its
-    target. It is above ``gap`` only if empty cells make the targets impossible.
+    No weight gets above its cell in ``most``; values whose target is all they have are
+    kept whole. Returns the weights and the largest distance of a sum from its target.
+    It is above ``gap`` only if empty or full cells make the targets impossible.
     """
+    most = np.full(tokens.shape, np.inf) if most is None else most
     weights = tokens / max(tokens.sum(), 1e-300)
     axes = range(tokens.ndim)
-    away = 0.0
-    for _ in range(rounds):
+    along = lambda table, axis: table.sum(axis=tuple(a for a in axes if a != axis))
+    spread = lambda values, axis: values.reshape([-1 if a == axis else 1 for a in axes])
+    for axis, target in enumerate(targets):
+        weights = np.where(spread(target >= along(most, axis) * (1 - 1e-9), axis) & (tokens > 0), np.inf, weights)
+    for axis, target in enumerate(targets):
+        weights = np.where(spread(target > 0, axis), weights, 0.0)
+    away = np.inf
+    for turn in range(rounds):
         for axis, target in enumerate(targets):
-            sums = weights.sum(axis=tuple(a for a in axes if a != axis))
-            scale = np.divide(target, sums, out=np.zeros_like(sums), where=sums > 0)
-            weights = weights * scale.reshape([-1 if a == axis else 1 for a in axes])
-        before, away = away, max(
-            np.abs(weights.sum(axis=tuple(a for a in axes if a != axis)) - target).max(initial=0)
-            for axis, target in enumerate(targets))
-        if away <= gap or abs(before - away) <= 1e-15:
+            full = weights >= most
+            held, free = along(np.where(full, most, 0.0), axis), along(np.where(full, 0.0, weights), axis)
+            # Full cells stay full while the others can meet the target; else all shrink.
+            exact = (target > held) & (free > 0)
+            scale = np.divide(np.where(exact, target - held, target), np.where(exact, free, held + free),
+                              out=np.ones_like(held), where=held + free > 0)
+            weights = weights * spread(scale, axis)
+        drawn = np.minimum(weights, most)
+        before, away = away, max(np.abs(along(drawn, axis) - target).max(initial=0)
+                                 for axis, target in enumerate(targets))
+        if away <= gap or turn > 50 and away > 0.999 * before:
             break
-    return weights, away
+    return np.minimum(weights, most), away
 
 
 @dataclass
@@ -77,14 +107,14 @@ class Mix:
 
 
 def fit_mix(cells: DataFrame, columns: list[str], targets: Mapping[str, Mapping[str, float]] | None = None,
-            sample_share: float | None = None) -> Mix:
+            sample_share: float = SAMPLE_SHARE) -> Mix:
     """Fit every cell's chance of being drawn.
 
     ``cells`` has ``n_tokens`` and ``columns``. ``targets`` gives shares by column and
     value; columns without any get the corpus's own shares raised to ``TEMPER``. Only
     values with at least ``LEAST_SHARE`` of the tokens are classes of their own, at most
-    100 a column, so what reaches the driver is bounded. The sample is as large as it
-    can be without drawing a document twice, or ``sample_share`` of that.
+    100 a column, so what reaches the driver is bounded. The sample has ``sample_share``
+    of all tokens, or less if values with a target have less.
     """
     named = cells.select("n_tokens", *[F.coalesce(F.col(c).cast("string"), F.lit(OTHERS)).alias(c) for c in columns])
     sums = named.groupBy(*columns).agg(F.sum("n_tokens").cast("double").alias("n")).checkpoint()
@@ -96,16 +126,19 @@ def fit_mix(cells: DataFrame, columns: list[str], targets: Mapping[str, Mapping[
     tokens = np.zeros([len(own) for own in classes])
     for row in folded.groupBy(*columns).agg(F.sum("n").alias("n")).collect():
         tokens[tuple(own.index(row[c]) for c, own in zip(columns, classes))] = row.n
+    tokens /= max(total, 1e-300)
+    haves = [tokens.sum(axis=tuple(a for a in range(tokens.ndim) if a != axis)) for axis in range(tokens.ndim)]
     aims = []
-    for axis, (c, own) in enumerate(zip(columns, classes)):
-        have = tokens.sum(axis=tuple(a for a in range(tokens.ndim) if a != axis))
+    for c, own, have in zip(columns, classes, haves):
         given = (targets or {}).get(c)
         aim = np.array([given.get(v, 0.0) for v in own]) if given else have ** TEMPER
-        aim = np.where(have > 0, aim, 0.0)
         aims.append(aim / max(aim.sum(), 1e-300))
-    weights, gap = rake(tokens, aims)
-    ratio = np.divide(weights, tokens, out=np.zeros_like(weights), where=tokens > 0)
-    chance = ratio / max(ratio.max(initial=0), 1e-300) * (1.0 if sample_share is None else sample_share)
+    size = min([sample_share, *(have[aim > 0].sum() for have, aim in zip(haves, aims))])
+    weights, _ = rake(tokens, [fill(have, aim, size) for have, aim in zip(haves, aims)], tokens)
+    shares = weights / max(weights.sum(), 1e-300)
+    gap = max(np.abs(shares.sum(axis=tuple(a for a in range(tokens.ndim) if a != axis)) - aim).max(initial=0)
+              for axis, aim in enumerate(aims))
+    chance = np.divide(weights, tokens, out=np.zeros_like(weights), where=tokens > 0)
     rows = [(*(own[i] for own, i in zip(classes, at)), float(chance[at]))
             for at in zip(*np.nonzero(tokens))]
     return Mix(columns, classes, rows, gap)

@@ -147,3 +147,21 @@ def test_the_sample_meets_given_targets(spark, sf01, odd_docs):
     assert all(0 <= r.probability <= 1 for r in got) and any(r.sampled for r in got)
     assert mixing.mix_documents(odd_docs).count() == len(ODD)
     assert mixing.mix_documents(odd_docs.limit(0)).count() == 0
+
+
+def test_a_tiny_class_does_not_shrink_the_sample(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang", "source")
+    # Made-up documents: one of a new source, one without a language.
+    tiny = spark.createDataFrame([(-1, "word " * 100, "en", "tiny"), (-2, "word " * 20, None, "src1")], docs.schema)
+    got = {r.doc_id: r for r in mixing.mix_documents(docs.union(tiny)).collect()}
+    drawn = sum(r.n_tokens * r.probability for r in got.values()) / sum(r.n_tokens for r in got.values())
+    assert abs(drawn - mixing.SAMPLE_SHARE) < 0.01
+    assert got[-1].probability == got[-2].probability == 1
+
+
+def test_raking_keeps_scarce_values_whole():
+    tokens = np.array([[0.001, 0.0], [0.499, 0.5]])
+    goals = [mixing.fill(tokens.sum(axis=1), np.array([0.3, 0.7]), 0.5), np.array([0.3, 0.2])]
+    assert np.allclose(goals[0], [0.001, 0.499])
+    weights, gap = mixing.rake(tokens, goals, tokens)
+    assert gap < 1e-9 and (weights <= tokens).all() and np.allclose(weights, [[0.001, 0], [0.299, 0.2]])
