@@ -165,3 +165,19 @@ def test_raking_keeps_scarce_values_whole():
     assert np.allclose(goals[0], [0.001, 0.499])
     weights, gap = mixing.rake(tokens, goals, tokens)
     assert gap < 1e-9 and (weights <= tokens).all() and np.allclose(weights, [[0.001, 0], [0.299, 0.2]])
+
+
+def test_small_sources_have_marginals_of_their_own(spark):
+    rows = [("hot", lang, f"t{t}", 40_000 + 9_000 * t) for lang in ("en", None) for t in range(3)] \
+        + [(f"s{i}", lang, f"t{i % 3}", 10 + 10 * i) for i in range(40) for lang in ("en", None)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, n_tokens long")
+    columns, aims = ["source", "lang", "topic"], {"source": {"hot": 0.918, "s39": 0.002, "s38": 0.08}}
+    mixes = [mixing.fit_mix(cells, columns, sample_share=0.3, driver_cells=n) for n in (1 << 18, 0)]
+    local, spread = ({tuple(r[:3]): r.probability for r in m.chances.collect()} for m in mixes)
+    assert len(local) == len(spread) == len(rows) and abs(mixes[0].gap - mixes[1].gap) < 1e-3
+    assert max(abs(local[k] - spread[k]) for k in local) < 0.01
+    for n in (1 << 18, 0):
+        mix = mixing.fit_mix(cells, columns[:1], aims, sample_share=0.05, driver_cells=n)
+        got = {r[0]: r.probability for r in mix.chances.collect()}
+        assert got["s0"] == 0 and 0 < got["s39"] < 1 and got["s38"] == 1
+        assert abs(got["s39"] * 800 / (0.05 * sum(r[3] for r in rows)) - 0.002) < 1e-4
