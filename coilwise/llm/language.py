@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 from coilwise.llm.batches import SMALL_BATCH_BYTES, add_text_columns, text_slices
 
 BUCKETS = 1 << 16
+#: Trigram weights of a model at most; with many languages trigrams share buckets.
+MODEL_WEIGHTS = 1 << 24
 UNKNOWN = "und"
 #: Gain from a text's mean log odds to the margin that the loss sees.
 GAIN = 6.0
@@ -42,12 +45,9 @@ def codewords(n: int) -> np.ndarray:
         bits = splits[None, :] >> np.arange(n)[:, None] & 1
     else:
         size = 2 << (n - 1).bit_length()
-        both = np.arange(n)[:, None] & np.arange(1, size)[None, :]
-        bits = np.zeros_like(both)
-        while both.any():
-            bits ^= both & 1
-            both >>= 1
-    code = 2 * bits - 1
+        columns = np.arange(1, size)
+        bits = np.stack([np.bitwise_count(i & columns) & 1 for i in range(n)])
+    code = 2 * bits.astype(np.int8) - 1
     return code[:, np.ptp(code, axis=0) > 0]
 
 
@@ -79,12 +79,14 @@ class LanguageModel:
 
     def _decode(self, texts: list[str]) -> list[tuple[str, float, bool]]:
         found, starts = trigram_buckets(texts)
+        found %= self.weights.shape[1]
         sizes = np.diff(starts, append=len(found))
         margins = np.empty((len(texts), len(self.weights)))
         for bit, weights in enumerate(self.weights):
             margins[:, bit] = np.add.reduceat(weights[found], starts, dtype=np.float64) / sizes
-        loss = np.logaddexp(0, -GAIN * margins[:, None, :] * self.code[None, :, :]).sum(axis=2)
-        chance = np.exp(loss.min(axis=1, keepdims=True) - loss)
+        # Logistic losses of a bit and its opposite differ by the margin: one product compares all languages.
+        lean = GAIN / 2 * margins @ self.code.T
+        chance = np.exp(lean - lean.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         best = chance.argmax(axis=1)
         score = chance[np.arange(len(best)), best]
@@ -92,18 +94,19 @@ class LanguageModel:
 
 
 def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    least_share: float = 0.001) -> LanguageModel:
+                    most: int = MODEL_WEIGHTS) -> LanguageModel:
     """Learn from every row that has a text and a label.
 
-    Trigrams are counted on the executors and summed by label and bucket. Labels
-    below ``least_share`` of the labelled rows are not learned, so at most
-    1 / ``least_share`` labels of 65,536 buckets reach the driver. Without any
-    labelled row the model answers ``und`` only.
+    Trigrams are counted on the executors and summed by label and bucket. Every label
+    is learned, however rare. Buckets get fewer as labels get more, so the model has
+    about ``most`` weights. Without any labelled row the model answers ``und`` only.
     """
     rows = docs.select(F.col(lang_col).alias("label"), F.col(text_col).alias("text")).dropna()
-    sizes = rows.groupBy("label").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    kept = sorted(r.label for r in sizes.filter(F.col("count") >= least_share * total).collect())
+    kept = sorted(r.label for r in rows.select("label").distinct().collect())
+    code = codewords(len(kept))
+    buckets = BUCKETS
+    while buckets > 1 and buckets * code.shape[1] > most:
+        buckets //= 2
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}
@@ -112,27 +115,26 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                 labels, texts = (c.to_pylist() for c in batch.columns)
                 for label in set(labels):
                     found, _ = trigram_buckets([t for t, x in zip(texts, labels) if x == label])
-                    sums.setdefault(label, np.zeros(BUCKETS, np.int64))
-                    sums[label] += np.bincount(found, minlength=BUCKETS)
+                    sums.setdefault(label, np.zeros(buckets, np.int64))
+                    sums[label] += np.bincount(found % buckets, minlength=buckets)
         for label, n in sums.items():
             there = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([label] * len(there), pa.string()), pa.array(there, pa.int64()),
                  pa.array(n[there], pa.int64())], ["label", "bucket", "n"])
 
-    counts = np.full((len(kept), BUCKETS), 0.5)
+    counts = np.zeros((len(kept), buckets))
     if kept:
-        found = (rows.filter(F.col("label").isin(kept))
-                 .mapInArrow(count, "label string, bucket long, n long")
+        found = (rows.mapInArrow(count, "label string, bucket long, n long")
                  .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow())
-        place = {label: i for i, label in enumerate(kept)}
-        at = [place[x] for x in found["label"].to_pylist()]
-        counts[at, found["bucket"].to_numpy()] += found["n"].to_numpy()
+        at = pc.index_in(found["label"], pa.array(kept, found["label"].type)).to_numpy()
+        counts[at, found["bucket"].to_numpy()] = found["n"].to_numpy()
+    # Half a trigram a bucket, but no more than a tenth of a rare label's own text.
+    counts += np.minimum(0.5, np.maximum(counts.sum(axis=1, keepdims=True), 1) / (10 * buckets))
     share = counts / counts.sum(axis=1, keepdims=True)
-    code = codewords(len(kept))
-    weights = [np.log(share[bit > 0].mean(axis=0)) - np.log(share[bit < 0].mean(axis=0))
+    weights = [np.log((bit > 0) @ share / (bit > 0).sum()) - np.log((bit < 0) @ share / (bit < 0).sum())
                for bit in code.T]
-    return LanguageModel(kept, code, np.array(weights, np.float32).reshape(len(weights), BUCKETS))
+    return LanguageModel(kept, code, np.array(weights, np.float32).reshape(len(weights), buckets))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -181,3 +181,24 @@ def test_small_sources_have_marginals_of_their_own(spark):
         got = {r[0]: r.probability for r in mix.chances.collect()}
         assert got["s0"] == 0 and 0 < got["s39"] < 1 and got["s38"] == 1
         assert abs(got["s39"] * 800 / (0.05 * sum(r[3] for r in rows)) - 0.002) < 1e-4
+
+
+def test_a_rare_language_is_learned(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    spanish = docs.filter("lang = 'es'").orderBy("doc_id")
+    few, others = spanish.limit(4), docs.filter("lang != 'es'")
+    common = others.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(6)))).drop("copy")
+    model = language.train_languages(common.union(few))  # under 0.1 % of the rows
+    got = language.identify_languages(spanish.offset(4), model).select("lang_pred").collect()
+    assert sum(r.lang_pred == "es" for r in got) >= 0.95 * len(got)
+
+
+def test_many_languages_share_a_bounded_model(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("text", "lang").limit(300)
+    # Made-up labels with made-up words, besides the real ones.
+    made = spark.range(40).select(F.repeat(F.concat(F.lit(" "), F.translate(F.sha2(F.col("id").cast("string"), 256),
+                                  "0123456789", "ghijklmnop")), 20).alias("text"), F.concat(F.lit("x"), "id").alias("lang"))
+    model = language.train_languages(docs.union(made), most=1 << 20)
+    assert len(model.languages) == 44 and model.weights.size <= 1 << 20
+    got = language.identify_languages(docs.union(made), model).select("lang", "lang_pred").collect()
+    assert sum(r.lang == r.lang_pred for r in got) >= 0.95 * len(got)
