@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-FRACTION = 1 / 8
+#: High enough that a passage of ten words has several hashes below the limit.
+FRACTION = 3 / 4
 _LOWEST = -(1 << 63)
 
 

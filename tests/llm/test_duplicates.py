@@ -103,3 +103,17 @@ def test_fingerprints_and_next_documents(spark):
     same = fingerprints.compare_with_edits(spark.createDataFrame([(1, "a b", "x"), (2, "A  b", "x")], SCHEMA)).collect()
     assert same[0].own == same[1].own
     assert fingerprints.compare_with_edits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_texts_contain_their_short_passages(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(500)]
+        at, size = rng.randrange(400), 10 + i % 21
+        rows.append((" ".join(words), " ".join(words[at:at + size])))
+    docs = spark.createDataFrame(rows, "whole string, passage string")
+    for name in ("whole", "passage"):
+        docs = fingerprints.add_fingerprint(docs, docs[name], f"{name}_print")
+    got = [r[0] for r in docs.select(fingerprints.likeness("whole_print", "passage_print")).collect()]
+    assert sum(x == 1 for x in got) >= 0.99 * len(got)
