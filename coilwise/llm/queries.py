@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilwise.llm import (
-    fingerprints, language, licenses, mixing, near_copies, piece_codec, quality_rules, repeats,
-    token_counts, url_rules,
+    alignment, common_lines, fingerprints, language, licenses, merkle, mixing, near_copies,
+    piece_codec, quality_rules, repeats, token_counts, url_rules,
 )
 
 TOKEN_LIMIT = 1024
@@ -101,3 +102,31 @@ def filter_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
     return url_rules.judge_urls(pages, url_rules.rule_table(spark)) \
         .select("page_id", "host", "path", "rule", "verdict")
+
+
+def prove_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place in the Merkle tree of all, with every third one's text altered as a test."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rows = merkle.dataset_tree(
+        _documents(spark, sf_dir, *columns), columns, altered={"text": lowered},
+        where=F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0)
+    beside = F.transform("path", lambda step: F.concat(step["before"], step["after"]))
+    return rows.select("doc_id", "leaf", "subroot", "root",
+                       F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"),
+                       F.col("version_root").alias("folded_root"),
+                       (F.col("version_root") == F.col("root")).alias("verified"))
+
+
+def align_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover the same bytes of every document."""
+    rows = alignment.align_tokens(_documents(spark, sf_dir, "doc_id", "text"),
+                                  _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return rows.select("doc_id", *alignment.FIGURES, F.when(F.col("groups") == "", "")
+                       .otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def drop_common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten documents or more have."""
+    rows = common_lines.drop_common_lines(_documents(spark, sf_dir, "doc_id", "text"), at_least=10, min_chars=1)
+    return rows.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
