@@ -31,7 +31,7 @@ from coilwise.plans import service, staging
 from coilwise.session import checkpoint_dir, warehouse_dir
 from coilwise.sources import sinks
 from coilwise.sources.schemas import PLANNING_TABLE_DDL, RAW_TABLES
-from coilwise.sources.tables import Tables, count_rows, read_table
+from coilwise.sources.tables import Tables, count_rows, read_table, stored_table
 from coilwise.sources.tables import table_row_counts as _table_row_counts
 from coilwise.streaming.feeds import (
     stream_call_changes, stream_daily_satisfaction, stream_live_kpis, stream_operations_summary,
@@ -436,10 +436,16 @@ def verify_merged_snapshot(spark: SparkSession, data_dir: str,
 def append_call_batch(spark: SparkSession, data_dir: str,
                       batch_start: dt.date | str = _feeds.DEFAULT_BATCH_START,
                       target: str | None = None) -> DataFrame:
-    """Renumber the calls from ``batch_start`` on and append them to a calls dataset."""
-    batch = _feeds.renumber_call_batch(Tables(spark, data_dir).service_calls, batch_start)
-    batch = batch.checkpoint(eager=True)
-    sinks.append_batch(batch, target or _out(spark, None, "appended_calls"))
+    """Renumber the calls from ``batch_start`` on and append them to a calls table.
+
+    ``target`` is that table; ids go on after those it has. Without it the batch starts a
+    table of its own. The table has all columns of the calls, so every job can read it.
+    """
+    calls = Tables(spark, data_dir).service_calls
+    target = target or sinks.new_snapshot_path(_out(spark, None, "appended_calls"))
+    checkpoint_dir(spark)
+    batch = _feeds.renumber_call_batch(calls, batch_start, stored_table(spark, target)).checkpoint()
+    sinks.append_batch(_feeds.renumbered_calls(calls, batch), target)
     return batch
 
 
@@ -626,12 +632,21 @@ def classify_notes(spark: SparkSession, data_dir: str, seed: int = 7,
 def bill_uninvoiced_calls(spark: SparkSession, data_dir: str,
                           issue_date: dt.date | str = dt.date(2025, 1, 1),
                           target: str | None = None) -> DataFrame:
-    """Draft invoices for uninvoiced staged calls, appended to an invoices dataset."""
+    """Draft invoices for uninvoiced staged calls and append them to the invoices table.
+
+    ``target`` is that table (the raw one, or one beside it); calls with an invoice in
+    either are left alone, so a second run drafts nothing. Without it the drafts start a
+    table of their own. Returns the drafts of this run.
+    """
     t = Tables(spark, data_dir)
+    target = target or sinks.new_snapshot_path(_out(spark, None, "drafted_invoices"))
+    invoices, earlier = t.invoices, stored_table(spark, target)
+    if earlier is not None:
+        invoices = invoices.unionByName(earlier.select(*invoices.columns))
+    checkpoint_dir(spark)
     drafts = _records.bill_uninvoiced_calls(staging.stage_service_calls(t.service_calls),
-                                            t.invoices, issue_date)
-    drafts = drafts.checkpoint(eager=True)
-    sinks.append_batch(drafts, target or _out(spark, None, "draft_invoices"))
+                                            invoices, issue_date).checkpoint()
+    sinks.append_batch(_records.invoice_rows(drafts, invoices), target)
     return drafts
 
 

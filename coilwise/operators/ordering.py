@@ -89,28 +89,17 @@ def global_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str
             .drop("_rn", "_total"))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                 small_group_rows: int = 100_000) -> DataFrame:
-    """Exact, interpolated median of ``value`` per group, safe for huge groups.
-
-    Groups up to ``small_group_rows`` values use Spark's ``median``, whose buffer
-    holds at most that many distinct values and merges on the map side. Groups
-    above it (a hot key holding a large share of all rows) are numbered in one
-    global (keys, value) order; each group's first number and size give the one
-    or two middle positions, which are joined back on the row number, so no
-    such group is ever gathered into one task. NULL values are ignored; groups
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Exact, interpolated median of ``value`` per group, safe for groups of any size.
+
+    All values are numbered in one global (keys, value) order. Each group's first number
+    and size give its one or two middle positions, which are joined back on the row
+    number, so no group is ever gathered into one task. NULL values are ignored; groups
     with no value give no row.
     """
     vals = df.select(*keys, value).filter(F.col(value).isNotNull())
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.filter(F.col("_n") > small_group_rows)
-    small = vals.groupBy(*keys).agg(F.median(value).alias(name))
-    if hot.limit(1).count() == 0:
-        return small
-    small = small.join(hot.select(*keys), list(keys), "left_anti")
-    big = vals.join(hot.select(*keys), list(keys), "left_semi")
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
-    numbered = global_row_number(big, order, "_rn")
+    numbered = global_row_number(vals, order, "_rn")
     groups = numbered.groupBy(*keys).agg(F.min("_rn").alias("_first"),
                                          F.count(F.lit(1)).alias("_n"))
     middle = groups.select(
@@ -119,8 +108,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str,
             (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).cast("long"),
             (F.col("_first") + F.floor(F.col("_n") / 2)).cast("long")))).alias("_rn"))
     picked = numbered.select("_rn", F.col(value).alias("_v")).join(middle, "_rn")
-    large = picked.groupBy(*keys).agg(F.avg(F.col("_v").cast("double")).alias(name))
-    return small.unionByName(large)
+    return picked.groupBy(*keys).agg(F.avg(F.col("_v").cast("double")).alias(name))
 
 
 def ordered_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -129,20 +117,8 @@ def ordered_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Dat
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def rank_columns(df: DataFrame, ranks: dict[str, Sequence[Column]],
-                 small_rows: int = 1_000_000) -> DataFrame:
-    """Add several independent 1-based row numbers, one per named total order.
-
-    The frame is checkpointed once and counted. Up to ``small_rows`` rows (a
-    dimension such as technicians) a plain window per order is cheapest; above
-    it every order is numbered with the distributed :func:`global_row_number`.
-    """
-    checkpoint_dir(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
-    if fixed.count() <= small_rows:
-        for name, order in ranks.items():
-            fixed = fixed.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-        return fixed
+def rank_columns(df: DataFrame, ranks: dict[str, Sequence[Column]]) -> DataFrame:
+    """Add several independent 1-based row numbers, one per named total order."""
     for name, order in ranks.items():
-        fixed = global_row_number(fixed, order, name)
-    return fixed
+        df = global_row_number(df, order, name)
+    return df

@@ -36,12 +36,17 @@ def merge_call_changes(calls: DataFrame, cutoff: dt.datetime | str = DEFAULT_CUT
     return merge_upsert(target, batch, ["service_call_id"])
 
 
-def renumber_call_batch(calls: DataFrame,
-                        batch_start: dt.date | str = DEFAULT_BATCH_START) -> DataFrame:
-    """Current calls from ``batch_start`` on, numbered after the highest earlier call id."""
+def renumber_call_batch(calls: DataFrame, batch_start: dt.date | str = DEFAULT_BATCH_START,
+                        appended: DataFrame | None = None) -> DataFrame:
+    """Current calls from ``batch_start`` on, numbered after the highest earlier call id.
+
+    ``appended`` has the calls that earlier batches have added; their ids count too.
+    """
     cur = current_service_calls(calls)
     start = date_lit(batch_start)
     existing = cur.filter(F.col("service_date") < start).select("service_call_id")
+    if appended is not None:
+        existing = existing.unionByName(appended.select("service_call_id"))
     batch = cur.filter(F.col("service_date") >= start).select(
         F.col("service_call_id").alias("source_call_id"), "service_date", "customer_id")
     numbered = continue_ids(existing, batch, "service_call_id",
@@ -50,6 +55,13 @@ def renumber_call_batch(calls: DataFrame,
     return numbered.select("new_service_call_id", "source_call_id", "service_date", "customer_id")
 
 
+def renumbered_calls(calls: DataFrame, batch: DataFrame) -> DataFrame:
+    """The calls of a renumbered batch as whole rows of the calls table, under their new ids."""
+    ids = batch.select(F.col("source_call_id").alias("service_call_id"), "new_service_call_id")
+    return current_service_calls(calls).join(ids, "service_call_id").withColumn(
+        "service_call_id", F.col("new_service_call_id")).select(*calls.columns)
+
+
 def sample_calls(calls: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """A fixed-size, repeatable sample of current calls.
 

@@ -17,6 +17,10 @@ from coilwise.operators.reshape import (
     blank_strings_to_null, column_values, pivot_values, union_tables, unpivot_columns,
 )
 from coilwise.plans.staging import SKILL_COLUMNS, current_service_calls, distinct_feedback
+from coilwise.sources.sinks import continue_ids
+
+#: Note on an invoice that was drafted from its call.
+DRAFT_NOTE = "Drafted from the service call"
 
 # List annual price of each service plan.
 PLAN_PRICES = {"Basic": 120, "Premium": 200, "Comprehensive": 350, "Commercial": 500}
@@ -25,11 +29,17 @@ PLAN_PRICES = {"Basic": 120, "Premium": 200, "Comprehensive": 350, "Commercial":
 def bill_uninvoiced_calls(staged_calls: DataFrame, invoices: DataFrame,
                           issue_date: dt.date | str = dt.date(2025, 1, 1),
                           markup: str = "1.2", tax_rate: str = "0.08") -> DataFrame:
-    """Draft invoices for staged calls that have none, numbered by call id."""
+    """Draft invoices for staged calls that have none, numbered by call id.
+
+    Numbers go on after those of earlier drafts of the same year in ``invoices``.
+    """
     pending = staged_calls.join(invoices.select("service_call_id"), "service_call_id", "left_anti")
     numbered = global_row_number(pending.select("service_call_id", "customer_id", "total_cost"),
                                  [F.col("service_call_id").asc()], "_n")
     issue = date_lit(issue_date)
+    drafted = invoices.filter((F.col("notes") == DRAFT_NOTE) & (F.year("issue_date") == F.year(issue)))
+    numbered = numbered.crossJoin(F.broadcast(drafted.agg(F.coalesce(
+        F.max(F.substring_index("invoice_number", "-", -1).cast("long")), F.lit(0)).alias("_last"))))
     m, r = Decimal(markup), Decimal(tax_rate)
     m_scale, r_scale = -m.as_tuple().exponent, -r.as_tuple().exponent
     m_int, r_int = int(m.scaleb(m_scale)), int(r.scaleb(r_scale))
@@ -38,7 +48,7 @@ def bill_uninvoiced_calls(staged_calls: DataFrame, invoices: DataFrame,
     tax = half_up_ratio((subtotal * 100).cast("long") * r_int, F.lit(1), 2, 2 + r_scale, 10)
     return numbered.select(
         "service_call_id", "customer_id",
-        document_number("INV", F.year(issue), F.col("_n")).alias("invoice_number"),
+        document_number("INV", F.year(issue), F.col("_last") + F.col("_n")).alias("invoice_number"),
         issue.alias("issue_date"), F.date_add(issue, 30).alias("due_date"),
         subtotal.alias("subtotal"), F.lit(r).cast("decimal(5,4)").alias("tax_rate"),
         tax.alias("tax_amount"),
@@ -46,6 +56,14 @@ def bill_uninvoiced_calls(staged_calls: DataFrame, invoices: DataFrame,
         F.lit("Pending").alias("status"))
 
 
+def invoice_rows(drafts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Drafts as whole rows of the invoices table, with ids after its highest one."""
+    numbered = continue_ids(invoices, drafts, "invoice_id", [F.col("service_call_id").asc()], "_id")
+    return numbered.withColumns({
+        "invoice_id": F.col("_id"), "payment_terms": F.lit("Net 30"), "notes": F.lit(DRAFT_NOTE),
+    }).select(*invoices.columns)
+
+
 def contract_terms(subscriptions: DataFrame, days_per_month: int = 30) -> DataFrame:
     """Computed contract end, list and net annual price, and end-date mismatches."""
     price = None
@@ -307,7 +325,11 @@ def cost_calls(calls: DataFrame, technicians: DataFrame) -> DataFrame:
 def expected_settlements(invoices: DataFrame, payments: DataFrame, pending_share: str = "0.5",
                          fee_rate: str = "0.029") -> DataFrame:
     """What each invoice should have been paid: Paid invoices in full, Pending ones by a
-    share, others nothing, with the processing fee to the cent; beside what was paid."""
+    share, others nothing, with the processing fee to the cent; beside what was paid.
+
+    Payments on an id that several invoices carry can't be attributed: such invoices have
+    ``shared_id`` set, and what was paid and what is outstanding are NULL.
+    """
     share, rate = Decimal(pending_share), Decimal(fee_rate)
     s_scale, r_scale = -share.as_tuple().exponent, -rate.as_tuple().exponent
     cents = (F.col("total_amount") * 100).cast("long")
@@ -319,14 +341,15 @@ def expected_settlements(invoices: DataFrame, payments: DataFrame, pending_share
             .agg(F.sum("amount").alias("paid_amount")))
     inv = invoices.select("invoice_id", "invoice_number", "status", "total_amount",
                           expected.alias("expected_amount"))
-    out = inv.join(paid, "invoice_id", "left").withColumn(
-        "paid_amount", F.coalesce("paid_amount", F.lit(0)).cast("decimal(20,2)"))
+    carriers = invoices.groupBy("invoice_id").agg((F.count(F.lit(1)) > 1).alias("shared_id"))
+    out = inv.join(carriers, "invoice_id").join(paid, "invoice_id", "left").withColumn(
+        "paid_amount", F.when(~F.col("shared_id"), F.coalesce("paid_amount", F.lit(0))).cast("decimal(20,2)"))
     fee = half_up_ratio((F.col("expected_amount") * 100).cast("long") * int(rate.scaleb(r_scale)),
                         F.lit(1), 2, 2 + r_scale, 10)
     return out.select("invoice_id", "invoice_number", "status", "total_amount", "expected_amount",
                       fee.alias("expected_fee"), "paid_amount",
                       (F.col("expected_amount") - F.col("paid_amount")).cast("decimal(20,2)")
-                      .alias("outstanding"))
+                      .alias("outstanding"), "shared_id")
 
 
 def job_records(calls: DataFrame) -> DataFrame:
@@ -422,13 +445,15 @@ WITH i AS (SELECT invoice_id, invoice_number, status, total_amount,
              CASE WHEN status = 'Paid' THEN CAST(total_amount AS DECIMAL(10,2))
                   WHEN status = 'Pending'
                   THEN {half_up_sql("CAST(total_amount * 100 AS BIGINT) * 5", "1", 2, 3, 10)}
-                  ELSE CAST(0 AS DECIMAL(10,2)) END AS expected_amount FROM invoices),
+                  ELSE CAST(0 AS DECIMAL(10,2)) END AS expected_amount,
+             count(*) OVER (PARTITION BY invoice_id) > 1 AS shared_id FROM invoices),
 p AS (SELECT invoice_id, sum(amount) AS paid FROM payments WHERE status = 'Completed'
       GROUP BY invoice_id)
 SELECT i.invoice_id, invoice_number, status, total_amount, expected_amount,
        {half_up_sql("CAST(expected_amount * 100 AS BIGINT) * 29", "1", 2, 5, 10)} AS expected_fee,
-       CAST(coalesce(paid, 0) AS DECIMAL(20,2)) AS paid_amount,
-       CAST(expected_amount - coalesce(paid, 0) AS DECIMAL(20,2)) AS outstanding
+       CASE WHEN NOT shared_id THEN CAST(coalesce(paid, 0) AS DECIMAL(20,2)) END AS paid_amount,
+       CASE WHEN NOT shared_id THEN CAST(expected_amount - coalesce(paid, 0) AS DECIMAL(20,2)) END
+           AS outstanding, shared_id
 FROM i LEFT JOIN p ON p.invoice_id = i.invoice_id"""
     return {"bill_uninvoiced_calls": bill, "cost_calls": cost, "expected_settlements": settle}
 

@@ -56,6 +56,16 @@ def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     return True
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while there is none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class Tables:
     """Lazy, cached handles on the raw tables of one data folder."""
 

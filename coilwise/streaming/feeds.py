@@ -4,24 +4,24 @@ Every job reads its feed incrementally with the declared schema and keeps its
 progress in a checkpoint, so a restart resumes without losing or repeating
 rows, and a trigger with no new files does no work.
 
-Tables kept current by a stream are written as a log: each micro-batch writes
-its rows to its own ``batch_id=<n>`` folder, replacing that folder if the batch
-is retried, and readers resolve the newest version of each key. A retried batch
-therefore lands once, and late or repeated rows cannot displace newer ones
-because the resolution orders by event time, not by arrival.
+What a stream keeps current is a plain table that each micro-batch replaces with
+the next complete version (:class:`CurrentTable`). Late or repeated rows cannot
+displace newer ones, because rows of one key are ordered by event time, not by
+arrival. Counts over all calls, responses and pings are running sums: Spark's
+stream state holds each key's newest event, and a changed key takes back what its
+old event had added (:func:`changed_figures`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coilwise.functions.columns import date_lit, normalize_label, same_label
 from coilwise.operators.ordering import latest_per_key
@@ -31,8 +31,7 @@ from coilwise.plans.segments import (
 )
 from coilwise.session import warehouse_dir
 from coilwise.sources.schemas import raw_schema
-from coilwise.sources.tables import Tables, table_path
-
+from coilwise.sources.tables import Tables, stored_table, table_path
 
 
 def call_order() -> list[Column]:
@@ -46,12 +45,12 @@ def ping_order() -> list[Column]:
 
 
 def source_path(data_dir: str, name: str) -> str:
-    """Stream source for a raw table: its folder, or a one-file glob for a single file."""
+    """Stream source for a raw table, which may be a folder or one file.
+
+    A stream only takes a single file that a pattern has found, hence the brackets.
+    """
     path = table_path(data_dir, name)
-    local = path.removeprefix("file:")
-    if os.path.isfile(local):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_feed(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -68,97 +67,50 @@ def stream_root(spark: SparkSession, name: str, source: str, warehouse: str | No
     return f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/streams/{name}/{tag}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write a micro-batch's rows to its own folder; a retry replaces the same folder."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+class CurrentTable:
+    """A table that every batch of a stream replaces with its next version.
 
+    Batches with even and odd numbers write to two plain Parquet tables in turn. Each
+    reads the one that the batch before it has written, which stays as it is until the
+    batch after has begun. So a batch that is repeated after a crash starts from the same
+    rows, and its result is the same. ``first`` is the version before the first batch.
+    """
 
-def read_log(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
+    def __init__(self, spark: SparkSession, path: str, first: DataFrame):
+        self.spark, self.path, self.first = spark, path, first
 
+    def _version(self, batch_id: int) -> DataFrame | None:
+        return stored_table(self.spark, f"{self.path}/{'odd' if batch_id % 2 else 'even'}")
 
-COMPACT_EVERY = 10
+    def before(self, batch_id: int) -> DataFrame:
+        """The version that the batch before this one has written."""
+        found = self._version(batch_id - 1) if batch_id else None
+        return self.first if found is None else found.drop("batch_id")
 
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the version that this batch makes, and return it as stored."""
+        path = f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).drop("batch_id")
 
-def _latest_compaction(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Batch id of the newest compacted snapshot, read from its folder names only.
+    def newest(self) -> DataFrame:
+        """The newest version, once the stream has stopped."""
+        found = [v for v in map(self._version, (0, 1)) if v is not None]
+        dated = [(v.agg(F.max("batch_id")).first()[0], v) for v in found]
+        dated = [(n, v) for n, v in dated if n is not None]
+        return max(dated, key=lambda x: x[0])[1].drop("batch_id") if dated else self.first
 
-    With ``before``, snapshots of that batch or later don't count: a batch that is
-    retried after a crash must not read what its first attempt wrote.
-    """
-    compact = read_log(spark, f"{table}_compact")
-    if compact is None:
-        return None
-    marks = [int(m.group(1)) for f in compact.inputFiles()
-             for m in [re.search(r"upto=(\d+)", f)] if m]
-    return max((m for m in marks if before is None or m < before), default=None)
-
-
-def resolve_latest(spark: SparkSession, table: str, keys: Sequence[str],
-                   order: Sequence[Column], before: int | None = None) -> DataFrame | None:
-    """Newest version of each key: the newest compacted snapshot of the log (older than
-    batch ``before``, if given) plus the batches written after it."""
-    log = read_log(spark, table)
-    if log is None:
-        return None
-    upto = _latest_compaction(spark, table, before)
-    if upto is None:
-        return latest_per_key(log.drop("batch_id"), keys, order)
-    base = spark.read.parquet(f"{table}_compact/upto={upto}")
-    recent = log.filter(F.col("batch_id") > upto).drop("batch_id")
-    return latest_per_key(base.unionByName(recent), keys, order)
-
-
-def resolve_keys(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[Column],
-                 wanted: DataFrame, before: int | None = None) -> DataFrame | None:
-    """Newest version of only the keys listed in ``wanted``: a filtered scan of the
-    log and a shuffle of just those keys, instead of resolving the whole state.
-    With ``before``, the versions as they were when that batch began."""
-    log = read_log(spark, table)
-    if log is None:
-        return None
-    if before is not None:
-        log = log.filter(F.col("batch_id") < before)
-    upto = _latest_compaction(spark, table, before)
-    rows = log if upto is None else spark.read.parquet(f"{table}_compact/upto={upto}").unionByName(
-        log.filter(F.col("batch_id") > upto).drop("batch_id"), allowMissingColumns=True)
-    rows = rows.drop("batch_id") if "batch_id" in rows.columns else rows
-    return latest_per_key(rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi"),
-                          keys, order)
-
-
-def _versions_on_days(spark: SparkSession, table: str, days: DataFrame) -> DataFrame | None:
-    """Keys of calls with any logged version dated on one of ``days``."""
-    log = read_log(spark, table)
-    if log is None:
-        return None
-    upto = _latest_compaction(spark, table)
-    rows = log.drop("batch_id")
-    if upto is not None:
-        rows = rows.unionByName(spark.read.parquet(f"{table}_compact/upto={upto}"))
-    calls = rows.filter(F.col("kind") == "call").join(F.broadcast(days), "service_date", "left_semi")
-    return calls.select(*EVENT_KEYS).distinct()
-
-
-def compact_log(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[Column],
-                batch_id: int, every: int | None = None) -> None:
-    """Every ``every`` batches, store the resolved state as a snapshot up to this batch,
-    so readers no longer replay the older batches. A retry rewrites the same snapshot."""
-    every = every or COMPACT_EVERY
-    if batch_id % every != every - 1:
-        return
-    current = resolve_latest(spark, table, keys, order, before=batch_id)
-    if current is not None:
-        current.write.mode("overwrite").parquet(f"{table}_compact/upto={batch_id}")
-
-
-def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                        checkpoint: str, processing_time: str | None = None):
+
+def empty_like(stream: DataFrame) -> DataFrame:
+    """No rows, with a stream's columns."""
+    return stream.sparkSession.createDataFrame([], stream.schema)
+
+
+def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                        mode: str = "append", processing_time: str | None = None):
     """Run a foreachBatch stream; by default process what is available, then stop."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler) \
+        .option("checkpointLocation", checkpoint)
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
     query = writer.trigger(availableNow=True).start()
@@ -171,18 +123,14 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
 
 def keep_latest(spark: SparkSession, stream: DataFrame, root: str, keys: Sequence[str],
                 order: Sequence[Column]) -> DataFrame:
-    """Maintain the newest row per key of a feed; returns the resolved table."""
-    table = f"{root}/table"
+    """Keep a table of the newest row per key of a feed; returns that table."""
+    table = CurrentTable(spark, f"{root}/current", empty_like(stream))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, keys, order), table, batch_id)
-        compact_log(spark, table, keys, order, batch_id)
+        table.replace(latest_per_key(table.before(batch_id).unionByName(batch), keys, order), batch_id)
 
     run_until_caught_up(stream, handle, f"{root}/checkpoint")
-    resolved = resolve_latest(spark, table, keys, order)
-    if resolved is None:
-        return spark.createDataFrame([], stream.schema)
-    return resolved
+    return table.newest()
 
 
 def stream_call_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -199,10 +147,9 @@ def stream_technician_positions(spark: SparkSession, data_dir: str, warehouse: s
     """Latest reported status and position per technician from location pings."""
     src = source_path(data_dir, "technician_locations")
     root = stream_root(spark, "technician_positions", src, warehouse)
-    latest = keep_latest(spark, read_feed(spark, src, "technician_locations", max_files), root,
-                         ["technician_id"], ping_order())
-    return latest.select("technician_id", "ping_id", "reported_at", "status", "longitude",
-                         "latitude")
+    pings = read_feed(spark, src, "technician_locations", max_files).select(
+        "technician_id", "ping_id", "reported_at", "status", "longitude", "latitude")
+    return keep_latest(spark, pings, root, ["technician_id"], ping_order())
 
 
 # ---------------------------------------------------------------- KPIs
@@ -212,122 +159,145 @@ def stream_daily_satisfaction(spark: SparkSession, data_dir: str, warehouse: str
                               max_files: int | None = None) -> DataFrame:
     """One mean-satisfaction row per feedback day, upserted as responses stream in.
 
-    Responses are de-duplicated by id in the stream's state and summed per day
-    in update mode; each batch upserts the days it touched into the KPI log.
-    Late responses update their own day however late, so the state keeps every
-    day (one small row each) and every response id seen.
+    Spark's stream state drops repeated responses and holds each day's sum; a batch
+    brings the new figures of the days that it touches, which replace their rows in the
+    KPI table. Late responses update their own day however late, so the state keeps
+    every day (one small row each) and every response id seen.
     """
     src = source_path(data_dir, "customer_feedback")
     root = stream_root(spark, "daily_satisfaction", src, warehouse)
-    table = f"{root}/kpi"
     rated = (read_feed(spark, src, "customer_feedback", max_files)
              .dropDuplicates(["feedback_id"])
              .filter(F.col("overall_satisfaction").isNotNull()))
     daily = rated.groupBy(F.col("feedback_date").alias("metric_date")).agg(
-        F.sum("overall_satisfaction").alias("_sum"), F.count(F.lit(1)).alias("responses"))
+        F.avg("overall_satisfaction").alias("metric_value"), F.count(F.lit(1)).alias("responses")).select(
+        "metric_date", F.lit("daily_satisfaction").alias("metric_name"),
+        F.lit("DAILY").alias("granularity"), "metric_value", "responses")
+    table = CurrentTable(spark, f"{root}/kpi", empty_like(daily))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(
-            "metric_date", F.lit("daily_satisfaction").alias("metric_name"),
-            F.lit("DAILY").alias("granularity"),
-            (F.col("_sum") / F.col("responses")).alias("metric_value"), "responses"),
-            table, batch_id)
+        untouched = table.before(batch_id).join(batch.select("metric_date"), "metric_date", "left_anti")
+        table.replace(untouched.unionByName(batch), batch_id)
+
+    run_until_caught_up(daily, handle, f"{root}/checkpoint", mode="update")
+    return table.newest().select("metric_date", "metric_value", "responses")
+
+
+#: What one event adds to its day's sums; money in cents and hours in hundredths.
+FIGURES = ("calls_in_progress", "calls_dispatched", "calls_completed", "emergencies", "revenue", "hours",
+           "timed_calls", "satisfaction", "responses", "technicians", "busy", "available")
+_EVENT = ("at", "tie", "day", *FIGURES)
+_LONG_AGO = -(1 << 62)
+
+
+def _events(df: DataFrame, kind: str, key: str, at: str, tie: Column | None = None, day: str | None = None,
+            **figures: Column) -> DataFrame:
+    """Rows of a feed as keyed events with the figures that each adds to its day."""
+    number = lambda c: F.coalesce(c.cast("long"), F.lit(0).cast("long"))
+    return df.select(
+        F.lit(kind).alias("kind"), number(F.col(key)).alias("key"),
+        F.coalesce(F.unix_micros(F.col(at).cast("timestamp")), F.lit(_LONG_AGO)).alias("at"),
+        number(F.lit(0) if tie is None else tie).alias("tie"),
+        F.coalesce(F.unix_date(day).cast("long") if day else F.lit(0).cast("long"),
+                   F.lit(_LONG_AGO)).alias("day"),
+        *[number(figures.get(name, F.lit(0))).alias(name) for name in FIGURES])
 
-    writer = (daily.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True))
-    writer.start().awaitTermination()
-    log = read_log(spark, table)
-    if log is None:
-        return spark.createDataFrame([], "metric_date date, metric_value double, responses bigint")
-    current = latest_per_key(log, ["metric_date"], [F.col("batch_id").desc()])
-    return current.select("metric_date", "metric_value", F.col("responses").cast("long"))
 
+def call_events(calls: DataFrame) -> DataFrame:
+    done = same_label("status", "Completed")
+    return _events(
+        calls, "call", "service_call_id", "updated_at", day="service_date",
+        calls_in_progress=same_label("status", "In Progress"), calls_dispatched=same_label("status", "Dispatched"),
+        calls_completed=done, emergencies=normalize_label("service_type") == "Emergency",
+        revenue=F.when(done, F.col("total_cost") * 100), hours=F.when(done, F.col("duration_hours") * 100),
+        timed_calls=done & F.col("duration_hours").isNotNull())
 
-def _call_events(calls: DataFrame) -> DataFrame:
-    return calls.select(F.lit("call").alias("kind"), F.col("service_call_id").alias("key"),
-                        F.col("updated_at").alias("ts"), F.lit(0).cast("long").alias("tie"),
-                        "status", "service_date", "service_type", "total_cost", "duration_hours",
-                        F.lit(None).cast("date").alias("feedback_date"),
-                        F.lit(None).cast("int").alias("overall_satisfaction"))
 
+def feedback_events(feedback: DataFrame) -> DataFrame:
+    return _events(feedback, "feedback", "feedback_id", "submitted_at", day="feedback_date",
+                   satisfaction=F.col("overall_satisfaction"), responses=F.col("overall_satisfaction").isNotNull())
 
-def _ping_events(pings: DataFrame) -> DataFrame:
-    return pings.select(F.lit("ping").alias("kind"), F.col("technician_id").alias("key"),
-                        F.col("reported_at").alias("ts"), F.col("ping_id").alias("tie"), "status",
-                        F.lit(None).cast("date").alias("service_date"),
-                        F.lit(None).cast("string").alias("service_type"),
-                        F.lit(None).cast("decimal(10,2)").alias("total_cost"),
-                        F.lit(None).cast("decimal(4,2)").alias("duration_hours"),
-                        F.lit(None).cast("date").alias("feedback_date"),
-                        F.lit(None).cast("int").alias("overall_satisfaction"))
 
+def ping_events(pings: DataFrame) -> DataFrame:
+    return _events(pings, "ping", "technician_id", "reported_at", F.col("ping_id"), technicians=F.lit(1),
+                   busy=same_label("status", "Busy"), available=same_label("status", "Available"))
 
-def _feedback_events(feedback: DataFrame) -> DataFrame:
-    return feedback.select(F.lit("feedback").alias("kind"), F.col("feedback_id").alias("key"),
-                           F.col("submitted_at").alias("ts"), F.lit(0).cast("long").alias("tie"),
-                           F.lit(None).cast("string").alias("status"),
-                           F.lit(None).cast("date").alias("service_date"),
-                           F.lit(None).cast("string").alias("service_type"),
-                           F.lit(None).cast("decimal(10,2)").alias("total_cost"),
-                           F.lit(None).cast("decimal(4,2)").alias("duration_hours"),
-                           "feedback_date", "overall_satisfaction")
 
+def changed_figures(events: DataFrame) -> DataFrame:
+    """What a batch changes in the sums: a changed key's old figures taken back, its new ones added.
 
-EVENT_KEYS = ["kind", "key"]
+    The stream's state holds the newest event of each key, so a batch costs as much as
+    the keys in it, however long the history is.
+    """
+    columns = ["day", *FIGURES]
+
+    def run(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = newest = state.get if state.exists else None
+        for part in parts:
+            for event in part[list(_EVENT)].itertuples(index=False, name=None):
+                if newest is None or event[:2] > newest[:2]:
+                    newest = event
+        if newest is not old:
+            state.update(tuple(int(x) for x in newest))
+            rows = [newest[2:]] if old is None else [(old[2], *[-x for x in old[3:]]), newest[2:]]
+            yield pd.DataFrame(rows, columns=columns)
 
+    longs = lambda names: ", ".join(f"{n} long" for n in names)
+    return events.groupBy("kind", "key").applyInPandasWithState(
+        run, longs(columns), longs(_EVENT), "update", GroupStateTimeout.NoTimeout)
 
-def event_order() -> list[Column]:
-    """Newest event of a key first."""
-    return [F.col("ts").desc(), F.col("tie").desc()]
 
+def keep_daily_sums(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Keep every day's sums over the newest event of each key; returns that table.
 
-def _busy_share() -> Column:
-    return F.try_divide(F.count(F.when(same_label("status", "Busy"), 1)) * F.lit(100.0),
-                        F.count(F.lit(1)).cast("double"))
+    A batch reads its own events and the sums, which are one row a day.
+    """
+    changes = changed_figures(events)
+    table = CurrentTable(spark, f"{root}/daily", empty_like(changes))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.replace(table.before(batch_id).unionByName(batch).groupBy("day").agg(
+            *[F.sum(name).alias(name) for name in FIGURES]), batch_id)
+
+    run_until_caught_up(changes, handle, f"{root}/checkpoint", mode="update")
+    return table.newest().withColumn("day", F.when(F.col("day") != _LONG_AGO, F.date_from_unix_date(
+        F.col("day").cast("int"))))
 
 
 def stream_live_kpis(spark: SparkSession, data_dir: str, day: dt.date | str = dt.date(2024, 12, 20),
                      warehouse: str | None = None, max_files: int | None = None) -> DataFrame:
     """Calls active on a day and the share of busy technicians, one snapshot per batch.
 
-    Both feeds are read as one stream of keyed events; each batch first records
-    its newest event per key, then appends a two-row snapshot computed from the
-    resolved state. A retried batch rewrites its own snapshot folder.
+    Both feeds are read as one stream of keyed events. Each batch renews the daily sums
+    and appends the two figures to the snapshots; a repeated batch replaces its own.
     """
     calls_src = source_path(data_dir, "service_calls")
     pings_src = source_path(data_dir, "technician_locations")
-    root = stream_root(spark, "live_kpis", calls_src + "|" + pings_src + f"|{day}", warehouse)
-    state, snaps = f"{root}/state", f"{root}/snapshots"
-    events = _call_events(read_feed(spark, calls_src, "service_calls", max_files)).unionByName(
-        _ping_events(read_feed(spark, pings_src, "technician_locations", max_files)))
-
-    the_day = spark.createDataFrame([(dt.date.fromisoformat(str(day)),)], "service_date date")
+    root = stream_root(spark, "live_kpis", f"{calls_src}|{pings_src}|{day}", warehouse)
+    changes = changed_figures(
+        call_events(read_feed(spark, calls_src, "service_calls", max_files)).unionByName(
+            ping_events(read_feed(spark, pings_src, "technician_locations", max_files))))
+    sums = CurrentTable(spark, f"{root}/daily", empty_like(changes))
+    today = (dt.date.fromisoformat(str(day)) - dt.date(1970, 1, 1)).days
+    none = spark.createDataFrame([], "metric_name string, metric_value double, snapshot long")
+    snapshots = CurrentTable(spark, f"{root}/snapshots", none)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, EVENT_KEYS, event_order()), state, batch_id)
-        compact_log(spark, state, EVENT_KEYS, event_order(), batch_id)
-        # Only calls with some version on the day can be active on it; pings are
-        # one row per technician, a bounded state.
-        on_day = _versions_on_days(spark, state, the_day)
-        calls = resolve_keys(spark, state, EVENT_KEYS, event_order(), on_day)
-        pings = resolve_keys(spark, state, EVENT_KEYS, event_order(),
-                             read_log(spark, state).filter(F.col("kind") == "ping"))
-        active = calls.agg(F.count(F.when(
-            (F.col("service_date") == date_lit(day))
-            & (same_label("status", "In Progress") | same_label("status", "Dispatched")), 1))
-            .cast("double").alias("metric_value")).select(
-            F.lit("active_jobs").alias("metric_name"), "metric_value")
-        busy = pings.agg(_busy_share().alias("metric_value")).select(
-            F.lit("technicians_busy_pct").alias("metric_name"), "metric_value")
-        write_batch(active.unionByName(busy), snaps, batch_id)
-
-    run_until_caught_up(events, handle, f"{root}/checkpoint")
-    log = read_log(spark, snaps)
-    if log is None:
-        return spark.createDataFrame([], "metric_name string, metric_value double")
-    last = log.agg(F.max("batch_id").alias("_last"))
-    return log.join(F.broadcast(last), F.col("batch_id") == F.col("_last")).select(
-        "metric_name", "metric_value")
+        now = sums.replace(sums.before(batch_id).unionByName(batch).groupBy("day").agg(
+            *[F.sum(name).alias(name) for name in FIGURES]), batch_id)
+        active = F.coalesce(F.sum(F.when(F.col("day") == today, F.col("calls_in_progress")
+                                         + F.col("calls_dispatched"))), F.lit(0)).cast("double")
+        busy = F.try_divide(F.sum("busy") * F.lit(100.0), F.sum("technicians").cast("double"))
+        metrics = now.agg(F.array(
+            F.struct(F.lit("active_jobs").alias("metric_name"), active.alias("metric_value")),
+            F.struct(F.lit("technicians_busy_pct").alias("metric_name"), busy.alias("metric_value"))).alias("m"))
+        snapshot = metrics.select(F.inline("m")).withColumn("snapshot", F.lit(batch_id).cast("long"))
+        snapshots.replace(snapshots.before(batch_id).unionByName(snapshot), batch_id)
+
+    run_until_caught_up(changes, handle, f"{root}/checkpoint", mode="update")
+    taken = snapshots.newest()
+    last = taken.agg(F.max("snapshot").alias("snapshot"))
+    return taken.join(F.broadcast(last), "snapshot").select("metric_name", "metric_value")
 
 
 def stream_operations_summary(spark: SparkSession, data_dir: str,
@@ -336,73 +306,29 @@ def stream_operations_summary(spark: SparkSession, data_dir: str,
                               max_files: int | None = None) -> DataFrame:
     """Keep the one-row operations summary current as calls, feedback and pings stream in.
 
-    Each batch records its newest event per key, then recomputes the per-day
-    call figures only for the days the batch touched (the days of the new
-    versions and of the versions they replace) and writes them to a daily log.
-    The summary combines the daily log with the current feedback and pings.
+    All three feeds are read as one stream of keyed events that renews the daily sums;
+    the summary adds up the days that it covers.
     """
-    calls_src = source_path(data_dir, "service_calls")
-    fb_src = source_path(data_dir, "customer_feedback")
-    pings_src = source_path(data_dir, "technician_locations")
-    root = stream_root(spark, "operations_summary", "|".join([calls_src, fb_src, pings_src]),
-                       warehouse)
-    state, daily = f"{root}/state", f"{root}/daily"
-    events = (_call_events(read_feed(spark, calls_src, "service_calls", max_files))
-              .unionByName(_feedback_events(read_feed(spark, fb_src, "customer_feedback", max_files)))
-              .unionByName(_ping_events(read_feed(spark, pings_src, "technician_locations", max_files))))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, EVENT_KEYS, event_order())
-        new_calls = newest.filter(F.col("kind") == "call")
-        # The versions these calls had before this batch: only the batch's keys are resolved.
-        previous = resolve_keys(spark, state, EVENT_KEYS, event_order(), new_calls, before=batch_id)
-        touched = new_calls.select("service_date")
-        if previous is not None:
-            touched = touched.unionByName(previous.select("service_date"))
-        days = touched.filter(F.col("service_date").isNotNull()).distinct()
-        write_batch(newest, state, batch_id)
-        compact_log(spark, state, EVENT_KEYS, event_order(), batch_id)
-        # A call now dated on a touched day has that version in the log, so the calls
-        # to recount are exactly those with some version on a touched day.
-        calls = resolve_keys(spark, state, EVENT_KEYS, event_order(),
-                             _versions_on_days(spark, state, days))
-        calls = calls.join(F.broadcast(days), "service_date", "left_semi")
-        figures = calls.groupBy("service_date").agg(
-            F.count(F.when(same_label("status", "In Progress"), 1)).alias("in_progress"),
-            F.count(F.when(same_label("status", "Completed"), 1)).alias("completed"),
-            F.count(F.when(normalize_label("service_type") == "Emergency", 1)).alias("emergencies"),
-            F.sum(F.when(same_label("status", "Completed"), F.col("total_cost"))).alias("revenue"),
-            F.sum(F.when(same_label("status", "Completed"), F.col("duration_hours"))).alias("hours"),
-            F.count(F.when(same_label("status", "Completed"), F.col("duration_hours")))
-            .alias("hours_n"))
-        # Days whose calls all moved away still get a row, with zero figures.
-        write_batch(days.join(figures, "service_date", "left"), daily, batch_id)
-
-    run_until_caught_up(events, handle, f"{root}/checkpoint")
+    sources = [source_path(data_dir, n) for n in ("service_calls", "customer_feedback", "technician_locations")]
+    root = stream_root(spark, "operations_summary", "|".join(sources), warehouse)
+    events = (call_events(read_feed(spark, sources[0], "service_calls", max_files))
+              .unionByName(feedback_events(read_feed(spark, sources[1], "customer_feedback", max_files)))
+              .unionByName(ping_events(read_feed(spark, sources[2], "technician_locations", max_files))))
     day = date_lit(as_of)
-    per_day = latest_per_key(read_log(spark, daily), ["service_date"], [F.col("batch_id").desc()])
-    current = resolve_latest(spark, state, EVENT_KEYS, event_order())
-    in_month = (F.col("service_date") >= F.trunc(day, "month")) & (F.col("service_date") <= day)
-    call_figures = per_day.agg(
-        F.coalesce(F.sum("in_progress"), F.lit(0)).cast("long").alias("active_jobs"),
-        F.coalesce(F.sum(F.when(F.col("service_date") == day, F.col("completed"))), F.lit(0))
-        .cast("long").alias("completed_today"),
-        F.coalesce(F.sum(F.when(F.col("service_date") == day, F.col("emergencies"))), F.lit(0))
-        .cast("long").alias("emergencies_today"),
-        F.coalesce(F.sum(F.when(F.col("service_date") == day, F.col("revenue"))), F.lit(0))
-        .cast("decimal(20,2)").alias("revenue_today"),
-        F.try_divide(F.sum(F.when(F.col("service_date") == day, F.col("hours"))).cast("double"),
-                     F.sum(F.when(F.col("service_date") == day, F.col("hours_n"))).cast("double"))
-        .alias("avg_duration_today"),
-        F.coalesce(F.sum(F.when(in_month, F.col("revenue"))), F.lit(0))
-        .cast("decimal(20,2)").alias("revenue_this_month"))
-    fb = current.filter((F.col("kind") == "feedback") & (F.col("feedback_date") >= F.date_sub(day, 7))
-                        & (F.col("feedback_date") <= day))
-    sat = fb.agg(F.avg("overall_satisfaction").alias("avg_satisfaction_7d"))
-    pings = current.filter(F.col("kind") == "ping")
-    avail = pings.agg(F.count(F.when(same_label("status", "Available"), 1)).cast("long")
-                      .alias("available_technicians"))
-    return call_figures.crossJoin(sat).crossJoin(avail)
+    today, month = F.col("day") == day, F.col("day").between(F.trunc(day, "month"), day)
+    week = F.col("day").between(F.date_sub(day, 7), day)
+    total = lambda name, when=F.lit(True): F.coalesce(F.sum(F.when(when, F.col(name))), F.lit(0))
+    money = lambda cents: (cents.cast("decimal(20,0)") / 100).cast("decimal(20,2)")
+    mean = lambda a, b, when: F.try_divide(total(a, when).cast("double"), total(b, when).cast("double"))
+    return keep_daily_sums(spark, events, root).agg(
+        total("calls_in_progress").alias("active_jobs"),
+        total("calls_completed", today).alias("completed_today"),
+        total("emergencies", today).alias("emergencies_today"),
+        money(total("revenue", today)).alias("revenue_today"),
+        (mean("hours", "timed_calls", today) / 100).alias("avg_duration_today"),
+        money(total("revenue", month)).alias("revenue_this_month"),
+        mean("satisfaction", "responses", week).alias("avg_satisfaction_7d"),
+        total("available").alias("available_technicians"))
 
 
 # ---------------------------------------------------------------- segment refresh
@@ -413,21 +339,19 @@ def stream_segment_refresh(spark: SparkSession, data_dir: str,
                            run_ts: dt.datetime | str = dt.datetime(2025, 1, 1),
                            warehouse: str | None = None,
                            max_files: int | None = None) -> DataFrame:
-    """Rescore the segment of customers who get new calls, updating rows in place.
+    """Rescore the segment of customers whose calls change, updating rows in place.
 
     A full segmentation is built once from the raw tables, together with its
     global statistics. Each batch of call changes then rescores only the
     customers it touches that already have a segment (it never inserts),
-    against those frozen statistics and keeping their RFM quintile; the
-    segments table is the full build overlaid with the newest rescoring.
-    A periodic full rebuild refreshes the statistics.
+    against those frozen statistics and keeping their RFM quintile. A call that moves to
+    another customer touches both. A periodic full rebuild refreshes the statistics.
     """
     t = Tables(spark, data_dir)
     calls_src = source_path(data_dir, "service_calls")
     root = stream_root(spark, "segment_refresh", calls_src, warehouse)
     base_path, stats_path = f"{root}/base", f"{root}/statistics"
-    calls_state, updates = f"{root}/calls", f"{root}/updates"
-    base = read_log(spark, base_path)
+    base = stored_table(spark, base_path)
     if base is None:
         features = build_customer_features(t.customers, t.service_calls, t.invoices, t.payments,
                                            t.customer_feedback, as_of)
@@ -435,36 +359,28 @@ def stream_segment_refresh(spark: SparkSession, data_dir: str,
         customer_segments(features, run_ts).write.mode("overwrite").parquet(base_path)
         base = spark.read.parquet(base_path)
     stats = spark.read.parquet(stats_path)
+    feed = read_feed(spark, calls_src, "service_calls", max_files)
+    calls = CurrentTable(spark, f"{root}/calls", empty_like(feed))
+    segments = CurrentTable(spark, f"{root}/segments", base.select(*SEGMENT_COLUMNS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, ["service_call_id"], call_order())
-        previous = resolve_keys(spark, calls_state, ["service_call_id"], call_order(), newest,
-                                before=batch_id)
-        write_batch(newest, calls_state, batch_id)
-        calls_now = resolve_latest(spark, calls_state, ["service_call_id"], call_order())
-        # A call that moved to another customer changes the figures of both.
-        owners = batch.select("customer_id")
-        if previous is not None:
-            owners = owners.unionByName(previous.select("customer_id"))
-        touched = (owners.distinct()
-                   .join(base.select("customer_id"), "customer_id", "left_semi"))
-        customers = t.customers.join(touched, "customer_id", "left_semi")
-        features = build_customer_features(customers, calls_now, t.invoices, t.payments,
-                                           t.customer_feedback, as_of)
+        known, scored = calls.before(batch_id), segments.before(batch_id)
+        now = calls.replace(latest_per_key(known.unionByName(batch), ["service_call_id"], call_order()), batch_id)
+        changed = batch.select("service_call_id").distinct()
+        owners = batch.select("customer_id").unionByName(
+            known.join(changed, "service_call_id", "left_semi").select("customer_id"))
+        touched = owners.distinct().join(scored.select("customer_id"), "customer_id", "left_semi")
+        features = build_customer_features(
+            t.customers.join(touched, "customer_id", "left_semi"), now.join(touched, "customer_id", "left_semi"),
+            t.invoices, t.payments, t.customer_feedback, as_of)
         rescored = (score_segments(features, stats, run_ts)
-                    .join(base.select("customer_id", "rfm_cluster"), "customer_id")
+                    .join(scored.select("customer_id", "rfm_cluster"), "customer_id")
                     .select(*SEGMENT_COLUMNS))
-        write_batch(rescored, updates, batch_id)
-
-    run_until_caught_up(read_feed(spark, calls_src, "service_calls", max_files), handle,
-                        f"{root}/checkpoint")
-    log = read_log(spark, updates)
-    if log is None:
-        return base.select(*SEGMENT_COLUMNS)
-    newest = latest_per_key(log, ["customer_id"], [F.col("batch_id").desc()]).select(
-        *SEGMENT_COLUMNS)
-    return base.join(newest.select("customer_id"), "customer_id", "left_anti") \
-        .select(*SEGMENT_COLUMNS).unionByName(newest)
+        segments.replace(scored.join(touched, "customer_id", "left_anti").unionByName(rescored)
+                         .select(*SEGMENT_COLUMNS), batch_id)
+
+    run_until_caught_up(feed, handle, f"{root}/checkpoint")
+    return segments.newest().select(*SEGMENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- SQL statements of the results

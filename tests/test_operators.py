@@ -40,12 +40,10 @@ def test_exact_median_with_a_hot_group_and_nulls(spark):
     df = spark.createDataFrame(rows, "k long, v long").repartition(5)
     pdf = pd.DataFrame(rows, columns=["k", "v"]).dropna()
     want = pdf.groupby("k")["v"].median().to_dict()
-    for small_limit in (0, 500, 10**9):  # all groups distributed, only the hot one, none
-        got = {r["k"]: r["m"] for r in
-               ordering.exact_median(df, ["k"], "v", "m", small_limit).collect()}
-        assert got.keys() == want.keys()
-        for k in want:
-            assert math.isclose(got[k], want[k]), (small_limit, k)
+    got = {r["k"]: r["m"] for r in ordering.exact_median(df, ["k"], "v", "m").collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert math.isclose(got[k], want[k]), k
 
 
 def test_half_up_ratio_rounds_halves_away_from_zero(spark):
@@ -144,13 +142,13 @@ def test_reshape_pivot_unpivot_union(spark):
     assert tuple(reshape.blank_strings_to_null(blank).first()) == (None, " ", None)
 
 
-def test_rank_columns_small_and_distributed_paths_agree(spark):
+def test_rank_columns_equal_plain_windows(spark):
     rnd = random.Random(4)
     df = spark.createDataFrame([(i, rnd.choice([None, 1.0, 2.0, 3.0]), rnd.random()) for i in range(300)],
                                "id long, a double, b double")
     ranks = {"ra": [F.col("a").desc_nulls_last(), F.col("id").asc()],
              "rb": [F.col("b").asc(), F.col("id").asc()]}
-    small = ordering.rank_columns(df, ranks).select("id", "ra", "rb").collect()
-    big = ordering.rank_columns(df, ranks, small_rows=0).select("id", "ra", "rb").collect()
-    assert sorted(map(tuple, small)) == sorted(map(tuple, big))
+    plain = df.select("id", *[F.row_number().over(Window.orderBy(*o)).alias(n) for n, o in ranks.items()]).collect()
+    big = ordering.rank_columns(df, ranks).select("id", "ra", "rb").collect()
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, big))
     assert sorted(r["ra"] for r in big) == list(range(1, 301))

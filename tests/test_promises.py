@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coilwise import jobs
-from coilwise.plans import feeds
+from coilwise.plans import feeds, records
 from coilwise.plans.staging import current_service_calls
 from coilwise.sources.tables import SchemaMismatch, read_table
 from tests.conftest import assert_same_rows, rows_of
@@ -63,8 +63,31 @@ def test_refresh_reruns_write_identical_tables(spark, sf001):
 def test_appended_batches_accumulate(spark, sf001):
     target = tempfile.mkdtemp(prefix="coilwise-app-") + "/calls"
     one = jobs.append_call_batch(spark, sf001, target=target).count()
-    jobs.append_call_batch(spark, sf001, target=target)
-    assert spark.read.parquet(target).count() == 2 * one
+    again = jobs.append_call_batch(spark, sf001, target=target)
+    calls = spark.read.parquet(target)
+    assert calls.count() == calls.select("service_call_id").distinct().count() == 2 * one
+    assert again.agg(F.max("new_service_call_id")).first() == calls.agg(F.max("service_call_id")).first()
+    assert calls.columns == spark.read.parquet(f"{sf001}/service_calls.parquet").columns
+
+
+def test_a_second_billing_run_drafts_nothing(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="coilwise-raw-")
+    for name in ("service_calls", "invoices"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    invoices = f"{folder}/invoices.parquet"
+    before = spark.read.parquet(invoices).count()
+    drafts = jobs.bill_uninvoiced_calls(spark, folder, target=invoices).count()
+    assert drafts > 0 and spark.read.parquet(invoices).count() == before + drafts
+    assert jobs.bill_uninvoiced_calls(spark, folder, target=invoices).count() == 0
+    # A call that is delivered later (made up for this test) gets the next number.
+    calls = spark.read.parquet(f"{folder}/service_calls.parquet")
+    done = jobs.stage_service_calls(spark, folder).select("service_call_id").limit(1)
+    calls.join(done, "service_call_id", "left_semi").withColumn("service_call_id", F.lit(10**9).cast("long")) \
+        .select(*calls.columns).write.mode("append").parquet(f"{folder}/service_calls.parquet")
+    late = jobs.bill_uninvoiced_calls(spark, folder, target=invoices).collect()
+    assert [r.invoice_number for r in late] == [f"INV-2025-{drafts + 1:04d}"]
+    new = spark.read.parquet(invoices).filter(F.col("notes") == records.DRAFT_NOTE)
+    assert new.select("invoice_id").distinct().count() == drafts + 1
 
 
 def test_labels_and_names_lose_white_space_of_any_kind(spark):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coilwise import jobs
+from coilwise.plans import segments
 from coilwise.streaming import feeds
 from tests.conftest import assert_same_rows, duck, rows_of
 
@@ -100,17 +101,6 @@ def test_live_kpis_final_snapshot(spark, sf001):
     assert 0.0 <= got["technicians_busy_pct"] <= 100.0
 
 
-def test_compacted_log_resolves_the_same(spark, sf001, monkeypatch):
-    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
-    feed = _feed_dir(spark, sf001, ["service_calls"], 5)
-    wh = tempfile.mkdtemp(prefix="coilwise-wh-")
-    got = feeds.stream_call_changes(spark, feed, warehouse=wh, max_files=1)
-    assert_same_rows(rows_of(got), rows_of(jobs.current_service_calls(spark, sf001)))
-    root = feeds.stream_root(spark, "call_changes",
-                             feeds.source_path(feed, "service_calls"), wh)
-    assert feeds._latest_compaction(spark, f"{root}/table") == 3
-
-
 def test_segment_refresh_over_the_same_calls_matches_the_full_build(spark, sf001):
     wh = tempfile.mkdtemp(prefix="coilwise-wh-")
     refreshed = feeds.stream_segment_refresh(spark, sf001, warehouse=wh)
@@ -119,43 +109,84 @@ def test_segment_refresh_over_the_same_calls_matches_the_full_build(spark, sf001
 
 
 def test_segment_refresh_matches_the_segment_sql(spark, sf01):
-    from coilwise.plans import segments
-    from tests.conftest import duck
-
     got = feeds.stream_segment_refresh(spark, sf01, warehouse=tempfile.mkdtemp(prefix="coilwise-wh-"))
     assert_same_rows(rows_of(got), duck(sf01, segments.SEGMENTS_SQL["customer_segments"]))
 
 
-def test_operations_summary_with_compaction(spark, sf001, monkeypatch):
-    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
-    feed = _feed_dir(spark, sf001, ["service_calls", "customer_feedback", "technician_locations"], 5)
-    wh = tempfile.mkdtemp(prefix="coilwise-wh-")
-    got = feeds.stream_operations_summary(spark, feed, warehouse=wh, max_files=1)
-    kpis = {r["metric_name"]: r["metric_value"] for r in
-            feeds.stream_live_kpis(spark, feed, warehouse=wh, max_files=1).collect()}
-    from tests.conftest import duck
-    assert_same_rows(rows_of(got), duck(sf001, feeds.STREAMING_SQL["stream_operations_summary"]))
-    want = {r[0]: r[1] for r in duck(sf001, feeds.STREAMING_SQL["stream_live_kpis"])}
-    assert kpis["active_jobs"] == want["active_jobs"]
-    assert abs(kpis["technicians_busy_pct"] - want["technicians_busy_pct"]) < 1e-9
-
-
-@pytest.mark.parametrize("failing", ["state", "daily"])
-def test_operations_summary_restarts_after_a_crash(spark, sf001, monkeypatch, failing):
-    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+def _final(name: str, spark, folder: str):
+    """What a stream must end with, worked out from the whole tables."""
+    if name == "stream_call_changes":
+        return rows_of(jobs.current_service_calls(spark, folder))
+    if name == "stream_segment_refresh":
+        return duck(folder, segments.SEGMENTS_SQL["customer_segments"])
+    return duck(folder, feeds.STREAMING_SQL[name])
+
+
+STREAMS = ["stream_call_changes", "stream_technician_positions", "stream_daily_satisfaction",
+           "stream_live_kpis", "stream_operations_summary", "stream_segment_refresh"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_crash_after_each_write(spark, sf001, monkeypatch, name):
+    """Every write of the second batch is followed by a crash once; the result stays right."""
     feed = _feed_dir(spark, sf001, ["service_calls", "customer_feedback", "technician_locations"], 3)
+    for table in ("customers", "invoices", "payments"):
+        os.symlink(f"{sf001}/{table}.parquet", f"{feed}/{table}.parquet")
     wh = tempfile.mkdtemp(prefix="coilwise-wh-")
-    write = feeds.write_batch
+    replace, crashed = feeds.CurrentTable.replace, set()
 
-    def crash(df, table, batch_id):
-        write(df, table, batch_id)
-        if batch_id == 1 and table.endswith(f"/{failing}"):
+    def crash(self, rows, batch_id):
+        stored = replace(self, rows, batch_id)
+        if batch_id == 1 and self.path not in crashed:
+            crashed.add(self.path)
             raise RuntimeError("the machine went down")
+        return stored
 
-    monkeypatch.setattr(feeds, "write_batch", crash)
-    for _ in range(2):
+    monkeypatch.setattr(feeds.CurrentTable, "replace", crash)
+    run = getattr(feeds, name)
+    tables = 2 if name in ("stream_live_kpis", "stream_segment_refresh") else 1
+    for _ in range(tables):
         with pytest.raises(Exception, match="the machine went down"):
-            feeds.stream_operations_summary(spark, feed, warehouse=wh, max_files=1)
-    monkeypatch.setattr(feeds, "write_batch", write)
-    got = feeds.stream_operations_summary(spark, feed, warehouse=wh, max_files=1)
-    assert_same_rows(rows_of(got), duck(sf001, feeds.STREAMING_SQL["stream_operations_summary"]))
+            run(spark, feed, warehouse=wh, max_files=1)
+    assert_same_rows(rows_of(run(spark, feed, warehouse=wh, max_files=1)), _final(name, spark, sf001))
+    assert len(crashed) == tables
+
+
+def test_a_call_that_moves_to_another_customer(spark, sf001):
+    """Both customers are rescored: the one that loses the call and the one that gets it."""
+    feed = _feed_dir(spark, sf001, ["service_calls"], 2)
+    for table in ("customers", "invoices", "payments", "customer_feedback"):
+        os.symlink(f"{sf001}/{table}.parquet", f"{feed}/{table}.parquet")
+    wh = tempfile.mkdtemp(prefix="coilwise-wh-")
+    before = {r.customer_id: r for r in feeds.stream_segment_refresh(spark, feed, warehouse=wh).collect()}
+    calls = jobs.stage_service_calls(spark, feed).groupBy("customer_id").agg(
+        F.count("*").alias("n"), F.max("service_call_id").alias("call")).collect()
+    giver = next(r for r in calls if r.n == 2 and r.customer_id in before)
+    taker = next(r for r in calls if r.n > 2 and r.customer_id in before)
+    # A correction made up for this test: the call belongs to another customer.
+    moved = jobs.current_service_calls(spark, feed).filter(F.col("service_call_id") == giver.call) \
+        .withColumn("customer_id", F.lit(taker.customer_id)) \
+        .withColumn("updated_at", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"))
+    moved = spark.createDataFrame(moved.collect(), moved.schema)
+    moved.coalesce(1).write.mode("append").parquet(f"{feed}/service_calls.parquet")
+    after = {r.customer_id: r for r in feeds.stream_segment_refresh(spark, feed, warehouse=wh).collect()}
+    assert after.keys() == before.keys()
+    features = {r.customer_id: r for r in jobs.customer_features(spark, feed).collect()}
+    for customer in (giver.customer_id, taker.customer_id):
+        calls = after[customer].total_service_calls
+        assert calls == features[customer].total_service_calls != before[customer].total_service_calls
+
+
+def test_running_sums_take_back_old_figures(spark):
+    """A key's newer event replaces what its old one had added; late and repeated ones add nothing."""
+    folder = tempfile.mkdtemp(prefix="coilwise-feed-")
+    columns = "kind string, key long, " + ", ".join(f"{n} long" for n in feeds._EVENT)
+    event = lambda key, at, day, revenue: ("call", key, at, 0, day, 0, 0, 1, 0, revenue, *[0] * 7)
+    batches = [[event(1, 10, 5, 100), event(2, 10, 5, 30), event(1, 10, 5, 100)],
+               [event(1, 20, 6, 70), event(2, 5, 9, 999)], [event(3, 1, 6, 1), event(1, 15, 7, 5)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        events = spark.readStream.schema(columns).parquet(f"{folder}/in")
+        sums = feeds.keep_daily_sums(spark, events, f"{folder}/out")
+    got = {r.day.toordinal() - 719163: (r.calls_completed, r.revenue) for r in sums.collect()}
+    assert got == {5: (1, 30), 6: (2, 71)}
