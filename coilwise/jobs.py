@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coilwise.operators import checks, generic
 from coilwise.plans import audits as _audits
+from coilwise.plans import churn as _churn
 from coilwise.plans import clustering as _clustering
 from coilwise.plans import customers as _customers
 from coilwise.plans import demand as _demand
@@ -626,6 +627,21 @@ def classify_notes(spark: SparkSession, data_dir: str, seed: int = 7,
     return labels
 
 
+def churn_risk_model(spark: SparkSession, data_dir: str, as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                     seed: int = 7, warehouse: str | None = None) -> DataFrame:
+    """Each customer's probability to stop calling, with a backtest half a year earlier.
+
+    The backtest's log loss is stored in the table ``churn_risk_metrics``.
+    """
+    t = Tables(spark, data_dir)
+    checkpoint_dir(spark)
+    calls = staging.stage_service_calls(t.service_calls).select(
+        "customer_id", "service_date", "service_type", "total_cost").checkpoint()
+    scores, figures = _churn.churn_risk_model(calls, staging.distinct_feedback(t.customer_feedback), as_of, seed)
+    sinks.publish_table(figures, _out(spark, warehouse, "churn_risk_metrics"))
+    return scores
+
+
 # ---------------------------------------------------------------- records
 
 
