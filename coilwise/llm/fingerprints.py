@@ -8,6 +8,8 @@ much of the short text the long one contains.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +49,12 @@ def as_text(fingerprint: Column | str) -> Column:
     return F.array_join(F.transform(fingerprint, F.hex), "")
 
 
-def with_next(df: DataFrame, id_col: str, columns: dict[str, str], tie: str) -> DataFrame:
+def with_next(df: DataFrame, id_col: str, columns: dict[str, str], tie: str,
+              derive: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Add columns of the next row by descending id; the last row's next is the first.
 
-    ``columns`` maps new names to columns. Rows are dealt into id ranges that end at
+    ``columns`` maps new names to columns. ``derive`` adds columns once the rows are dealt
+    out, so that they need not be sent. Rows are dealt into id ranges that end at
     ids found in the table, and each range's first row is also sent to the range
     before it: one exchange, and no task that sees all rows. Rows without an id come
     last and equal ids follow ``tie``.
@@ -74,9 +78,9 @@ def with_next(df: DataFrame, id_col: str, columns: dict[str, str], tie: str) ->
         F.when(F.get("__cuts", "__home") == F.col("__key"), place(F.col("__home") + 1, True, False)),
         F.when(F.col("__key") == F.lit(cuts[-1]), place(F.lit(0), True, True))))
     order = Window.partitionBy("__at.part").orderBy("__at.wraps", F.desc("__key"), tie)
-    return (df.withColumn("__cuts", table).withColumn("__home", home)
-            .withColumn("__at", F.explode(places)).drop("__cuts", "__home")
-            .withColumns({new: F.lead(old).over(order) for new, old in columns.items()})
+    dealt = (df.withColumn("__cuts", table).withColumn("__home", home)
+             .withColumn("__at", F.explode(places)).drop("__cuts", "__home").repartition("__at.part"))
+    return (derive(dealt).withColumns({new: F.lead(old).over(order) for new, old in columns.items()})
             .filter(~F.col("__at.guest")).drop("__at", "__key"))
 
 
@@ -89,8 +93,9 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts count as empty; repeated rows stay.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    rows = add_fingerprint(rows, F.col("text"), "own").withColumn("tie", F.xxhash64("text"))
-    rows = with_next(rows, "id", {"next_text": "text", "next_print": "own"}, "tie")
+    rows = with_next(rows.withColumn("tie", F.xxhash64("text")), "id",
+                     {"next_text": "text", "next_print": "own"}, "tie",
+                     lambda dealt: add_fingerprint(dealt, F.col("text"), "own"))
     third = F.floor(F.length("text") / 3).cast("int")
     rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", F.concat(
         F.substring("text", F.lit(1), F.length("text") - third), F.substring("next_text", F.lit(1), third)))
