@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -29,7 +30,14 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 CONTRACTIONS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 #: Words whose counts a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
+#: Up to this many bytes, the tokens of many pieces are found side by side.
+SHORT_PIECE = 40
 _NEVER = 1 << 60
+#: Base of the hashes that name byte strings, and the factor that spreads them over tables.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)
+#: Bits of a slot number in the tables of token hashes and of known neighbours.
+_HASH_BITS, _PAIR_BITS = 20, 21
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -77,6 +85,25 @@ class PrefixCounter:
         self.single_space = regex.compile(r"(?<=\S) (?=\S)")
         self.odd_space = regex.compile(r"\s | \s|^ | $")
         self.words: dict[str, bytes] = {}
+        # Tokens by the hash of their bytes, with a table that rules out most other strings.
+        named = [(self._hash(token), i, len(token)) for token, i in self.ids.items() if len(token) <= SHORT_PIECE]
+        self.hashes, self.tokens, self.sizes = (
+            np.array(x, t) for x, t in zip(zip(*sorted(named)), (np.uint64, np.int64, np.int64)))
+        self.likely = np.zeros(1 << _HASH_BITS, bool)
+        self.likely[self._slot(self.hashes, _HASH_BITS)] = True
+        self.pairs = np.full(1 << _PAIR_BITS, -1, np.int64)
+        self.pair_fits = np.zeros(1 << _PAIR_BITS, bool)
+
+    @staticmethod
+    def _hash(text: bytes) -> int:
+        value = 0
+        for byte in text:
+            value = (value * int(_BASE) + byte + 1) & 0xFFFFFFFFFFFFFFFF
+        return value
+
+    @staticmethod
+    def _slot(numbers: np.ndarray, bits: int) -> np.ndarray:
+        return ((numbers * _SPREAD) >> np.uint64(64 - bits)).astype(np.int64)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The parts a token shows at one edge while it is merged, with the rank that ends each."""
@@ -107,8 +134,77 @@ class PrefixCounter:
         self.fits[left, right] = fits
         return fits
 
-    def _count(self, pieces: list[str]) -> dict[str, list[int]]:
-        """Token counts at every character of many split-off pieces.
+    def _all_neighbours(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_neighbours`` for many pairs; a table holds those asked for lately."""
+        pair = left << 32 | right
+        slot = self._slot(pair.view(np.uint64), _PAIR_BITS)
+        fits, new = self.pair_fits[slot], self.pairs[slot] != pair
+        if new.any():
+            asked, at = np.unique(pair[new], return_inverse=True)
+            found = np.fromiter((self._neighbours(p >> 32, p & 0xFFFFFFFF) for p in asked.tolist()), bool, len(asked))
+            fits[new] = found[at]
+            slot = self._slot(asked.view(np.uint64), _PAIR_BITS)
+            self.pairs[slot], self.pair_fits[slot] = asked, found
+            # Where two of them share a slot, only the one that was written last is known.
+            self.pair_fits[slot] = np.where(self.pairs[slot] == asked, found, self.pair_fits[slot])
+        return fits
+
+    def _count_short(self, texts: list[bytes]) -> list[bytes]:
+        """Token counts at every byte of many short pieces, which are ordered from long to short.
+
+        All pieces take one end position at a time. The last token of a piece's beginning is
+        the longest one that can stand behind the last token before it.
+        """
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        width = int(sizes[0])
+        chars = np.frombuffer(b"".join(t.ljust(width, b"\0") for t in texts), np.uint8).reshape(-1, width)
+        hashes = np.zeros((width + 1, len(texts)), np.uint64)
+        power = np.append(np.uint64(1), np.cumprod(np.full(width, _BASE)))
+        for i in range(width):
+            hashes[i + 1] = hashes[i] * _BASE + chars[:, i] + np.uint64(1)
+        last, count = np.zeros((width + 1, len(texts)), np.int64), np.zeros((width + 1, len(texts)), np.int32)
+        for end in range(1, width + 1):
+            left = np.arange(np.searchsorted(-sizes, -end, "right"))
+            for start in range(end):
+                value = hashes[end, left] - hashes[start, left] * power[end - start]
+                likely = self.likely[self._slot(value, _HASH_BITS)]
+                at, value = left[likely], value[likely]
+                found = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
+                fits = (self.hashes[found] == value) & (self.sizes[found] == end - start)
+                at, token = at[fits], self.tokens[found[fits]]
+                if start and len(at):
+                    fits = self._all_neighbours(last[start, at], token)
+                    at, token = at[fits], token[fits]
+                if len(at):
+                    last[end, at], count[end, at] = token, count[start, at] + 1
+                    left = left[count[end, left] == 0]
+                    if not len(left):
+                        break
+            else:
+                raise ValueError("the vocabulary lacks a byte")
+        ends = np.searchsorted(-sizes, -np.arange(width + 2), "right")
+        made: list[bytes] = []
+        for size in range(width, 0, -1):
+            rows = count[1:size + 1, ends[size + 1]:ends[size]].T.tobytes()
+            made += [rows[i:i + 4 * size] for i in range(0, len(rows), 4 * size)]
+        return made
+
+    def _count(self, pieces: set[str]) -> dict[str, bytes]:
+        """Token counts at every character of many split-off pieces, as 32-bit integers."""
+        texts = sorted(((p.encode(), p) for p in pieces), key=lambda x: -len(x[0]))
+        long = sum(len(t) > SHORT_PIECE for t, _ in texts)
+        made = {p: array("i", counts).tobytes()
+                for p, counts in self._count_long([p for _, p in texts[:long]]).items()}
+        if short := texts[long:]:
+            for (text, piece), counts in zip(short, self._count_short([t for t, _ in short])):
+                if len(text) != len(piece):
+                    each = array("i", counts)
+                    counts = array("i", [each[e - 1] for e in accumulate(len(c.encode()) for c in piece)]).tobytes()
+                made[piece] = counts
+        return made
+
+    def _count_long(self, pieces: list[str]) -> dict[str, list[int]]:
+        """The same for pieces of any length, one by one.
 
         Taken in order, neighbours share their beginnings, and the counts of a
         shared beginning are kept.
@@ -148,29 +244,32 @@ class PrefixCounter:
 
     def _learn(self, stretches: list[str]) -> None:
         """Remember the counts at every character of stretches without special tokens."""
-        pieces = {s: [s] if s[1:].isalpha() and s.isascii() and s[0] == " " else self._pieces(s)
-                  for s in stretches}
-        gaps = {s: [g.span() for g in self.gap.finditer(s)]
-                for s, own in pieces.items() if len(own) > 1}
-        known = self._count({p for own in pieces.values() for p in own}
-                            | {s[a:b] for s, spans in gaps.items() for a, b in spans})
+        simple, others = [], []
+        for s in stretches:
+            (simple if s[1:].isalpha() and s.isascii() and s[0] == " " else others).append(s)
+        pieces = {s: self._pieces(s) for s in others}
+        gaps = {s: [g.span() for g in self.gap.finditer(s)] for s in others
+                if len(s.split(None, 1)) != 1 or s[-1].isspace() or s[:2].isspace()}
+        known = self._count({*simple, *(p for own in pieces.values() for p in own),
+                             *(s[a:b] for s, spans in gaps.items() for a, b in spans)})
+        self.words.update((s, known[s]) for s in simple)
         for s, own in pieces.items():
             if len(own) == 1 and own[0] not in CONTRACTIONS:
-                self.words[s] = array("i", known[s]).tobytes()
+                self.words[s] = known[s]
                 continue
-            counts: list[int] = []
+            counts = array("i")
             base = 0
             for piece in own:
-                local = known[piece]
+                local = array("i", known[piece])
                 if piece in CONTRACTIONS and len(piece) == 3:
                     local = [1, 2, local[2]]  # cut short, the apostrophe stands alone
-                counts += [base + x for x in local]
+                counts.extend([base + x for x in local] if base else local)
                 base = counts[-1]
-            for a, b in gaps.get(s, ()):
+            for a, b in gaps.get(s, ()) if len(own) > 1 else ():
                 # A text that ends inside white space has it in one piece.
                 before = counts[a - 1] if a else 0
-                counts[a:b] = [before + x for x in known[s[a:b]]]
-            self.words[s] = array("i", counts).tobytes()
+                counts[a:b] = array("i", [before + x for x in array("i", known[s[a:b]])])
+            self.words[s] = counts.tobytes()
 
     def _stretches(self, text: str) -> list[str]:
         """Cut a text before its single spaces; no piece or gap crosses such a cut."""
@@ -191,12 +290,12 @@ class PrefixCounter:
 
     def prepare(self, texts: list[str]) -> None:
         """Work out the words of many texts together, which costs less than one by one."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
         words: set[str] = set()
         for text in texts:
             words.update(self._stretches(text))
         words.discard("")
+        if len(self.words) > REMEMBERED_WORDS:  # common words are likely to be among these texts'
+            self.words = {w: self.words[w] for w in words if w in self.words}
         self._learn(words.difference(self.words))
 
     def counts(self, text: str) -> np.ndarray:
@@ -213,6 +312,12 @@ class PrefixCounter:
         return np.concatenate(whole).astype(np.int32, copy=False)
 
 
+@lru_cache(maxsize=1)
+def _worker_counter(tokenizer_json: bytes) -> PrefixCounter:
+    """The counter of this Python worker; its words serve one task after another."""
+    return PrefixCounter(tokenizer_json)
+
+
 def prefix_token_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
     """Add ``prefix_tokens``: entry i is the token count of the text's first i characters.
 
@@ -225,7 +330,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "t
     file = broadcast_file(docs.sparkSession, tokenizer_file)
 
     def start():
-        counter = PrefixCounter(file.value)
+        counter = _worker_counter(file.value)
 
         def kernel(texts):
             texts = [t or "" for t in texts]
