@@ -128,6 +128,15 @@ class TokenPair:
         return words, a, np.array(ids, np.int64)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit integers with their like bytes together, which compresses well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def align_block(pair: TokenPair, texts: list[str | None]) -> dict[str, object]:
     """Distinct words of many texts with the links between their tokens.
 
@@ -149,9 +158,9 @@ def align_block(pair: TokenPair, texts: list[str | None]) -> dict[str, object]:
     word = np.searchsorted(word_ends, ends_a[i])
     pairs, links = np.unique(a[i] << 32 | b[j], return_inverse=True)
     uses = np.bincount(flat, minlength=len(words))
-    return {"sizes": list(map(len, found)), "words": flat.tobytes(),
-            "links": links.astype(np.int32).tobytes(), "new": new.tobytes(),
-            "ends": np.cumsum(np.bincount(word, minlength=len(words))).astype(np.int32).tobytes(),
+    return {"sizes": list(map(len, found)), "words": _pack(flat),
+            "links": _pack(links), "new": new.tobytes(),
+            "ends": _pack(np.cumsum(np.bincount(word, minlength=len(words)))),
             "pairs": pairs, "times": np.bincount(links, uses[word], len(pairs)).astype(np.int64)}
 
 
@@ -180,8 +189,8 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def count_documents(row: dict, counts: np.ndarray, best: np.ndarray) -> list[pa.Array]:
     """Token, group and link figures of a block's texts, given each pair's corpus-wide count."""
-    links, words = np.frombuffer(row["links"], np.int32), np.frombuffer(row["words"], np.int32)
-    new, ends = np.frombuffer(row["new"], np.uint8), np.frombuffer(row["ends"], np.int32)
+    links, words, ends = (_unpack(row[n]) for n in ("links", "words", "ends"))
+    new = np.frombuffer(row["new"], np.uint8)
     text_ends = np.cumsum(np.array(row["sizes"], np.int64))
     pairs = np.array(row["pairs"], np.int64)[links]
     notations = _notations(new, pairs >> 32, pairs & 0xFFFFFFFF, ends)
