@@ -404,9 +404,13 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``size_col`` follows the new text. A document of which nothing but white space is
     left goes, unless it came that way.
     """
-    rows = remove_repeats(docs, id_col, text_col, whole_characters=True)
-    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col(text_col))
-    rows = rows.withColumn("kept", text).filter((F.col("n_removed") == 0) | (F.trim("kept") != ""))
-    new = {text_col: F.col("kept"), size_col: F.when(F.col("n_removed") > 0, F.length("kept").cast("long"))
-           .otherwise(F.col(size_col))}
-    return rows.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    # Numbered columns can't clash with those that the removal adds.
+    place = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    rows = remove_repeats(docs.toDF(*place.values()), place[id_col], place[text_col], whole_characters=True)
+    cut = F.col("n_removed") > 0
+    rows = rows.withColumn("kept", F.when(cut, F.col("kept").cast("string")).otherwise(F.col(place[text_col]))) \
+        .filter(~cut | F.col("kept").rlike(r"(?U)\S"))
+    new = {text_col: F.col("kept")}
+    if size_col in place:
+        new[size_col] = F.when(cut, F.length("kept").cast("long")).otherwise(F.col(place[size_col]))
+    return rows.select(*[new.get(c, F.col(place[c])).alias(c) for c in docs.columns])
