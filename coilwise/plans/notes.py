@@ -3,10 +3,10 @@ and complexity classification.
 
 Everything per note is a column expression (regular expressions and
 higher-order array functions), so it runs inside whole-stage code generation.
-Corpus statistics use hashed term ids, which bounds their size by the hash
-width and makes them safe to broadcast. Similarity search is exact but never
-compares all pairs: a candidate must share one of the query's rarest tokens
-(prefix filtering), which cannot miss a pair above the threshold.
+Similarity search is exact but never compares all pairs: it works on distinct
+token vectors, so copied and templated notes are searched once, and a candidate
+must share one of the query's rarest tokens (prefix filtering), which cannot
+miss a pair above the threshold.
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ NEGATIVE_WORDS = ("upset", "frustrated", "overpriced", "unhappy", "angry", "late
 
 TOKEN_PATTERN = r"\p{L}+"
 HASH_BITS = 18
+TERM_SHARES = 16
 COMPLEXITY_LABELS = ("Simple", "Moderate", "Complex", "Requires Specialist")
 
 
@@ -108,39 +109,43 @@ def _term_id(t: Column) -> Column:
     return F.pmod(F.xxhash64(t), F.lit(1 << HASH_BITS))
 
 
-def document_frequencies(notes: DataFrame) -> DataFrame:
-    """Notes per hashed term id: at most 2**18 rows, so safe to broadcast."""
-    return (notes.select("service_call_id", F.explode(F.array_distinct(tokens_of(F.col("note"))))
-                         .alias("t"))
-            .groupBy(_term_id(F.col("t")).alias("term_id"))
-            .agg(F.count(F.lit(1)).alias("df")))
+def term_weights(notes: DataFrame) -> DataFrame:
+    """Inverse document frequency of every term: ln((notes + 1) / (notes with it + 1)) + 1."""
+    total = notes.agg(F.count(F.lit(1)).alias("_docs"))
+    dfs = (notes.select(F.explode(F.array_distinct(tokens_of(F.col("note")))).alias("t"))
+           .groupBy("t").agg(F.count(F.lit(1)).alias("df")))
+    return dfs.crossJoin(F.broadcast(total)).select(
+        "t", (F.log((F.col("_docs") + 1) / (F.col("df") + 1)) + 1).alias("idf"))
 
 
 def summarize_notes(notes: DataFrame, n: int = 2) -> DataFrame:
     """The n most informative sentences of each note, in their original order.
 
-    A sentence's weight is the mean TF-IDF of its tokens, with document
-    frequencies over all notes.
+    A sentence's weight is the mean inverse document frequency of its tokens over
+    all notes; a sentence without tokens weighs nothing, and ties go to the earlier
+    one. Only terms travel to the join with their weights, not sentences, and each
+    weight is there once per ``TERM_SHARES``, so a term that every note uses is
+    spread over as many tasks.
     """
-    total = notes.agg(F.count(F.lit(1)).alias("_docs"))
-    dfs = document_frequencies(notes)
-    sentences = notes.select(
-        "service_call_id",
-        F.posexplode(F.filter(F.split(F.trim("note"), r"(?<=[.!?])\s+"),
-                              lambda s: F.length(F.trim(s)) > 0)).alias("pos", "sentence"))
-    toks = sentences.select("service_call_id", "pos", "sentence",
-                            F.explode_outer(tokens_of(F.col("sentence"))).alias("t"))
-    weighted = (toks.withColumn("term_id", _term_id(F.col("t")))
-                .join(F.broadcast(dfs), "term_id", "left").crossJoin(F.broadcast(total))
-                .withColumn("w", F.when(F.col("t").isNotNull(),
-                                        F.log((F.col("_docs") + 1) / (F.col("df") + 1)) + 1)))
-    scored = weighted.groupBy("service_call_id", "pos", "sentence").agg(
-        F.coalesce(F.avg("w"), F.lit(0.0)).alias("weight"))
-    w = Window.partitionBy("service_call_id").orderBy(F.col("weight").desc(), F.col("pos").asc())
-    top = scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
-    return top.groupBy("service_call_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "sentence"))),
-                                 lambda s: s["sentence"]), " ").alias("summary"))
+    sentences = F.filter(F.split(F.trim("note"), r"(?<=[.!?])\s+"),
+                         lambda s: F.length(F.trim(s)) > 0)
+    terms = (notes.select("service_call_id", F.posexplode(sentences).alias("pos", "sentence"))
+             .select("service_call_id", "pos", F.explode(tokens_of(F.col("sentence"))).alias("t"),
+                     F.pmod(F.xxhash64("service_call_id"), F.lit(TERM_SHARES)).alias("share")))
+    weights = term_weights(notes).withColumn("share", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.lit(TERM_SHARES - 1).cast("long"))))
+    # Rounding keeps ties equal whatever order the terms are summed in.
+    scored = (terms.join(weights, ["t", "share"]).groupBy("service_call_id", "pos")
+              .agg(F.round(F.avg("idf"), 9).alias("weight"))
+              .groupBy("service_call_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct("pos", "weight"))).alias("weights")))
+    ranked = F.sort_array(F.transform("sentences", lambda s, i: F.struct(
+        (-F.coalesce(F.col("weights")[i], F.lit(0.0))).alias("neg"), i.alias("pos"))))
+    best = F.sort_array(F.transform(F.slice(ranked, 1, n), lambda r: r["pos"]))
+    return (notes.select("service_call_id", sentences.alias("sentences"))
+            .join(scored, "service_call_id", "left")
+            .select("service_call_id", F.array_join(
+                F.transform(best, lambda i: F.col("sentences")[i]), " ").alias("summary")))
 
 
 def embed_notes(notes: DataFrame, dims: int = 768, issue_terms: Sequence[str] = ISSUE_TERMS) -> DataFrame:
@@ -167,92 +172,122 @@ def embed_notes(notes: DataFrame, dims: int = 768, issue_terms: Sequence[str] =
 # ---------------------------------------------------------------- similarity
 
 
-def _token_counts(notes: DataFrame) -> DataFrame:
-    """(note, day, token, count) rows of every note, checkpointed once because the
-    search reads them several times (frequencies, prefixes, vectors, queries)."""
-    exploded = notes.select("service_call_id", "service_date",
-                            F.explode(tokens_of(F.col("note"))).alias("t"))
-    counts = exploded.groupBy("service_call_id", "service_date", "t").agg(
-        F.count(F.lit(1)).alias("c"))
+def _note_vectors(notes: DataFrame, day: dt.date | str) -> DataFrame:
+    """Every note with tokens: whether it is of the day, its sorted tokens and their digest.
+
+    Two notes have equal count vectors exactly if their sorted tokens are equal.
+    Checkpointed because the search starts from it several times.
+    """
     checkpoint_dir(notes.sparkSession)
-    return counts.checkpoint(eager=True)
+    return (notes.select("service_call_id",
+                         F.coalesce(F.col("service_date") == date_lit(day), F.lit(False))
+                         .alias("asked"),
+                         F.sort_array(tokens_of(F.col("note"))).alias("tokens"))
+            .filter(F.size("tokens") > 0)
+            .withColumn("digest", F.unhex(F.sha2(F.array_join("tokens", " "), 256)))
+            .checkpoint(eager=True))
+
+
+def _vector_counts(vectors: DataFrame) -> DataFrame:
+    """(vector, asked, token, count) rows of every distinct vector, checkpointed once because
+    frequencies, prefixes and scores all read them. A vector's id is its lowest call id."""
+    distinct = vectors.groupBy("digest", "tokens").agg(
+        F.min("service_call_id").alias("vector_id"), F.max("asked").alias("asked"))
+    return (distinct.select("vector_id", "asked", F.explode("tokens").alias("t"))
+            .groupBy("vector_id", "asked", "t").agg(F.count(F.lit(1)).alias("c"))
+            .checkpoint(eager=True))
 
 
 def _prefixes(counts: DataFrame, threshold: float) -> DataFrame:
-    """Each note's prefix tokens under one global token order (rarest hashed bucket first).
+    """Each vector's prefix tokens under one global token order (rarest hashed bucket first).
 
     The prefix is the shortest run of leading tokens after which the rest of the
-    note's vector has norm below ``threshold`` × its norm. For any global order,
-    two notes with cosine ≥ threshold share their first common token inside both
-    prefixes, so joining prefixes on tokens finds every such pair.
+    vector has norm below ``threshold`` × its norm. For any global order, two
+    vectors with cosine ≥ threshold share their first common token inside both
+    prefixes, so joining prefixes on tokens finds every such pair. Hashing terms
+    into buckets only changes the order, and bounds the frequencies broadcast.
     """
-    dfs = (counts.select("service_call_id", _term_id(F.col("t")).alias("term_id")).distinct()
+    dfs = (counts.select("vector_id", _term_id(F.col("t")).alias("term_id")).distinct()
            .groupBy("term_id").agg(F.count(F.lit(1)).alias("df")))
     ranked = counts.withColumn("term_id", _term_id(F.col("t"))).join(
         F.broadcast(dfs), "term_id")
     order = [F.col("df").asc(), F.col("t").asc()]
-    note = Window.partitionBy("service_call_id")
-    after = note.orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    vector = Window.partitionBy("vector_id")
+    after = vector.orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
     ranked = ranked.withColumns({
-        "_norm2": F.sum(F.col("c") * F.col("c")).over(note),
+        "_norm2": F.sum(F.col("c") * F.col("c")).over(vector),
         "_rest2": F.coalesce(F.sum(F.col("c") * F.col("c")).over(after), F.lit(0)),
-        "_rank": F.row_number().over(note.orderBy(*order)),
+        "_rank": F.row_number().over(vector.orderBy(*order)),
     })
     short = F.col("_rest2") < F.lit(threshold * threshold) * F.col("_norm2")
-    ranked = ranked.withColumn("_stop", F.min(F.when(short, F.col("_rank"))).over(note))
+    ranked = ranked.withColumn("_stop", F.min(F.when(short, F.col("_rank"))).over(vector))
     return ranked.filter(F.col("_rank") <= F.col("_stop")).select(
-        "service_call_id", "t", (F.col("_rest2") + F.col("c") * F.col("c")).alias("tail2"),
+        "vector_id", "asked", "t", (F.col("_rest2") + F.col("c") * F.col("c")).alias("tail2"),
         F.col("_norm2").alias("norm2"))
 
 
-def _bags(counts: DataFrame) -> DataFrame:
-    """Per note: token → count map and its Euclidean norm."""
-    return counts.groupBy("service_call_id").agg(
+def _similar_vectors(counts: DataFrame, threshold: float) -> DataFrame:
+    """(asked_id, vector_id, similarity) of the day's vectors and all vectors above the
+    threshold, each with itself included; only pairs that share a prefix token are scored."""
+    prefixes = _prefixes(counts, threshold)
+    asked = prefixes.filter("asked").select(
+        F.col("vector_id").alias("asked_id"), "t", F.col("tail2").alias("q_tail2"),
+        F.col("norm2").alias("q_norm2"))
+    # Every shared token lies at or after the first one, so the dot product is at
+    # most the product of the two vectors' norms from that token on; a pair whose
+    # bound misses the threshold at its first shared prefix token cannot qualify.
+    reach = (F.col("q_tail2") * F.col("tail2")
+             >= F.lit(threshold * threshold) * F.col("q_norm2") * F.col("norm2"))
+    cand = asked.join(prefixes.drop("asked"), "t").filter(reach).select(
+        "asked_id", "vector_id").distinct()
+    bags = counts.groupBy("vector_id", "asked").agg(
         F.map_from_entries(F.collect_list(F.struct("t", "c"))).alias("bag"),
         F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
+    asked_bags = bags.filter("asked").select(
+        F.col("vector_id").alias("asked_id"), F.col("bag").alias("asked_bag"),
+        F.col("norm").alias("asked_norm"))
+    dot = F.aggregate(F.map_entries("asked_bag"), F.lit(0).cast("long"),
+                      lambda acc, e: acc + e["value"] * F.coalesce(F.col("bag")[e["key"]],
+                                                                   F.lit(0)))
+    return (cand.join(asked_bags, "asked_id").join(bags.drop("asked"), "vector_id")
+            .select("asked_id", "vector_id",
+                    (dot / (F.col("asked_norm") * F.col("norm"))).alias("similarity"))
+            .filter(F.col("similarity") > F.lit(threshold)))
 
 
 def similar_notes(notes: DataFrame, day: dt.date | str = DEFAULT_DAY, threshold: float = 0.8,
                   k: int = 10) -> DataFrame:
     """For each note of a day, the k most similar other notes with cosine above threshold.
 
-    Exact and without comparing all pairs: candidates share a token that lies in
-    both notes' prefixes (see ``_prefixes``), and only candidates are scored.
+    Exact without comparing all pairs. Distinct vectors are searched first; a
+    vector's notes tie with each other and rank by call id, so no note can come
+    from beyond the k + 1 best vectors, nor from beyond a vector's k + 1 lowest
+    ids. Each asked vector thus gets one list of at most k + 1 notes, which all its
+    own notes share; a note only leaves itself out.
     """
-    counts = _token_counts(notes)
-    prefixes = _prefixes(counts, threshold)
-    query_ids = (counts.filter(F.col("service_date") == date_lit(day))
-                 .select("service_call_id").distinct())
-    q_prefix = (prefixes.join(query_ids, "service_call_id", "left_semi")
-                .select(F.col("service_call_id").alias("query_call_id"), "t",
-                        F.col("tail2").alias("q_tail2"), F.col("norm2").alias("q_norm2")))
-    # Every shared token lies at or after the first one, so the dot product is at
-    # most the product of the two vectors' norms from that token on; a pair whose
-    # bound misses the threshold at its first shared prefix token cannot qualify.
-    reach = (F.col("q_tail2") * F.col("tail2")
-             >= F.lit(threshold * threshold) * F.col("q_norm2") * F.col("norm2"))
-    cand = (q_prefix.join(prefixes, "t")
-            .filter((F.col("service_call_id") != F.col("query_call_id")) & reach)
-            .select("query_call_id", F.col("service_call_id").alias("match_call_id"))
-            .distinct())
-    bags = _bags(counts)
-    qb = bags.join(query_ids, "service_call_id", "left_semi").select(
-        F.col("service_call_id").alias("query_call_id"), F.col("bag").alias("qbag"),
-        F.col("norm").alias("qnorm"))
-    cb = bags.select(F.col("service_call_id").alias("match_call_id"),
-                     F.col("bag").alias("cbag"), F.col("norm").alias("cnorm"))
-    dot = F.aggregate(F.map_keys("qbag"), F.lit(0).cast("long"),
-                      lambda acc, key: acc + F.col("qbag")[key]
-                      * F.coalesce(F.col("cbag")[key], F.lit(0)))
-    scored = (cand.join(qb, "query_call_id")
-              .join(cb, "match_call_id")
-              .withColumn("similarity", dot / (F.col("qnorm") * F.col("cnorm")))
-              .filter(F.col("similarity") > F.lit(threshold)))
-    rank_w = Window.partitionBy("query_call_id").orderBy(F.col("similarity").desc(),
-                                                         F.col("match_call_id").asc())
-    return (scored.withColumn("rank", F.row_number().over(rank_w)).filter(F.col("rank") <= k)
-            .select("query_call_id", "match_call_id", "similarity",
-                    F.col("rank").cast("int").alias("rank")))
+    vectors = _note_vectors(notes, day)
+    pairs = _similar_vectors(_vector_counts(vectors), threshold)
+    best_first = Window.partitionBy("asked_id").orderBy(F.col("similarity").desc(),
+                                                        F.col("vector_id").asc())
+    nearest = pairs.withColumn("_r", F.row_number().over(best_first)).filter(F.col("_r") <= k + 1)
+    lowest = Window.partitionBy("digest").orderBy("service_call_id")
+    members = (vectors.select("digest", "service_call_id")
+               .withColumn("_r", F.row_number().over(lowest)).filter(F.col("_r") <= k + 1)
+               .groupBy("digest").agg(F.sort_array(F.collect_list("service_call_id")).alias("ids"))
+               .withColumn("vector_id", F.col("ids")[0]))
+    lists = (nearest.join(members.select("vector_id", "ids"), "vector_id")
+             .select("asked_id", (-F.col("similarity")).alias("neg"),
+                     F.explode("ids").alias("match_call_id"))
+             .groupBy("asked_id").agg(F.slice(F.sort_array(F.collect_list(
+                 F.struct("neg", "match_call_id"))), 1, k + 1).alias("matches"))
+             .join(members.select("digest", F.col("vector_id").alias("asked_id")), "asked_id"))
+    asked = vectors.filter("asked").select(F.col("service_call_id").alias("query_call_id"), "digest")
+    others = F.slice(F.filter("matches", lambda m: m["match_call_id"] != F.col("query_call_id")),
+                     1, k)
+    return (asked.join(lists, "digest")
+            .select("query_call_id", F.posexplode(others).alias("pos", "m"))
+            .select("query_call_id", "m.match_call_id", (-F.col("m.neg")).alias("similarity"),
+                    (F.col("pos") + 1).cast("int").alias("rank")))
 
 
 # ---------------------------------------------------------------- classification

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import re
 from collections import Counter
@@ -30,6 +31,37 @@ def test_similar_notes_equals_brute_force(spark, sf01):
     assert sorted((r["query_call_id"], r["match_call_id"], r["rank"]) for r in got) == sorted(want)
 
 
+def test_similar_notes_among_many_copies(spark):
+    # made-up notes: two texts with many copies each, one reordered, one unlike, one without words
+    texts = (["coil leak fixed today"] * 9 + ["coil leak fixed today again"] * 7
+             + ["Today fixed: leak, coil"] * 2 + ["fan belt replaced", "123", "fan"])
+    rows = [(i * 7 % 23, dt.date(2024, 12, 20 if i % 3 else 19), t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "service_call_id long, service_date date, note string")
+    got = notes.similar_notes(df, "2024-12-20", threshold=0.8, k=4).collect()
+    bags = {i: Counter(re.findall(r"[^\W\d_]+", t.lower())) for i, _, t in rows}
+
+    def cos(a, b):
+        norms = math.sqrt(sum(v * v for v in a.values())) * math.sqrt(sum(v * v for v in b.values()))
+        return sum(v * b[k] for k, v in a.items()) / norms if norms else 0.0
+
+    want = []
+    for q, day, _ in rows:
+        sims = sorted((-cos(bags[q], bags[c]), c) for c in bags if c != q)
+        want += [(q, c, rank) for rank, (s, c) in enumerate(sims[:4], 1)
+                 if -s > 0.8 and day.day == 20]
+    assert sorted((r["query_call_id"], r["match_call_id"], r["rank"]) for r in got) == sorted(want)
+
+
+def test_summary_picks_the_rarest_sentences_in_order(spark):
+    # made-up notes
+    rows = [(1, "Arrived on site. Compressor seized! Arrived on site. Capacitor burnt."),
+            (2, "Arrived on site."), (3, "  Arrived on site.   42. "), (4, "...")]
+    df = spark.createDataFrame(rows, "service_call_id long, note string")
+    got = {r[0]: r[1] for r in notes.summarize_notes(df, n=2).collect()}
+    assert got == {1: "Compressor seized! Capacitor burnt.", 2: "Arrived on site.",
+                   3: "Arrived on site. 42.", 4: "..."}
+
+
 def test_extract_and_sentiment_on_made_up_notes(spark):
     # made-up technician notes
     df = spark.createDataFrame([
