@@ -7,6 +7,7 @@ import random
 from decimal import Decimal
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -73,6 +74,32 @@ def test_radius_join_equals_brute_force(spark):
     assert got == want and (1000, 2000) in got
 
 
+@pytest.mark.parametrize("pairs_at_once", [1 << 16, 8])
+def test_cover_within_radius_equals_brute_force(spark, pairs_at_once):
+    """A dense city, copies of one place, the date line, a pole and unknown places; with few
+    pairs at once, most of the city is settled cube by cube."""
+    rnd = random.Random(11)
+
+    def city(first, n):
+        return [(first + i, 40 + rnd.gauss(0, 0.15), -75 + rnd.gauss(0, 0.2)) for i in range(n)]
+
+    a = city(0, 150) + [(900, 10.0, 179.95), (901, 89.99, 10.0), (902, None, 3.0),
+                        (903, -50.0, 0.0), (904, float("nan"), 1.0), (905, 40.0, -75.0)]
+    b = city(5000, 200) + [(i, 40.0, -75.0) for i in range(6000, 6030)] + [
+        (7000, 10.0, -179.9), (7001, 89.95, -170.0), (7002, 5.0, None), (7003, 40.28, -75.0)]
+    probe = spark.createDataFrame(a, "a long, lat double, lon double")
+    build = spark.createDataFrame(b, "b long, blat double, blon double")
+    got = spatial.cover_within_radius(probe, build, 15.0, "b", ("lat", "lon"), ("blat", "blon"),
+                                      pairs_at_once)
+    got = {(r["lat"], r["lon"]): (r["in_range"], r["nearest"]["b"], r["nearest"]["distance_miles"])
+           for r in got.collect()}
+    near = (probe.crossJoin(build).withColumn("d", C.haversine_miles("lat", "lon", "blat", "blon"))
+            .filter(F.col("d") <= 15.0).groupBy("lat", "lon")
+            .agg(F.count("b").alias("n"), F.min(F.struct("d", "b")).alias("m")))
+    want = {(r["lat"], r["lon"]): (r["n"], r["m"]["b"], r["m"]["d"]) for r in near.collect()}
+    assert got == want and (10.0, 179.95) in got and (89.99, 10.0) in got
+
+
 def test_url_parts_and_slugs(spark):
     # made-up review links
     links = ["android-app://com.example.reviews/biz/hvac-1?xutm_source=app&utm_source=qr",
