@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coilwise import jobs
 from coilwise.functions import sql_functions
-from coilwise.operators import generic
+from coilwise.operators import checks, generic, reshape
 from coilwise.sources import sinks
 from coilwise.sources.csv import load_typed_csv
 from tests.conftest import assert_same_rows, rows_of
@@ -129,3 +129,37 @@ def test_recommended_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_spines_of_other_periods(spark):
+    def spine(part, start, end):
+        return [str(r[0]) for r in generic.period_spine(spark, part, start, end).collect()]
+
+    assert spine("hour", "2024-03-31 00:30:00", "2024-03-31 03:00:00") == [
+        "2024-03-31 00:30:00", "2024-03-31 01:30:00", "2024-03-31 02:30:00"]
+    assert spine("quarter", "2024-01-01", "2024-10-01") == ["2024-01-01", "2024-04-01", "2024-07-01"]
+    assert spine("year", "2023-06-01", "2025-06-02") == ["2023-06-01", "2024-06-01", "2025-06-01"]
+
+
+def test_sequences_of_numbers_and_months(spark):
+    df = spark.createDataFrame([("a", 2), ("a", 4), ("a", 7), ("a", 7), ("b", 1)], "g string, n long")
+    bad = checks.check_sequential(df, "n", 2, group_by=["g"]).collect()
+    assert sorted((r["previous_value"], r["n"]) for r in bad) == [(4, 7), (7, 7)]
+    months = spark.sql("SELECT explode(array(DATE '2024-01-01', DATE '2024-02-01', DATE '2024-04-01')) m")
+    bad = checks.check_sequential(months, "m", 1, "month").collect()
+    assert [str(r["m"]) for r in bad] == ["2024-04-01"]
+
+
+def test_options_of_pivots_values_unions_and_equality(spark):
+    df = spark.createDataFrame([("k", 1, "x"), ("k", 5, "x"), ("k", 5, "y"), ("j", 9, None)],
+                               "key string, n long, t string")
+    wide = reshape.pivot_values(df, ["key"], "n", [2, 6], agg="count", then=F.col("n"), else_=None,
+                                cmp=">", distinct=True, prefix="over_")
+    assert {tuple(r) for r in wide.collect()} == {("k", 1, 0), ("j", 1, 1)}
+    values = reshape.column_values(df, "t", where="n < 9", order_by=[-F.max("n"), F.sum("n")])
+    assert [tuple(r) for r in values.collect()] == [("y", 1, 1), ("x", 2, 2)]
+    both = reshape.union_tables({"a": df, "b": df.drop("t")}, include=["key"], where="n = 5")
+    assert both.count() == 4  # two rows of each table
+    diff = checks.check_table_equality(df, df.filter("n < 9").withColumn("t", F.lit("z")),
+                                       exclude_columns=["T"])
+    assert [tuple(r) for r in checks.count_equality_failures(diff).collect()] == [(1, 0, 2)]
