@@ -28,6 +28,7 @@ from coilwise.plans import reliability as _reliability
 from coilwise.plans import feeds as _feeds
 from coilwise.plans import quality as _quality
 from coilwise.plans import segments as _segments
+from coilwise.plans import trends as _trends
 from coilwise.plans import service, staging
 from coilwise.session import checkpoint_dir, warehouse_dir
 from coilwise.sources import sinks
@@ -832,3 +833,27 @@ def reconcile_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feedback and invoices against the calls they belong to."""
     t = Tables(spark, data_dir)
     return _audits.reconcile_call_records(t.service_calls, t.customer_feedback, t.invoices)
+
+
+# ---------------------------------------------------------------- trends
+
+
+def response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long booked calls wait for a technician, per month and service type."""
+    return _trends.response_times(Tables(spark, data_dir).service_calls)
+
+
+def open_call_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and overdue calls at every full hour."""
+    return _trends.open_call_backlog(Tables(spark, data_dir).service_calls)
+
+
+def month_end_restatements(spark: SparkSession, data_dir: str, close_days: int = 5) -> DataFrame:
+    """Each month's cost at its closing against its cost as known now."""
+    return _trends.month_end_restatements(Tables(spark, data_dir).service_calls, close_days)
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str,
+                      as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Customers won per quarter, and how many of them come in each later quarter."""
+    return _trends.retention_cohorts(Tables(spark, data_dir).service_calls, as_of)
