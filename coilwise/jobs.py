@@ -857,3 +857,10 @@ def retention_cohorts(spark: SparkSession, data_dir: str,
                       as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
     """Customers won per quarter, and how many of them come in each later quarter."""
     return _trends.retention_cohorts(Tables(spark, data_dir).service_calls, as_of)
+
+
+def equipment_reliability(spark: SparkSession, data_dir: str,
+                          as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """How long each equipment model stays free of further repairs after a repair."""
+    t = Tables(spark, data_dir)
+    return _trends.equipment_reliability(t.equipment_types, t.service_calls, as_of)

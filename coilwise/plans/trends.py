@@ -1,5 +1,5 @@
-"""How the business develops: answers to booked calls, the open backlog, restated months and
-customer retention. All are read from the call feed's full history, not only its current state."""
+"""How the business develops: answers to booked calls, the open backlog, restated months,
+customer retention and the reliability of repaired equipment."""
 
 from __future__ import annotations
 
@@ -163,6 +163,42 @@ def retention_cohorts(calls: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) ->
         F.coalesce("spend", F.lit(0)).cast("decimal(20,2)").alias("spend"))
 
 
+FREE_DAYS = (90, 180, 365)
+
+
+def equipment_reliability(equipment: DataFrame, calls: DataFrame,
+                          as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each model's repaired units that stay free of further repairs for a while.
+
+    The share is the Kaplan-Meier estimate, so a unit that hasn't failed again by ``as_of``
+    counts as long as it has been watched. A share is NULL if no unit was watched that long.
+    Repairs are first reduced to a unit's repair days and those to a model's spell lengths,
+    both at most one row a day of the calendar.
+    """
+    end = date_lit(as_of)
+    days = (stage_service_calls(calls)
+            .filter(F.col("service_type").isin("Repair", "Emergency")
+                    & F.col("equipment_id").isNotNull() & (F.col("service_date") < end))
+            .select("customer_id", "equipment_id", "service_date").distinct())
+    again = F.lead("service_date").over(
+        Window.partitionBy("customer_id", "equipment_id").orderBy("service_date"))
+    lengths = (days.withColumn("again", again)
+               .groupBy("equipment_id", F.datediff(F.coalesce("again", end), "service_date").alias("length"))
+               .agg(F.count(F.lit(1)).alias("spells"), F.count("again").alias("failed")))
+    watched = F.sum("spells").over(Window.partitionBy("equipment_id").orderBy(F.desc("length")))
+    stays = lengths.withColumn("stays", 1 - F.col("failed") / watched)
+
+    def free(after: int) -> Column:
+        share = F.coalesce(F.product(F.when(F.col("length") <= after, F.col("stays"))), F.lit(1.0))
+        return F.when(F.max("length") >= after, share).alias(f"free_{after}")
+
+    models = stays.groupBy("equipment_id").agg(
+        F.sum("spells").alias("spells"), F.sum("failed").alias("repeat_repairs"),
+        *[free(d) for d in FREE_DAYS])
+    return (equipment.select("equipment_id", "brand", "model").join(models, "equipment_id", "left")
+            .fillna(0, ["spells", "repeat_repairs"]))
+
+
 _VERSIONS_SQL = """(SELECT *, lead(updated_at) OVER (PARTITION BY service_call_id ORDER BY updated_at)
     AS next_at, row_number() OVER (PARTITION BY service_call_id ORDER BY updated_at) AS version,
     lower(trim(status)) AS state FROM (SELECT DISTINCT ON (service_call_id, updated_at) *
@@ -235,7 +271,32 @@ FROM g LEFT JOIN v ON v.cohort = g.cohort AND v.quarter = g.quarter
 GROUP BY g.cohort, g.quarter, customers
 """
 
+EQUIPMENT_RELIABILITY_SQL = f"""
+WITH s AS ({STAGE_SERVICE_CALLS_SQL}),
+d AS (SELECT DISTINCT customer_id, equipment_id, service_date FROM s
+      WHERE service_type IN ('Repair', 'Emergency') AND equipment_id IS NOT NULL
+        AND service_date < DATE '2025-01-01'),
+n AS (SELECT *, lead(service_date) OVER (PARTITION BY customer_id, equipment_id
+                                         ORDER BY service_date) AS again FROM d),
+p AS (SELECT equipment_id, again IS NOT NULL AS failed,
+             date_diff('day', service_date, coalesce(again, DATE '2025-01-01')) AS len FROM n),
+u AS (SELECT DISTINCT equipment_id, len FROM p),
+f AS (SELECT u.equipment_id, u.len, 1 - count(*) FILTER (p.failed AND p.len = u.len) / count(*) AS stays
+      FROM u JOIN p ON p.equipment_id = u.equipment_id AND p.len >= u.len GROUP BY 1, 2),
+k AS (SELECT equipment_id,
+        CASE WHEN max(len) >= 90 THEN coalesce(product(stays) FILTER (len <= 90), 1) END AS free_90,
+        CASE WHEN max(len) >= 180 THEN coalesce(product(stays) FILTER (len <= 180), 1) END AS free_180,
+        CASE WHEN max(len) >= 365 THEN coalesce(product(stays) FILTER (len <= 365), 1) END AS free_365
+      FROM f GROUP BY 1),
+c AS (SELECT equipment_id, count(*) AS spells, count(*) FILTER (failed) AS repeat_repairs
+      FROM p GROUP BY 1)
+SELECT e.equipment_id, brand, model, coalesce(spells, 0) AS spells,
+       coalesce(repeat_repairs, 0) AS repeat_repairs, free_90, free_180, free_365
+FROM equipment_types e LEFT JOIN c USING (equipment_id) LEFT JOIN k USING (equipment_id)
+"""
+
 TRENDS_SQL = {
+    "equipment_reliability": EQUIPMENT_RELIABILITY_SQL,
     "response_times": RESPONSE_TIMES_SQL,
     "open_call_backlog": OPEN_CALL_BACKLOG_SQL,
     "month_end_restatements": MONTH_END_RESTATEMENTS_SQL,
