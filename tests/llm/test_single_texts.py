@@ -127,6 +127,18 @@ def test_quality_counts_and_verdicts(spark, odd_docs):
     assert quality_rules.judge_quality(odd_docs.limit(0)).count() == 0
 
 
+def test_a_rare_language_is_held_against_its_own_texts(spark):
+    """Two long texts in capitals among 4,000 short ones: far from the rest, near each other."""
+    word = lambda i: "".join(chr(97 + i // 26 ** k % 26) for k in range(5))
+    rare = [" ".join(word(i).upper() for i in range(first, first + 3000)) for first in (0, 9000)]
+    texts = [(-1, rare[0], "xx"), (-2, rare[1], "xx"), (-3, rare[0], None)] + [
+        (i, " ".join(word(i * 25 + k) for k in range(25)), "en") for i in range(4000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in quality_rules.judge_quality(docs).filter("doc_id <= 0").collect()}
+    assert got[-1].kept and got[-2].kept and got[-1].class_distance < 0.01
+    assert got[0].kept and not got[-3].kept
+
+
 def test_raking_meets_all_targets():
     tokens = np.array([[[4.0, 1], [2, 3]], [[5, 5], [1, 9]]])
     targets = [np.array([0.5, 0.5]), np.array([0.3, 0.7]), np.array([0.6, 0.4])]
