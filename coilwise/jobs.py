@@ -864,3 +864,11 @@ def equipment_reliability(spark: SparkSession, data_dir: str,
     """How long each equipment model stays free of further repairs after a repair."""
     t = Tables(spark, data_dir)
     return _trends.equipment_reliability(t.equipment_types, t.service_calls, as_of)
+
+
+def customer_timeline(spark: SparkSession, data_dir: str,
+                      as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Everything that happened with a customer, in one dated sequence."""
+    t = Tables(spark, data_dir)
+    return _trends.customer_timeline(t.customers, t.service_calls, t.invoices, t.payments,
+                                     t.customer_feedback, t.subscriptions, as_of)

@@ -1,17 +1,20 @@
 """How the business develops: answers to booked calls, the open backlog, restated months,
-customer retention and the reliability of repaired equipment."""
+customer retention, the reliability of repaired equipment and each customer's timeline."""
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilwise.functions.columns import SERVICE_TYPES, date_lit, normalize_label, same_label
-from coilwise.functions.sqltext import service_type_sql
-from coilwise.operators.ordering import exact_median
-from coilwise.plans.staging import DEFAULT_AS_OF, STAGE_SERVICE_CALLS_SQL, stage_service_calls
+from coilwise.functions.sqltext import current_calls_sql, service_type_sql
+from coilwise.operators.ordering import exact_median, global_row_number
+from coilwise.plans.staging import (
+    DEFAULT_AS_OF, STAGE_SERVICE_CALLS_SQL, current_service_calls, stage_service_calls,
+)
 
 RESPONSE_TARGETS_DAYS = (1, 3, 7, 14)
 OPEN_STATES = {"scheduled": "Scheduled", "dispatched": "Dispatched", "in_progress": "In Progress"}
@@ -199,6 +202,53 @@ def equipment_reliability(equipment: DataFrame, calls: DataFrame,
             .fillna(0, ["spells", "repeat_repairs"]))
 
 
+EVENT_TYPES = ("call", "invoice", "payment", "feedback", "subscription")
+
+
+def customer_timeline(customers: DataFrame, calls: DataFrame, invoices: DataFrame,
+                      payments: DataFrame, feedback: DataFrame, subscriptions: DataFrame,
+                      as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Each known customer's visits, invoices, payments, feedback and contracts in order.
+
+    A payment belongs to the customer of its invoice id, and to nobody if invoices of
+    several customers share that id. Events are numbered in one distributed order and meet
+    the one before by number, so a customer with very many events is spread over many tasks.
+    """
+    current = current_service_calls(calls)
+    payers = (invoices.groupBy("invoice_id").agg(F.min("customer_id").alias("customer_id"),
+                                                 F.max("customer_id").alias("_other"))
+              .filter(F.col("customer_id") == F.col("_other")).drop("_other"))
+    nothing = F.lit(None)
+    sources = {
+        "call": (current.filter(same_label("status", "Completed")), "service_date",
+                 "service_call_id", F.col("total_cost")),
+        "invoice": (invoices, "issue_date", "invoice_id", F.col("total_amount")),
+        "payment": (payments.drop("customer_id").join(payers, "invoice_id"), "payment_date",
+                    "payment_id", F.col("amount")),
+        "feedback": (feedback.dropDuplicates(["feedback_id"]).drop("customer_id").join(
+            current.select("service_call_id", "customer_id"), "service_call_id"),
+            "feedback_date", "feedback_id", nothing),
+        "subscription": (subscriptions, "start_date", "subscription_id", F.col("annual_cost")),
+    }
+    events = reduce(DataFrame.unionByName, [
+        rows.select("customer_id", F.col(day).cast("date").alias("event_date"),
+                    F.lit(EVENT_TYPES.index(kind)).alias("_type"), F.lit(kind).alias("event_type"),
+                    F.col(key).cast("long").alias("source_id"),
+                    amount.cast("decimal(10,2)").alias("amount"))
+        for kind, (rows, day, key, amount) in sources.items()])
+    events = (events.filter(F.col("event_date") <= date_lit(as_of))
+              .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    order = [F.col(c).asc() for c in ("customer_id", "event_date", "_type", "source_id", "amount")]
+    numbered = global_row_number(events, order, "_n")
+    firsts = numbered.groupBy("customer_id").agg(F.min("_n").alias("_first"))
+    before = numbered.select((F.col("_n") + 1).alias("_n"), F.col("event_date").alias("_date"))
+    return numbered.join(firsts, "customer_id").join(before, "_n", "left").select(
+        "customer_id", (F.col("_n") - F.col("_first") + 1).cast("long").alias("event_number"),
+        "event_date", "event_type", "source_id", "amount",
+        F.when(F.col("_n") > F.col("_first"), F.datediff("event_date", "_date"))
+        .alias("days_since_previous"))
+
+
 _VERSIONS_SQL = """(SELECT *, lead(updated_at) OVER (PARTITION BY service_call_id ORDER BY updated_at)
     AS next_at, row_number() OVER (PARTITION BY service_call_id ORDER BY updated_at) AS version,
     lower(trim(status)) AS state FROM (SELECT DISTINCT ON (service_call_id, updated_at) *
@@ -248,10 +298,12 @@ new AS (SELECT month, service_call_id, coalesce(total_cost, 0) AS cost FROM c JO
         ON next_at IS NULL AND state = 'completed' AND date_trunc('month', service_date) = month),
 b AS (SELECT month, old.cost AS o, new.cost AS n
       FROM old FULL JOIN new USING (month, service_call_id))
-SELECT month, coalesce(sum(o), 0) AS reported_cost, coalesce(sum(n), 0) AS current_cost,
-       coalesce(sum(n) FILTER (o IS NULL), 0) AS late_cost,
-       coalesce(sum(o) FILTER (n IS NULL), 0) AS withdrawn_cost,
-       count(*) FILTER (o <> n) AS corrected_calls, coalesce(sum(n - o), 0) AS correction
+SELECT month, CAST(coalesce(sum(o), 0) AS DECIMAL(20,2)) AS reported_cost,
+       CAST(coalesce(sum(n), 0) AS DECIMAL(20,2)) AS current_cost,
+       CAST(coalesce(sum(n) FILTER (o IS NULL), 0) AS DECIMAL(20,2)) AS late_cost,
+       CAST(coalesce(sum(o) FILTER (n IS NULL), 0) AS DECIMAL(20,2)) AS withdrawn_cost,
+       count(*) FILTER (o <> n) AS corrected_calls,
+       CAST(coalesce(sum(n - o), 0) AS DECIMAL(20,2)) AS correction
 FROM m LEFT JOIN b USING (month) GROUP BY month
 """
 
@@ -266,7 +318,8 @@ g AS (SELECT cohort, customers, unnest(generate_series(CAST(cohort AS TIMESTAMP)
 SELECT CAST(g.cohort AS DATE) AS cohort_quarter,
        CAST(date_diff('quarter', g.cohort, g.quarter) AS INTEGER) AS quarters_later, customers,
        count(DISTINCT customer_id) AS active_customers,
-       count(DISTINCT customer_id) / customers AS retention, coalesce(sum(total_cost), 0) AS spend
+       count(DISTINCT customer_id) / customers AS retention,
+       CAST(coalesce(sum(total_cost), 0) AS DECIMAL(20,2)) AS spend
 FROM g LEFT JOIN v ON v.cohort = g.cohort AND v.quarter = g.quarter
 GROUP BY g.cohort, g.quarter, customers
 """
@@ -295,7 +348,29 @@ SELECT e.equipment_id, brand, model, coalesce(spells, 0) AS spells,
 FROM equipment_types e LEFT JOIN c USING (equipment_id) LEFT JOIN k USING (equipment_id)
 """
 
+CUSTOMER_TIMELINE_SQL = f"""
+WITH c AS (SELECT * FROM {current_calls_sql()}),
+p AS (SELECT invoice_id, min(customer_id) AS customer_id FROM invoices GROUP BY 1
+      HAVING count(DISTINCT customer_id) = 1),
+f AS (SELECT DISTINCT ON (feedback_id) * FROM customer_feedback),
+e AS (SELECT customer_id, service_date AS event_date, 0 AS k, 'call' AS event_type,
+             service_call_id AS source_id, total_cost AS amount
+      FROM c WHERE lower(trim(status)) = 'completed'
+      UNION ALL SELECT customer_id, issue_date, 1, 'invoice', invoice_id, total_amount FROM invoices
+      UNION ALL SELECT p.customer_id, payment_date, 2, 'payment', payment_id, amount
+      FROM payments JOIN p USING (invoice_id)
+      UNION ALL SELECT c.customer_id, feedback_date, 3, 'feedback', feedback_id, NULL
+      FROM f JOIN c USING (service_call_id)
+      UNION ALL SELECT customer_id, start_date, 4, 'subscription', subscription_id, annual_cost
+      FROM subscriptions)
+SELECT customer_id, row_number() OVER w AS event_number, event_date, event_type, source_id, amount,
+       CAST(date_diff('day', lag(event_date) OVER w, event_date) AS INTEGER) AS days_since_previous
+FROM e WHERE event_date <= DATE '2025-01-01' AND customer_id IN (SELECT customer_id FROM customers)
+WINDOW w AS (PARTITION BY customer_id ORDER BY event_date, k, source_id, amount NULLS FIRST)
+"""
+
 TRENDS_SQL = {
+    "customer_timeline": CUSTOMER_TIMELINE_SQL,
     "equipment_reliability": EQUIPMENT_RELIABILITY_SQL,
     "response_times": RESPONSE_TIMES_SQL,
     "open_call_backlog": OPEN_CALL_BACKLOG_SQL,
