@@ -19,9 +19,12 @@ from coilwise.plans import churn as _churn
 from coilwise.plans import clustering as _clustering
 from coilwise.plans import customers as _customers
 from coilwise.plans import demand as _demand
+from coilwise.plans import dispatch as _dispatch
+from coilwise.plans import effects as _effects
 from coilwise.plans import field as _field
 from coilwise.plans import history as _history
 from coilwise.plans import notes as _notes_plan
+from coilwise.plans import outlook as _outlook
 from coilwise.plans import planning as _planning
 from coilwise.plans import records as _records
 from coilwise.plans import reliability as _reliability
@@ -872,3 +875,57 @@ def customer_timeline(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     return _trends.customer_timeline(t.customers, t.service_calls, t.invoices, t.payments,
                                      t.customer_feedback, t.subscriptions, as_of)
+
+
+# ---------------------------------------------------------------- dispatch, effects and outlook
+
+
+def dispatch_open_calls(spark: SparkSession, data_dir: str,
+                        as_of: dt.date | str = _dispatch.DISPATCH_FROM) -> DataFrame:
+    """A technician for every upcoming call that has none."""
+    t = Tables(spark, data_dir)
+    return _dispatch.dispatch_open_calls(t.service_calls, t.customers, t.technicians, t.technician_shifts, as_of)
+
+
+def optimize_routes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Short routes for every technician and day, stored in the table ``technician_routes``."""
+    t = Tables(spark, data_dir)
+    routes = _dispatch.optimize_routes(t.service_calls, t.customers, t.technicians)
+    return sinks.publish_table(routes, _out(spark, warehouse, "technician_routes"))
+
+
+def plan_effects(spark: SparkSession, data_dir: str, from_date: dt.date | str = _effects.PLANS_FROM,
+                 as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Calls, emergencies and cost per customer and year under each service plan."""
+    t = Tables(spark, data_dir)
+    return _effects.plan_effects(t.customers, t.subscriptions, t.service_calls, from_date, as_of)
+
+
+def satisfaction_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moves customers' overall satisfaction, per service type."""
+    t = Tables(spark, data_dir)
+    return _effects.satisfaction_drivers(t.service_calls, t.customer_feedback)
+
+
+def forecast_receipts(spark: SparkSession, data_dir: str,
+                      as_of: dt.date | str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Payments expected in each of the next 13 weeks on invoices issued so far."""
+    t = Tables(spark, data_dir)
+    checkpoint_dir(spark)
+    return _outlook.forecast_receipts(t.invoices, t.payments, as_of)
+
+
+def forecast_customer_value(spark: SparkSession, data_dir: str, as_of: dt.date | str = staging.DEFAULT_AS_OF,
+                            seed: int = 7, warehouse: str | None = None) -> DataFrame:
+    """Each customer's spend in the next year, with a backtest a year earlier.
+
+    The backtest's mean absolute error is stored in the table ``customer_value_metrics``.
+    """
+    t = Tables(spark, data_dir)
+    checkpoint_dir(spark)
+    visits = staging.stage_service_calls(t.service_calls).select(
+        "customer_id", "service_date", "total_cost").checkpoint()
+    values, figures = _outlook.forecast_customer_value(
+        visits, t.invoices, t.payments, staging.distinct_feedback(t.customer_feedback), as_of, seed)
+    sinks.publish_table(figures, _out(spark, warehouse, "customer_value_metrics"))
+    return values
