@@ -6,7 +6,6 @@ whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -227,14 +226,6 @@ def haversine_miles(lat1: str | Column, lon1: str | Column, lat2: str | Column,
     return F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def haversine_km(lat1, lon1, lat2, lon2) -> Column:
-    return haversine_miles(lat1, lon1, lat2, lon2) * F.lit(KM_PER_MILE)
-
-
-def miles_to_degrees_lat(miles: float) -> float:
-    return math.degrees(miles / EARTH_RADIUS_MILES)
-
-
 # ---------------------------------------------------------------- buckets
 
 
