@@ -26,13 +26,16 @@ TEMPER = 0.7
 #: Largest table of cells, empty ones included, that is raked on the driver and broadcast.
 DRIVER_CELLS = 1 << 18
 TOPIC_BITS = 3
+#: Usual length of a token in subword vocabularies.
+BYTES_PER_TOKEN = 4
 #: Part of the corpus's tokens that a sample has unless told otherwise.
 SAMPLE_SHARE = 0.5
 
 
 def add_cells(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``n_tokens`` (words) and ``topic`` (``t0`` to ``t7``).
+    """Add ``n_tokens`` and ``topic`` (``t0`` to ``t7``).
 
+    A token stands for four bytes of UTF-8, so texts without spaces get their weight too.
     The topic says on which side of three random planes a text's long words lie: texts
     that share their rarer vocabulary share their topic. No model is needed, and every
     document is placed on its own.
@@ -43,7 +46,7 @@ def add_cells(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn("__words", words) \
         .withColumn("__hashes", F.transform(F.filter("__words", lambda w: F.length(w) > 6),
                                             lambda w: F.xxhash64(F.lower(w)))) \
-        .withColumn("n_tokens", F.size("__words").cast("long")) \
+        .withColumn("n_tokens", F.ceil(F.octet_length(F.coalesce(text_col, F.lit(""))) / BYTES_PER_TOKEN)) \
         .withColumn("topic", F.concat(F.lit("t"), reduce(Column.__add__, map(side, range(TOPIC_BITS)))
                                       .cast("string"))).drop("__words", "__hashes")
 
@@ -235,8 +238,9 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   lang_col: str = "lang", **fit) -> DataFrame:
     """Add ``n_tokens``, ``topic``, ``probability`` and ``sampled`` to every document.
 
-    Null is a source or language like any other. Repeated rows share their fate. Columns
-    of these names are replaced.
+    Null is a source or language like any other. Null and empty texts have no tokens and
+    the chance of their cell. Repeated rows share their fate. Columns of these names are
+    replaced.
     """
     made = {"n_tokens", "topic", "probability", "sampled"}
     rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in made])

@@ -214,3 +214,9 @@ def test_many_languages_share_a_bounded_model(spark, sf01):
     assert len(model.languages) == 44 and model.weights.size <= 1 << 20
     got = language.identify_languages(docs.union(made), model).select("lang", "lang_pred").collect()
     assert sum(r.lang == r.lang_pred for r in got) >= 0.95 * len(got)
+
+
+def test_texts_without_spaces_have_their_weight(spark):
+    docs = spark.createDataFrame([(1, "\u6587" * 2000), (2, "word " * 1200), (3, None), (4, "")],
+                                 "doc_id long, text string")
+    assert [r.n_tokens for r in mixing.add_cells(docs).orderBy("doc_id").collect()] == [1500, 1500, 0, 0]
