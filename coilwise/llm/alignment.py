@@ -235,7 +235,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     blocks = stored(rows.mapInArrow(
         align, f"ids array<{id_type}>, sizes array<long>, words binary, links binary, new binary, "
                "ends binary, pairs array<long>, times array<long>")
-        .withColumn("block", F.monotonically_increasing_id()))
+        .withColumn("block", F.monotonically_increasing_id()), large_rows=True)
 
     each = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("at", "p"))
     counts = stored(each.groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.times").alias("count")))
