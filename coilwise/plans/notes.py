@@ -125,7 +125,8 @@ def summarize_notes(notes: DataFrame, n: int = 2) -> DataFrame:
     all notes; a sentence without tokens weighs nothing, and ties go to the earlier
     one. Only terms travel to the join with their weights, not sentences, and each
     weight is there once per ``TERM_SHARES``, so a term that every note uses is
-    spread over as many tasks.
+    spread over as many tasks. Every term has a weight; the outer join only sees to it
+    that the terms, of which there are many times the notes, are never broadcast.
     """
     sentences = F.filter(F.split(F.trim("note"), r"(?<=[.!?])\s+"),
                          lambda s: F.length(F.trim(s)) > 0)
@@ -135,7 +136,7 @@ def summarize_notes(notes: DataFrame, n: int = 2) -> DataFrame:
     weights = term_weights(notes).withColumn("share", F.explode(F.sequence(
         F.lit(0).cast("long"), F.lit(TERM_SHARES - 1).cast("long"))))
     # Rounding keeps ties equal whatever order the terms are summed in.
-    scored = (terms.join(weights, ["t", "share"]).groupBy("service_call_id", "pos")
+    scored = (terms.join(weights, ["t", "share"], "left").groupBy("service_call_id", "pos")
               .agg(F.round(F.avg("idf"), 9).alias("weight"))
               .groupBy("service_call_id")
               .agg(F.map_from_entries(F.collect_list(F.struct("pos", "weight"))).alias("weights")))

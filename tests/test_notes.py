@@ -123,3 +123,8 @@ def test_sample_is_fixed_size_unique_and_order_free(spark, sf01):
     assert sorted(ids) == sorted(r[0] for r in shuffled.select("service_call_id").collect())
     other = {r[0] for r in jobs.sample_calls(spark, sf01, n=300, seed=8).collect()}
     assert other != set(ids)
+
+
+def test_summaries_never_broadcast_the_terms_of_all_notes(spark, sf001):
+    summaries = notes.summarize_notes(notes.note_rows(spark.read.parquet(sf001 + "/service_calls.parquet")))
+    assert "BuildLeft" not in summaries._jdf.queryExecution().executedPlan().toString()
