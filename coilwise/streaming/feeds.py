@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,6 +190,8 @@ FIGURES = ("calls_in_progress", "calls_dispatched", "calls_completed", "emergenc
            "timed_calls", "satisfaction", "responses", "technicians", "busy", "available")
 _EVENT = ("at", "tie", "day", *FIGURES)
 _LONG_AGO = -(1 << 62)
+#: Neighbouring keys whose newest events share one value of the stream's state.
+KEYS_TOGETHER = 256
 
 
 def _events(df: DataFrame, kind: str, key: str, at: str, tie: Column | None = None, day: str | None = None,
@@ -223,28 +227,43 @@ def ping_events(pings: DataFrame) -> DataFrame:
                    busy=same_label("status", "Busy"), available=same_label("status", "Available"))
 
 
+def newest_events(held: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Newest events of all keys, those among them that are new, and the held ones they replace.
+
+    An event is a row of its key and the ``_EVENT`` columns. Of equally new events the first stays.
+    """
+    events = np.concatenate([held, new])
+    arrival = np.arange(len(events))
+    order = np.lexsort((-arrival, events[:, 2], events[:, 1], events[:, 0]))
+    newest = order[np.append(events[order[1:], 0] != events[order[:-1], 0], True)]
+    changed = events[newest[newest >= len(held)]]
+    return events[newest], changed, held[np.isin(held[:, 0], changed[:, 0])]
+
+
 def changed_figures(events: DataFrame) -> DataFrame:
     """What a batch changes in the sums: a changed key's old figures taken back, its new ones added.
 
-    The stream's state holds the newest event of each key, so a batch costs as much as
-    the keys in it, however long the history is.
+    The stream's state holds the newest event of each key, ``KEYS_TOGETHER`` neighbouring
+    keys in one compressed value. Ids are mostly handed out in sequence and changes are
+    mostly recent, so a batch costs about as much as the keys in it, however long the
+    history is.
     """
-    columns = ["day", *FIGURES]
+    columns, width = ["day", *FIGURES], len(_EVENT) + 1
 
     def run(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = newest = state.get if state.exists else None
-        for part in parts:
-            for event in part[list(_EVENT)].itertuples(index=False, name=None):
-                if newest is None or event[:2] > newest[:2]:
-                    newest = event
-        if newest is not old:
-            state.update(tuple(int(x) for x in newest))
-            rows = [newest[2:]] if old is None else [(old[2], *[-x for x in old[3:]]), newest[2:]]
-            yield pd.DataFrame(rows, columns=columns)
-
-    longs = lambda names: ", ".join(f"{n} long" for n in names)
-    return events.groupBy("kind", "key").applyInPandasWithState(
-        run, longs(columns), longs(_EVENT), "update", GroupStateTimeout.NoTimeout)
+        held = np.frombuffer(zlib.decompress(state.get[0]) if state.exists else b"", np.int64)
+        held = held.reshape(width, -1).T
+        new = np.concatenate([part[["key", *_EVENT]].to_numpy(np.int64) for part in parts])
+        newest, added, replaced = newest_events(held, new)
+        if len(added):
+            state.update((zlib.compress(newest.T.tobytes(), 1),))
+            replaced[:, 4:] *= -1
+            yield pd.DataFrame(np.concatenate([replaced, added])[:, 3:], columns=columns) \
+                .groupby("day", as_index=False).sum()
+
+    longs = ", ".join(f"{n} long" for n in columns)
+    return events.withColumn("keys", F.floor(F.col("key") / KEYS_TOGETHER)).groupBy("kind", "keys") \
+        .applyInPandasWithState(run, longs, "newest binary", "update", GroupStateTimeout.NoTimeout)
 
 
 def keep_daily_sums(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:

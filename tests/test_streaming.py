@@ -190,3 +190,20 @@ def test_running_sums_take_back_old_figures(spark):
         sums = feeds.keep_daily_sums(spark, events, f"{folder}/out")
     got = {r.day.toordinal() - 719163: (r.calls_completed, r.revenue) for r in sums.collect()}
     assert got == {5: (1, 30), 6: (2, 71)}
+
+
+def test_neighbouring_keys_share_a_value_of_the_state(spark):
+    folder = tempfile.mkdtemp(prefix="coilwise-feed-")
+    columns = "kind string, key long, " + ", ".join(f"{n} long" for n in feeds._EVENT)
+    rows = spark.range(-1000, 4000).select(
+        F.lit("call").alias("kind"), F.col("id").alias("key"), F.lit(1).cast("long").alias("at"),
+        *[F.lit(1).cast("long").alias(n) for n in feeds._EVENT[1:]])
+    rows.coalesce(1).write.parquet(f"{folder}/in")
+    changes = feeds.changed_figures(spark.readStream.schema(columns).parquet(f"{folder}/in"))
+    found = []
+    query = feeds.run_until_caught_up(
+        changes, lambda batch, _: found.extend(batch.groupBy("day").sum("revenue").collect()),
+        f"{folder}/checkpoint", mode="update")
+    assert [tuple(r) for r in found] == [(1, 5000)]
+    held = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+    assert held <= 5000 // feeds.KEYS_TOGETHER + 2
