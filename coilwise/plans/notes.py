@@ -3,10 +3,9 @@ and complexity classification.
 
 Everything per note is a column expression (regular expressions and
 higher-order array functions), so it runs inside whole-stage code generation.
-Similarity search is exact but never compares all pairs: it works on distinct
-token vectors, so copied and templated notes are searched once, and a candidate
-must share one of the query's rarest tokens (prefix filtering), which cannot
-miss a pair above the threshold.
+Similarity search is exact: it multiplies the token vectors of a day's notes
+with those of all notes, part by part. It works on distinct vectors, so copied notes
+are searched once, and only each part's best matches leave it.
 """
 
 from __future__ import annotations
@@ -15,6 +14,9 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
@@ -45,8 +47,11 @@ POSITIVE_WORDS = ("pleased", "thankful", "happy", "great", "friendly", "clean")
 NEGATIVE_WORDS = ("upset", "frustrated", "overpriced", "unhappy", "angry", "late")
 
 TOKEN_PATTERN = r"\p{L}+"
-HASH_BITS = 18
 TERM_SHARES = 16
+#: Products of note vectors that a task holds at a time.
+PRODUCTS = 1 << 22
+#: A word is common if one in so many of the day's notes has it.
+COMMON_WORD = 8
 COMPLEXITY_LABELS = ("Simple", "Moderate", "Complex", "Requires Specialist")
 
 
@@ -105,10 +110,6 @@ def note_sentiment(notes: DataFrame, positive_words: Sequence[str] = POSITIVE_WO
         total > 0, (F.col("positive_hits") - F.col("negative_hits")) / total))
 
 
-def _term_id(t: Column) -> Column:
-    return F.pmod(F.xxhash64(t), F.lit(1 << HASH_BITS))
-
-
 def term_weights(notes: DataFrame) -> DataFrame:
     """Inverse document frequency of every term: ln((notes + 1) / (notes with it + 1)) + 1."""
     total = notes.agg(F.count(F.lit(1)).alias("_docs"))
@@ -189,85 +190,97 @@ def _note_vectors(notes: DataFrame, day: dt.date | str) -> DataFrame:
             .checkpoint(eager=True))
 
 
-def _vector_counts(vectors: DataFrame) -> DataFrame:
-    """(vector, asked, token, count) rows of every distinct vector, checkpointed once because
-    frequencies, prefixes and scores all read them. A vector's id is its lowest call id."""
-    distinct = vectors.groupBy("digest", "tokens").agg(
-        F.min("service_call_id").alias("vector_id"), F.max("asked").alias("asked"))
-    return (distinct.select("vector_id", "asked", F.explode("tokens").alias("t"))
-            .groupBy("vector_id", "asked", "t").agg(F.count(F.lit(1)).alias("c"))
-            .checkpoint(eager=True))
-
-
-def _prefixes(counts: DataFrame, threshold: float) -> DataFrame:
-    """Each vector's prefix tokens under one global token order (rarest hashed bucket first).
+def _best_pairs(ids: np.ndarray, row: np.ndarray, word: np.ndarray, count: np.ndarray, asked: int,
+                threshold: float, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of the first ``asked`` vectors the ``most`` best others above the threshold.
 
-    The prefix is the shortest run of leading tokens after which the rest of the
-    vector has norm below ``threshold`` × its norm. For any global order, two
-    vectors with cosine ≥ threshold share their first common token inside both
-    prefixes, so joining prefixes on tokens finds every such pair. Hashing terms
-    into buckets only changes the order, and bounds the frequencies broadcast.
+    Lower ids come first on a tie. ``count`` says how often a vector (``row``, ascending) has
+    a word. Words of many asked vectors are multiplied as a dense matrix, rarer ones along
+    the list of asked vectors that have them, for as many vectors at a time as give
+    ``PRODUCTS`` at most.
     """
-    dfs = (counts.select("vector_id", _term_id(F.col("t")).alias("term_id")).distinct()
-           .groupBy("term_id").agg(F.count(F.lit(1)).alias("df")))
-    ranked = counts.withColumn("term_id", _term_id(F.col("t"))).join(
-        F.broadcast(dfs), "term_id")
-    order = [F.col("df").asc(), F.col("t").asc()]
-    vector = Window.partitionBy("vector_id")
-    after = vector.orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    ranked = ranked.withColumns({
-        "_norm2": F.sum(F.col("c") * F.col("c")).over(vector),
-        "_rest2": F.coalesce(F.sum(F.col("c") * F.col("c")).over(after), F.lit(0)),
-        "_rank": F.row_number().over(vector.orderBy(*order)),
-    })
-    short = F.col("_rest2") < F.lit(threshold * threshold) * F.col("_norm2")
-    ranked = ranked.withColumn("_stop", F.min(F.when(short, F.col("_rank"))).over(vector))
-    return ranked.filter(F.col("_rank") <= F.col("_stop")).select(
-        "vector_id", "asked", "t", (F.col("_rest2") + F.col("c") * F.col("c")).alias("tail2"),
-        F.col("_norm2").alias("norm2"))
-
-
-def _similar_vectors(counts: DataFrame, threshold: float) -> DataFrame:
-    """(asked_id, vector_id, similarity) of the day's vectors and all vectors above the
-    threshold, each with itself included; only pairs that share a prefix token are scored."""
-    prefixes = _prefixes(counts, threshold)
-    asked = prefixes.filter("asked").select(
-        F.col("vector_id").alias("asked_id"), "t", F.col("tail2").alias("q_tail2"),
-        F.col("norm2").alias("q_norm2"))
-    # Every shared token lies at or after the first one, so the dot product is at
-    # most the product of the two vectors' norms from that token on; a pair whose
-    # bound misses the threshold at its first shared prefix token cannot qualify.
-    reach = (F.col("q_tail2") * F.col("tail2")
-             >= F.lit(threshold * threshold) * F.col("q_norm2") * F.col("norm2"))
-    cand = asked.join(prefixes.drop("asked"), "t").filter(reach).select(
-        "asked_id", "vector_id").distinct()
-    bags = counts.groupBy("vector_id", "asked").agg(
-        F.map_from_entries(F.collect_list(F.struct("t", "c"))).alias("bag"),
-        F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
-    asked_bags = bags.filter("asked").select(
-        F.col("vector_id").alias("asked_id"), F.col("bag").alias("asked_bag"),
-        F.col("norm").alias("asked_norm"))
-    dot = F.aggregate(F.map_entries("asked_bag"), F.lit(0).cast("long"),
-                      lambda acc, e: acc + e["value"] * F.coalesce(F.col("bag")[e["key"]],
-                                                                   F.lit(0)))
-    return (cand.join(asked_bags, "asked_id").join(bags.drop("asked"), "vector_id")
-            .select("asked_id", "vector_id",
-                    (dot / (F.col("asked_norm") * F.col("norm"))).alias("similarity"))
-            .filter(F.col("similarity") > F.lit(threshold)))
+    norm = np.sqrt(np.bincount(row, count * count, len(ids)))
+    kind = np.float32 if norm.max() ** 2 < 1 << 24 else np.float64  # whole numbers stay exact
+    rows = lambda start, stop: slice(*np.searchsorted(row, (start, stop)))
+    uses = np.bincount(word[rows(0, asked)], minlength=word.max() + 1)
+    common = uses * COMMON_WORD > asked
+    slot = np.cumsum(common) - 1
+
+    def dense(start: int, stop: int) -> np.ndarray:
+        own = rows(start, stop)
+        some = common[word[own]]
+        table = np.zeros((stop - start, common.sum()), kind)
+        table[row[own][some] - start, slot[word[own][some]]] = count[own][some]
+        return table
+
+    day, users, first = dense(0, asked).T, np.argsort(word[rows(0, asked)]), np.cumsum(uses) - uses
+    best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    step = max(1, PRODUCTS // asked)
+    for start in range(asked, len(ids), step):
+        stop = min(start + step, len(ids))
+        dots, own = dense(start, stop) @ day, rows(start, stop)
+        rare = own.start + np.flatnonzero(~common[word[own]])
+        n = uses[word[rare]]
+        user = users[np.arange(n.sum()) + np.repeat(first[word[rare]] - np.cumsum(n) + n, n)]
+        dots += np.bincount(np.repeat(row[rare] - start, n) * asked + row[user],
+                            np.repeat(count[rare], n) * count[user], dots.size).reshape(dots.shape)
+        least = (threshold * (1 - 1e-5) * norm[start:stop]).astype(kind)
+        match, column = np.nonzero(dots > least[:, None] * norm[:asked].astype(kind))
+        similarity = dots[match, column].astype(float) / (norm[column] * norm[match + start])
+        near = similarity > threshold
+        column, match, similarity = map(np.concatenate, zip(
+            best, (column[near], ids[match[near] + start], similarity[near])))
+        order = np.lexsort((match, -similarity, column))
+        column = column[order]
+        kept = np.arange(len(column)) - np.searchsorted(column, column) < most
+        best = column[kept], match[order[kept]], similarity[order[kept]]
+    return ids[best[0]], best[1], best[2]
+
+
+def _similar_vectors(vectors: DataFrame, threshold: float, most: int) -> DataFrame:
+    """(asked_id, vector_id, similarity) of the day's distinct vectors and the vectors above the
+    threshold, each with itself included; at least the ``most`` best of each asked vector.
+
+    A vector's id is its lowest call id. Distinct vectors are dealt out in parts, each of
+    which meets a copy of the day's vectors, so what travels grows with the notes and not
+    with the pairs.
+    """
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = vectors.groupBy("digest", "tokens").agg(
+        F.min("service_call_id").alias("vector_id"), F.max("asked").alias("asked")).drop("digest")
+    asked = distinct.filter("asked").select(
+        "vector_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    dealt = distinct.select("vector_id", "tokens", F.pmod(F.xxhash64("vector_id"), F.lit(parts)).cast("int")
+                            .alias("part"))
+
+    def search(own: pa.Table, day: pa.Table) -> pa.Table:
+        names = ["asked_id", "vector_id", "similarity"]
+        if not len(own) or not len(day):
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names)
+        both = pa.concat_tables([day.select(["vector_id", "tokens"]), own.select(["vector_id", "tokens"])]) \
+            .combine_chunks()
+        words = pc.list_flatten(both["tokens"]).combine_chunks().dictionary_encode()
+        row = np.repeat(np.arange(len(both)), pc.list_value_length(both["tokens"]).to_numpy())
+        cells, count = np.unique(row * len(words.dictionary) + words.indices.to_numpy(), return_counts=True)
+        return pa.table(list(_best_pairs(both["vector_id"].to_numpy(), *np.divmod(cells, len(words.dictionary)),
+                                         count, len(day), threshold, most)), names)
+
+    return dealt.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(
+        search, "asked_id long, vector_id long, similarity double")
 
 
 def similar_notes(notes: DataFrame, day: dt.date | str = DEFAULT_DAY, threshold: float = 0.8,
                   k: int = 10) -> DataFrame:
     """For each note of a day, the k most similar other notes with cosine above threshold.
 
-    Exact without comparing all pairs. Distinct vectors are searched first; a
+    Exact. Distinct vectors are searched first; a
     vector's notes tie with each other and rank by call id, so no note can come
     from beyond the k + 1 best vectors, nor from beyond a vector's k + 1 lowest
     ids. Each asked vector thus gets one list of at most k + 1 notes, which all its
     own notes share; a note only leaves itself out.
     """
     vectors = _note_vectors(notes, day)
-    pairs = _similar_vectors(_vector_counts(vectors), threshold)
+    pairs = _similar_vectors(vectors, threshold, k + 1)
     best_first = Window.partitionBy("asked_id").orderBy(F.col("similarity").desc(),
                                                         F.col("vector_id").asc())
     nearest = pairs.withColumn("_r", F.row_number().over(best_first)).filter(F.col("_r") <= k + 1)

@@ -7,6 +7,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from coilwise import jobs
@@ -52,6 +53,25 @@ def test_similar_notes_among_many_copies(spark):
     assert sorted((r["query_call_id"], r["match_call_id"], r["rank"]) for r in got) == sorted(want)
 
 
+def test_only_the_best_matches_of_a_part_leave_it(monkeypatch):
+    """Common and rare words, a few vectors at a time, give the same matches as whole products."""
+    monkeypatch.setattr(notes, "PRODUCTS", 70)
+    rnd = np.random.default_rng(3)
+    counts = rnd.poisson([2.0] * 4 + [0.05] * 30, (90, 34))
+    counts[:, 0] += 1
+    ids = np.concatenate([np.arange(100, 110), rnd.permutation(80)])
+    row, word = np.nonzero(counts)
+    got = list(zip(*[x.tolist() for x in notes._best_pairs(ids, row, word, counts[row, word], 10, 0.7, 3)]))
+    norm = np.sqrt((counts ** 2).sum(axis=1))
+    cosine = counts @ counts.T / (norm[:, None] * norm)
+    want = []
+    for i in range(10):
+        near = sorted((-cosine[i, j], ids[j]) for j in range(10, 90) if cosine[i, j] > 0.7)
+        want += [(ids[i], j, -c) for c, j in near[:3]]
+    assert len(want) == 30 and [g[:2] for g in got] == [w[:2] for w in want]
+    assert np.allclose([g[2] for g in got], [w[2] for w in want])
+
+
 def test_summary_picks_the_rarest_sentences_in_order(spark):
     # made-up notes
     rows = [(1, "Arrived on site. Compressor seized! Arrived on site. Capacitor burnt."),
