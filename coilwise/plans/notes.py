@@ -60,7 +60,7 @@ def note_rows(calls: DataFrame) -> DataFrame:
     cur = current_service_calls(calls)
     return (cur.filter(same_label("status", "Completed") & F.col("service_notes").isNotNull()
                        & (F.trim("service_notes") != ""))
-            .select("service_call_id", "service_date", "job_complexity",
+            .select("service_call_id", "service_date", "job_complexity", "equipment_id",
                     F.col("service_notes").alias("note"), "duration_hours", "total_cost",
                     "estimated_hours", "priority_score"))
 
@@ -81,18 +81,22 @@ def _terms(terms: Sequence[str]) -> Column:
 
 def extract_note_fields(notes: DataFrame, issue_terms: Sequence[str] = ISSUE_TERMS,
                         part_terms: Sequence[str] = PART_TERMS,
-                        safety_terms: Sequence[str] = SAFETY_TERMS) -> DataFrame:
-    """Main issue (earliest term, longer wins a tie), parts mentioned, safety flag."""
-    text = _squash(F.col("note"))
-    hits = F.filter(F.transform(_terms(issue_terms), lambda t: F.struct(
+                        safety_terms: Sequence[str] = SAFETY_TERMS,
+                        kept: Sequence[str] = ()) -> DataFrame:
+    """Main issue (earliest term, longer wins a tie), parts mentioned, safety flag.
+
+    ``kept`` names columns of the notes that stay.
+    """
+    # As a lambda's variable the squashed text is made once, not once for each term.
+    squashed = lambda found: F.transform(F.array(_squash(F.col("note"))), found)[0]
+    hits = squashed(lambda text: F.array_min(F.filter(F.transform(_terms(issue_terms), lambda t: F.struct(
         F.position(t, text).alias("pos"), (-F.length(t)).alias("neg_len"), t.alias("term"))),
-        lambda s: s["pos"] > 0)
-    parts = F.array_distinct(F.filter(_terms(part_terms), lambda t: F.position(t, text) > 0))
-    safety = F.exists(_terms(safety_terms), lambda t: F.position(t, text) > 0)
-    return notes.select(
-        "service_call_id",
-        F.when(F.size(hits) > 0, F.array_min(hits)["term"]).alias("primary_issue"),
-        parts.alias("parts_mentioned"), safety.alias("safety_concern"))
+        lambda s: s["pos"] > 0)))
+    parts = squashed(lambda text: F.array_distinct(F.filter(
+        _terms(part_terms), lambda t: F.position(t, text) > 0)))
+    safety = squashed(lambda text: F.exists(_terms(safety_terms), lambda t: F.position(t, text) > 0))
+    return notes.select("service_call_id", *kept, hits["term"].alias("primary_issue"),
+                        parts.alias("parts_mentioned"), safety.alias("safety_concern"))
 
 
 def note_sentiment(notes: DataFrame, positive_words: Sequence[str] = POSITIVE_WORDS,

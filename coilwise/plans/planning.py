@@ -94,9 +94,9 @@ def recurring_fault_fixes(calls: DataFrame, least: int = 2) -> DataFrame:
 
     Ties go to fewer parts, then to the list that sorts first as text.
     """
-    models = current_service_calls(calls).select("service_call_id", "equipment_id")
-    faults = (extract_note_fields(note_rows(calls)).join(models, "service_call_id")
-              .filter(F.col("equipment_id").isNotNull() & F.col("primary_issue").isNotNull()))
+    faults = extract_note_fields(note_rows(calls), kept=["equipment_id"]).filter(
+        F.col("service_call_id").isNotNull() & F.col("equipment_id").isNotNull()
+        & F.col("primary_issue").isNotNull())
     fixes = faults.groupBy("equipment_id", "primary_issue", "parts_mentioned").agg(
         F.count(F.lit(1)).alias("_notes"))
     named = F.size("parts_mentioned") > 0

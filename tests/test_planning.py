@@ -78,3 +78,8 @@ def test_planning_jobs_run_on_tables_with_odd_rows(spark, odd):
                      (jobs.recurring_fault_fixes, ["equipment_id", "primary_issue"])):
         rows = job(spark, odd).select(*key).collect()
         assert len(rows) == len(set(rows)), job.__name__
+
+
+def test_recurring_fault_fixes_reads_the_calls_once(spark, sf001):
+    fixes = planning.recurring_fault_fixes(spark.read.parquet(sf001 + "/service_calls.parquet"))
+    assert fixes._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
