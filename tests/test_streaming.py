@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,3 +208,13 @@ def test_neighbouring_keys_share_a_value_of_the_state(spark):
     assert [tuple(r) for r in found] == [(1, 5000)]
     held = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
     assert held <= 5000 // feeds.KEYS_TOGETHER + 2
+
+
+def test_newest_events_of_keys():
+    """Later events win, of equally new ones the first stays, and replaced ones are given back."""
+    held = np.array([[1, 10, 0, 5], [2, 10, 3, 5]])
+    new = np.array([[2, 10, 3, 6], [1, 11, 0, 7], [1, 11, 0, 8], [3, 1, 1, 9], [2, 9, 9, 9]])
+    newest, changed, replaced = feeds.newest_events(held, new)
+    assert newest.tolist() == [[1, 11, 0, 7], [2, 10, 3, 5], [3, 1, 1, 9]]
+    assert changed.tolist() == [[1, 11, 0, 7], [3, 1, 1, 9]]
+    assert replaced.tolist() == [[1, 10, 0, 5]]
