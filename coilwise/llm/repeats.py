@@ -38,7 +38,7 @@ REACH = LENGTH - SEED + 1
 #: Different runs with one least hash in a batch beyond which all go to the second step.
 COMMON = 64
 #: Text hashed at once; each byte takes about 50 more while it is.
-HASHED_BYTES = 2 << 20
+HASHED_BYTES = 1 << 20
 #: Texts or blocks of runs that a worker gets at once.
 SENT_BYTES = 4 << 20
 #: Shares of a part's runs, by least hash, that are sorted one after the other.
