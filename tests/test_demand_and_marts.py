@@ -170,4 +170,4 @@ def test_cluster_laws(spark, sf01):
     assert np.all(own <= dist.min(axis=1) + 1e-9)
     assert np.allclose(own, data["distance_to_centroid"], atol=1e-6)
     again = clustering.cluster_customers(feats, k=5, seed=42).toPandas().set_index("customer_id")
-    assert (again["cluster_id"] == g["cluster_id"]).all()
+    assert (again["cluster_id"].sort_index() == g["cluster_id"].sort_index()).all()
