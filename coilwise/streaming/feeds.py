@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -191,7 +192,7 @@ FIGURES = ("calls_in_progress", "calls_dispatched", "calls_completed", "emergenc
 _EVENT = ("at", "tie", "day", *FIGURES)
 _LONG_AGO = -(1 << 62)
 #: Neighbouring keys whose newest events share one value of the stream's state.
-KEYS_TOGETHER = 256
+KEYS_TOGETHER = 4096
 
 
 def _events(df: DataFrame, kind: str, key: str, at: str, tie: Column | None = None, day: str | None = None,
@@ -240,21 +241,37 @@ def newest_events(held: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.nda
     return events[newest], changed, held[np.isin(held[:, 0], changed[:, 0])]
 
 
+def _lay_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put a batch's events of ``KEYS_TOGETHER`` neighbouring keys into one value, as they came in."""
+    for batch in batches:
+        events = np.stack([batch.column(n).to_numpy(zero_copy_only=False) for n in ("key", *_EVENT)], axis=1)
+        kinds = batch.column("kind").dictionary_encode()
+        kind, keys = kinds.indices.to_numpy(), events[:, 0] // KEYS_TOGETHER
+        order = np.lexsort((keys, kind))
+        events, kind, keys = events[order], kind[order], keys[order]
+        first = np.flatnonzero(np.append(True, (kind[1:] != kind[:-1]) | (keys[1:] != keys[:-1])))[:len(batch)]
+        yield pa.RecordBatch.from_arrays(
+            [kinds.dictionary.take(pa.array(kind[first])), pa.array(keys[first]),
+             pa.array([events[a:b].tobytes() for a, b in zip(first, [*first[1:], len(events)])], pa.binary())],
+            ["kind", "keys", "events"])
+
+
 def changed_figures(events: DataFrame) -> DataFrame:
     """What a batch changes in the sums: a changed key's old figures taken back, its new ones added.
 
     The stream's state holds the newest event of each key, ``KEYS_TOGETHER`` neighbouring
     keys in one compressed value. Ids are mostly handed out in sequence and changes are
     mostly recent, so a batch costs about as much as the keys in it, however long the
-    history is.
+    history is. Events are laid together before they are shuffled, so that the state's
+    function gets a few arrays and not a row for each event.
     """
     columns, width = ["day", *FIGURES], len(_EVENT) + 1
 
     def run(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = np.frombuffer(zlib.decompress(state.get[0]) if state.exists else b"", np.int64)
         held = held.reshape(width, -1).T
-        new = np.concatenate([part[["key", *_EVENT]].to_numpy(np.int64) for part in parts])
-        newest, added, replaced = newest_events(held, new)
+        new = np.frombuffer(b"".join(block for part in parts for block in part["events"]), np.int64)
+        newest, added, replaced = newest_events(held, new.reshape(-1, width))
         if len(added):
             state.update((zlib.compress(newest.T.tobytes(), 1),))
             replaced[:, 4:] *= -1
@@ -262,7 +279,7 @@ def changed_figures(events: DataFrame) -> DataFrame:
                 .groupby("day", as_index=False).sum()
 
     longs = ", ".join(f"{n} long" for n in columns)
-    return events.withColumn("keys", F.floor(F.col("key") / KEYS_TOGETHER)).groupBy("kind", "keys") \
+    return events.mapInArrow(_lay_together, "kind string, keys long, events binary").groupBy("kind", "keys") \
         .applyInPandasWithState(run, longs, "newest binary", "update", GroupStateTimeout.NoTimeout)
 
 

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,3 +219,16 @@ def test_newest_events_of_keys():
     assert newest.tolist() == [[1, 11, 0, 7], [2, 10, 3, 5], [3, 1, 1, 9]]
     assert changed.tolist() == [[1, 11, 0, 7], [3, 1, 1, 9]]
     assert replaced.tolist() == [[1, 10, 0, 5]]
+
+
+def test_events_of_neighbouring_keys_are_laid_together():
+    """Few values leave a batch, each with its kind's events in the order in which they came."""
+    n, width = feeds.KEYS_TOGETHER, len(feeds._EVENT) + 1
+    keys = [3, n + 1, 3, -1, 5, 3]
+    kinds = ["call", "call", "ping", "call", "call", "call"]
+    columns = {"kind": kinds, "key": keys} | {name: list(range(6)) for name in feeds._EVENT}
+    made = [row for b in feeds._lay_together([pa.RecordBatch.from_pydict(columns)]) for row in b.to_pylist()]
+    got = {(r["kind"], r["keys"]): np.frombuffer(r["events"], np.int64).reshape(-1, width)[:, :2].tolist()
+           for r in made}
+    assert len(made) == 4 and got == {
+        ("call", -1): [[-1, 3]], ("call", 0): [[3, 0], [5, 4], [3, 5]], ("call", 1): [[n + 1, 1]], ("ping", 0): [[3, 2]]}
