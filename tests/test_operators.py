@@ -100,6 +100,14 @@ def test_cover_within_radius_equals_brute_force(spark, pairs_at_once):
     assert got == want and (10.0, 179.95) in got and (89.99, 10.0) in got
 
 
+def test_cover_within_radius_builds_no_pairs(spark):
+    """A city where everyone is near everyone is counted right without joining its points."""
+    places = lambda n: spark.range(n).select("id", (40 + F.col("id") / 1e5).alias("lat"), F.lit(-75.0).alias("lon"))
+    got = spatial.cover_within_radius(places(700), places(900), 15.0, "id")
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {(r.in_range, r.nearest.distance_miles) for r in got.collect()} == {(900, 0.0)}
+
+
 def test_url_parts_and_slugs(spark):
     # made-up review links
     links = ["android-app://com.example.reviews/biz/hvac-1?xutm_source=app&utm_source=qr",
