@@ -114,3 +114,32 @@ def test_short_routes_are_close_to_the_best():
 def test_routes_of_one_place_and_none():
     assert list(dispatch.shorten_route(np.zeros((1, 2)))) == [0]
     assert sorted(dispatch.shorten_route(np.ones((5, 2)))) == [0, 1, 2, 3, 4]
+
+
+def test_best_technicians_of_a_dense_city(spark):
+    """Every offer equals the best of all technicians, copies and ties included; no pairs are joined."""
+    rng = np.random.default_rng(5)
+    place = lambda: {"lat": float(40 + rng.normal(0, 0.2)), "lon": float(-75 + rng.normal(0, 0.2))}
+    skills = ["Ductwork", "Electrical", "Refrigeration"]
+    crew = [(0, i // 2, skills[:i % 4], int(rng.integers(0, 900)), int(rng.integers(0, 3)), [place()]) for i in range(600)]
+    calls = [(0, i, skills[i % 3:], int(rng.integers(0, 500)), [place(), place()]) for i in range(300)]
+    kind = "day long, id long, skills array<string>, hours long, "
+    got = dispatch.best_technicians(
+        spark.createDataFrame(crew, kind + "calls long, points array<struct<lat: double, lon: double>>"),
+        spark.createDataFrame(calls, kind + "points array<struct<lat: double, lon: double>>"), "day", 30.0, book=True,
+        order=("id",))
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    got = {r.id: (r.technician_id, r.km, r.score) for r in got.collect()}
+    taken, hours_taken = defaultdict(int), defaultdict(int)
+    for _, call, needed, hours, points in calls:
+        offers = []
+        for _, technician, has, free, load, (home,) in crew:
+            km = min(miles(tuple(p.values()), tuple(home.values())) for p in points) * 1.60934
+            if km <= 30 and free - hours_taken[technician] >= hours:
+                offers.append((km + 10 * (load + taken[technician]) - len(set(needed) & set(has)), technician, km))
+        assert (call in got) == bool(offers)
+        if offers:
+            score, technician, km = min(offers)
+            assert got[call] == (technician, pytest.approx(km), pytest.approx(score))
+            taken[technician] += 1
+            hours_taken[technician] += hours
