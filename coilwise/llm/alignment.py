@@ -29,7 +29,7 @@ from coilwise.llm.storage import stored
 from coilwise.llm.token_counts import SPLIT, byte_alphabet
 
 #: Text of one block; its distinct words are aligned together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Ends that one piece of a merge takes.
 PIECE = 256
 _FAR = np.iinfo(np.int64).max
