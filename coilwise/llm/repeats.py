@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
@@ -327,23 +328,33 @@ def _index_suffixes(batches):
             yield _found(index.add(_join(new)), True)
 
 
-def _cut(text: str | None, spans: list[dict] | None, whole_characters: bool) -> tuple[bytes, int, int]:
-    data = (text or "").encode()
-    if not spans:
-        return data, 0, 0
-    inside = lambda i: whole_characters and i < len(data) and data[i] & 0xC0 == 0x80
-    kept, removed, runs, at = [], 0, 0, -1
-    for start, end in sorted((s["start"], s["start"] + s["run"] - 1 + LENGTH) for s in spans):
-        while inside(start):
-            start -= 1
-        while inside(end):
-            end += 1
-        if start > at:
-            kept.append(data[max(at, 0):start])
-            runs += 1
-        removed += max(0, end - max(start, at))
-        at = max(at, end)
-    return b"".join([*kept, data[at:]]), removed, runs
+def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> list[pa.Array]:
+    """What is left of each text without its spans, how many bytes went, and in how many runs."""
+    data = [(text or "").encode() for text in texts.to_pylist()]
+    sizes = np.fromiter(map(len, data), np.int64, len(data))
+    # A zero byte after each text keeps runs of different texts apart.
+    joined = np.frombuffer(b"".join(part for text in data for part in (text, b"\0")), np.uint8)
+    ends = np.cumsum(sizes + 1) - 1
+    own = np.repeat(np.arange(len(data)), pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
+    span = spans.flatten()
+    start = ends[own] - sizes[own] + span.field("start").to_numpy()
+    end = start + span.field("run").to_numpy() - 1 + LENGTH
+    if whole_characters:
+        inside = lambda at: joined[at] & 0xC0 == 0x80
+        for _ in range(3):
+            start, end = start - inside(start), end + inside(end)
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    first = np.flatnonzero(np.append(True, start[1:] > end[:-1]))[:len(start)]
+    start, end, own = start[first], end[np.append(first[1:], len(end)) - 1] if len(end) else end, own[order][first]
+    edges = np.zeros(len(joined) + 1, np.int8)
+    edges[start], edges[end] = 1, -1
+    left = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    left[ends] = False
+    removed = np.bincount(own, end - start, len(data)).astype(np.int64)
+    places = np.concatenate(([0], np.cumsum(sizes - removed))).astype(np.int32)
+    kept = pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(places), pa.py_buffer(joined[left])])
+    return [kept, pa.array(removed), pa.array(np.bincount(own, minlength=len(data)).astype(np.int32))]
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -387,12 +398,9 @@ def _add_cuts(rows: DataFrame, text_col: str, fields: StructType, whole_characte
     def cut(batches):
         for whole in batches:
             for batch in text_slices(whole, at):
-                made = zip(*[_cut(text, own, whole_characters) for text, own in
-                             zip(batch.column(at).to_pylist(), batch.column(spans).to_pylist())])
                 columns = [c for i, c in enumerate(batch.columns) if i != spans]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, *[pa.array(m, k) for m, k in zip(made, (pa.binary(), pa.int64(), pa.int32()))]],
-                    schema.names)
+                    [*columns, *_cut(batch.column(at), batch.column(spans), whole_characters)], schema.names)
 
     return rows.mapInArrow(cut, schema)
 

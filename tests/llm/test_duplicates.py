@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from coilwise.llm import fingerprints, near_copies, repeats
@@ -117,3 +118,14 @@ def test_long_texts_contain_their_short_passages(spark):
         docs = fingerprints.add_fingerprint(docs, docs[name], f"{name}_print")
     got = [r[0] for r in docs.select(fingerprints.likeness("whole_print", "passage_print")).collect()]
     assert sum(x == 1 for x in got) >= 0.99 * len(got)
+
+
+def test_spans_of_many_texts_are_cut_together():
+    """Overlapping and touching spans are one run, and texts side by side don't mix."""
+    texts = ["a" * 60 + "b" * 60, None, "", "c" * 50, "é" * 40]
+    spans = [[(10, 1), (0, 11), (60, 2)], None, None, [(0, 1)], [(1, 1)]]
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("run", pa.int32())]))
+    rows = pa.array([s and [{"start": a, "run": n} for a, n in s] for s in spans], kind)
+    for whole, last in ((False, (b"\xc3" + ("é" * 40).encode()[51:], 50, 1)), (True, ("é".encode() * 14, 52, 1))):
+        got = list(zip(*[c.to_pylist() for c in repeats._cut(pa.array(texts), rows, whole)]))
+        assert got == [(b"b" * 9, 111, 1), (b"", 0, 0), (b"", 0, 0), (b"", 50, 1), last]
