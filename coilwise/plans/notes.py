@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilwise.functions.columns import date_lit, same_label
+from coilwise.llm.storage import stored
 from coilwise.plans.service import DEFAULT_DAY
 from coilwise.plans.staging import current_service_calls
 from coilwise.session import checkpoint_dir
@@ -89,13 +91,13 @@ def extract_note_fields(notes: DataFrame, issue_terms: Sequence[str] = ISSUE_TER
     """
     # As a lambda's variable the squashed text is made once, not once for each term.
     squashed = lambda found: F.transform(F.array(_squash(F.col("note"))), found)[0]
-    hits = squashed(lambda text: F.array_min(F.filter(F.transform(_terms(issue_terms), lambda t: F.struct(
-        F.position(t, text).alias("pos"), (-F.length(t)).alias("neg_len"), t.alias("term"))),
-        lambda s: s["pos"] > 0)))
+    # An expression's alternatives are tried in order at each place, so the longest one wins there.
+    longest_first = sorted((" ".join(t.lower().split()) for t in issue_terms), key=len, reverse=True)
+    issue = F.regexp_extract(_squash(F.col("note")), "|".join(map(re.escape, longest_first)), 0)
     parts = squashed(lambda text: F.array_distinct(F.filter(
         _terms(part_terms), lambda t: F.position(t, text) > 0)))
     safety = squashed(lambda text: F.exists(_terms(safety_terms), lambda t: F.position(t, text) > 0))
-    return notes.select("service_call_id", *kept, hits["term"].alias("primary_issue"),
+    return notes.select("service_call_id", *kept, F.nullif(issue, F.lit("")).alias("primary_issue"),
                         parts.alias("parts_mentioned"), safety.alias("safety_concern"))
 
 
@@ -155,23 +157,29 @@ def summarize_notes(notes: DataFrame, n: int = 2) -> DataFrame:
 
 
 def embed_notes(notes: DataFrame, dims: int = 768, issue_terms: Sequence[str] = ISSUE_TERMS) -> DataFrame:
-    """Unit-length TF-IDF vectors of width ``dims`` for every note and every extracted issue."""
-    fields = extract_note_fields(notes, issue_terms).select("service_call_id", "primary_issue")
-    issues = (fields.filter(F.col("primary_issue").isNotNull())
-              .select(F.lit("issue").alias("entity_type"),
-                      F.col("primary_issue").alias("entity_key"),
-                      F.col("primary_issue").alias("text")).distinct())
-    docs = notes.select(F.lit("note").alias("entity_type"),
-                        F.col("service_call_id").cast("string").alias("entity_key"),
-                        F.col("note").alias("text"))
-    both = docs.unionByName(issues)
+    """Unit-length TF-IDF vectors of width ``dims`` for every note and every extracted issue.
+
+    The notes are read and their words counted once; the counts are stored, as weighing
+    the words and making the vectors both start from them. A vector takes many times the
+    room of its note, so the notes are dealt out evenly before their vectors are made.
+    """
+    spark = notes.sparkSession
     tok = RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False,
                          toLowercase=True)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dims)
-    idf = IDF(inputCol="_tf", outputCol="_tfidf")
+    counts = lambda texts: tf.transform(tok.transform(texts)).drop("text", "_tokens")
+    fields = extract_note_fields(notes, issue_terms, kept=["note"])
+    docs = stored(counts(fields.select(F.col("service_call_id").cast("string").alias("entity_key"),
+                                       "primary_issue", F.col("note").alias("text"))))
+    issues = docs.select(F.col("primary_issue").alias("entity_key")).dropna().distinct()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    both = (docs.select(F.lit("note").alias("entity_type"), "entity_key", "_tf")
+            .repartition(parts, "entity_key")
+            .unionByName(counts(issues.select(F.lit("issue").alias("entity_type"), "entity_key",
+                                              F.col("entity_key").alias("text")))))
+    idf = IDF(inputCol="_tf", outputCol="_tfidf").fit(docs)
     norm = Normalizer(inputCol="_tfidf", outputCol="_vec", p=2.0)
-    model = Pipeline(stages=[tok, tf, idf, norm]).fit(docs)
-    return model.transform(both).select(
+    return norm.transform(idf.transform(both)).select(
         "entity_type", "entity_key", vector_to_array("_vec").alias("embedding"))
 
 

@@ -121,6 +121,22 @@ def test_embeddings_are_unit_length(spark, sf001):
                for r in emb if any(r["embedding"]))
 
 
+def test_embedding_reads_the_notes_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up notes.
+    rows = [(i, f"Frozen coil {i}, replaced the capacitor") for i in range(20)]
+    df = spark.createDataFrame(rows, "service_call_id long, note string")
+    got = notes.embed_notes(df.mapInArrow(counted, df.schema), dims=16).collect()
+    assert sorted(r["entity_key"] for r in got) == sorted([*map(str, range(20)), "frozen"])
+    assert read.value == 20
+
+
 def test_summaries_use_sentences_of_their_note(spark, sf01):
     rows = notes.note_rows(spark.read.parquet(sf01 + "/service_calls.parquet"))
     summary = {r[0]: r[1] for r in notes.summarize_notes(rows, n=2).collect()}
