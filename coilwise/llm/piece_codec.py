@@ -26,7 +26,7 @@ REMEMBERED_WORDS = 300_000
 #: Up to this length, the agendas of many words are worked off side by side.
 SHORT_WORD = 40
 #: Text encoded at once; its words, one by one, take many times the room.
-ENCODED_BYTES = 2 << 20
+ENCODED_BYTES = 1 << 19
 _NONE = np.iinfo(np.int64).max
 
 

@@ -374,14 +374,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .withColumn("__doc", F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))) \
         .withColumn("__print", F.hash(text_col))
     texts = keyed.select("__doc", "__print", F.coalesce(text_col, F.lit("")).alias("text"))
-    runs = stored(texts.mapInArrow(_send_runs(parts), _BLOCK).repartition(parts, "part")
+    runs = stored(texts.mapInArrow(_send_runs(parts), _BLOCK).repartitionById(parts, F.col("part"))
                   .mapInArrow(_compare_runs, _FOUND), SENT_BYTES)
     release_shuffles(docs.sparkSession)
     by_doc = lambda rows, name: rows.groupBy(F.col("doc").alias("__doc"), F.col("print").alias("__print")) \
         .agg(F.collect_list(F.struct("start", "run")).alias(name))
     partly = by_doc(runs.filter("not whole"), "marks")
     suffixes = stored(texts.join(partly, ["__doc", "__print"])
-                      .mapInArrow(_send_suffixes(parts), _BLOCK).repartition(parts, "part")
+                      .mapInArrow(_send_suffixes(parts), _BLOCK).repartitionById(parts, F.col("part"))
                       .mapInArrow(_index_suffixes, _FOUND), INDEXED_BYTES)
     release_shuffles(docs.sparkSession)
     spans = by_doc(runs.filter("whole").union(suffixes), "__spans")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilwise.llm import language, mixing, near_copies, piece_codec, repeats
+from coilwise.llm.storage import stored
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
@@ -38,6 +39,10 @@ def sample_mix(docs: DataFrame) -> DataFrame:
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
-    """Replace each text by its piece ids: ``doc_id``, ``lang``, ``source``, ``n_tokens``, ``ids``."""
+    """Replace each text by its piece ids: ``doc_id``, ``lang``, ``source``, ``n_tokens``, ``ids``.
+
+    Stored here, so that texts go to the encoder in batches as small as it works on.
+    """
     rows = piece_codec.encode_pieces(docs.select("doc_id", "lang", "source", "text"), model_file)
-    return rows.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return stored(rows.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids"),
+                  piece_codec.ENCODED_BYTES)

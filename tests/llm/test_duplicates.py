@@ -52,6 +52,19 @@ def test_cut_passages_equal_brute_force(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_no_task_holds_the_runs_of_two_parts(spark, monkeypatch):
+    compare = repeats._compare_runs
+
+    def alone(batches):
+        batches = list(batches)
+        assert len({part for batch in batches for part in batch.column(0).to_pylist()}) <= 1
+        return compare(batches)
+
+    monkeypatch.setattr(repeats, "_compare_runs", alone)
+    rows = made_up_texts()
+    assert repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA)).count() == len(rows)
+
+
 def test_the_array_family_keeps_few_levels_and_finds_late_smaller_documents():
 
     index, found = repeats.SuffixArrays(), 0
